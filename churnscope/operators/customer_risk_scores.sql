@@ -1,0 +1,13 @@
+-- uses: factors
+SELECT
+    *,
+    CASE WHEN final_risk_score >= 8 THEN 'Critical' WHEN final_risk_score >= 6 THEN 'High'
+         WHEN final_risk_score >= 4 THEN 'Medium' ELSE 'Low' END AS risk_category
+FROM (
+    SELECT
+        *,
+        CAST(least(10, (25 * risk_contract_factor + 20 * risk_tenure_factor + 15 * risk_low_usage_factor
+            + 15 * risk_support_factor + 15 * risk_payment_factor + 5 * risk_complaint_factor
+            + 5 * risk_inactivity_factor + 50) // 100) AS INTEGER) AS final_risk_score
+    FROM factors
+)

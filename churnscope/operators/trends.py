@@ -301,8 +301,15 @@ def retention_survival_curve(base: DataFrame) -> DataFrame:
         .agg(F.max("month").alias("top"))
         .select("contract_type", F.explode(F.sequence(F.lit(0), F.col("top"))).alias("month"))
     )
-    grid = months.join(counts, ["contract_type", "month"], "left").select(
-        "contract_type", "month", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("e", F.lit(0)).alias("e")
+    # NULL contract types form their own group, so the grid joins null-safely.
+    c = counts.select(F.col("contract_type").alias("c_type"), F.col("month").alias("c_month"), "n", "e")
+    grid = months.join(
+        c, months["contract_type"].eqNullSafe(c["c_type"]) & (months["month"] == c["c_month"]), "left"
+    ).select(
+        "contract_type",
+        "month",
+        F.coalesce("n", F.lit(0)).alias("n"),
+        F.coalesce("e", F.lit(0)).alias("e"),
     )
     later = Window.partitionBy("contract_type").orderBy(F.col("month").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

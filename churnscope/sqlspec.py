@@ -2,17 +2,28 @@
 
 They state each result independently of the Spark plans and are what the
 tests compare the jobs against. Each statement is a ``.sql`` file beside the
-module that builds the job; a statement whose first line is ``-- uses: base``
-reads the cleaned customers as ``base``, defined once in
-``operators/clean_customer_base.sql``.
+module that builds the job, named after the job. A first line such as
+``-- uses: scores, flags`` makes the named intermediate results available as
+common table expressions (with everything they in turn use). Files whose
+name starts with ``_`` are intermediate results only.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("churnscope.operators", "churnscope.plans")
-_USES_BASE = "-- uses: base"
+_PACKAGES = ("churnscope.sources", "churnscope.operators", "churnscope.plans")
+_USES = "-- uses:"
+
+# Intermediate results a statement may use, and the statement defining each.
+ALIASES = {
+    "base": "clean_customer_base",
+    "behavior": "customer_behavior",
+    "factors": "risk_factors",
+    "scores": "customer_risk_scores",
+    "flags": "previously_churned_flags",
+    "declining": "_declining_customers",
+}
 
 
 def _files() -> dict[str, str]:
@@ -20,18 +31,43 @@ def _files() -> dict[str, str]:
     for pkg in _PACKAGES:
         for entry in resources.files(pkg).iterdir():
             if entry.name.endswith(".sql"):
-                out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+                out[entry.name[:-4]] = entry.read_text(encoding="utf-8").strip().rstrip(";")
     return out
 
 
+def _split(text: str) -> tuple[list[str], str]:
+    first, _, rest = text.partition("\n")
+    if first.startswith(_USES):
+        return [u.strip() for u in first[len(_USES):].split(",") if u.strip()], rest.strip()
+    return [], text
+
+
+def _ctes(name: str, files: dict[str, str], seen: list[str]) -> None:
+    """Appends the aliases ``name`` depends on, dependencies first."""
+    uses, _ = _split(files[name])
+    for alias in uses:
+        target = ALIASES[alias]
+        if alias not in seen:
+            _ctes(target, files, seen)
+            if alias not in seen:
+                seen.append(alias)
+
+
+def compose(name: str, files: dict[str, str] | None = None) -> str:
+    """The complete statement for ``name`` with its intermediate results inlined."""
+    files = _files() if files is None else files
+    order: list[str] = []
+    _ctes(name, files, order)
+    _, body = _split(files[name])
+    if not order:
+        return body
+    defs = ",\n".join(f"{alias} AS (\n{_split(files[ALIASES[alias]])[1]}\n)" for alias in order)
+    if body[:4].upper() == "WITH":
+        return f"WITH {defs},\n{body[4:].lstrip()}"
+    return f"WITH {defs}\n{body}"
+
+
 def statements() -> dict[str, str]:
     """Every job's SQL, complete and runnable, keyed by job name."""
     files = _files()
-    base = files.get("clean_customer_base", "").strip().rstrip(";")
-    out = {}
-    for name, text in files.items():
-        body = text.strip().rstrip(";")
-        if body.startswith(_USES_BASE):
-            body = f"WITH base AS (\n{base}\n)\n{body[len(_USES_BASE):].lstrip()}"
-        out[name] = body
-    return out
+    return {name: compose(name, files) for name in files if not name.startswith("_")}
