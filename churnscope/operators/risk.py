@@ -71,15 +71,13 @@ SCORE_COLUMNS = (
 )
 
 
-def usage_features(usage: DataFrame, since: Column | dt.date) -> DataFrame:
-    """One row per customer id of usage dated on or after ``since`` (no upper bound).
+def feature_aggregates() -> list[Column]:
+    """Per-customer usage aggregates; also valid as a streaming aggregation.
 
-    Rows repeating an ``activity_id`` count once. Means are over non-NULL
-    values and are taken from exact sums, so threshold tests on them are exact.
+    Means are over non-NULL values and are taken from exact sums, so
+    threshold tests on them are exact.
     """
-    since_col = since if isinstance(since, Column) else F.lit(since)
-    recent = usage.where(F.col("activity_date") >= since_col).dropDuplicates(["activity_id"])
-    return recent.groupBy("customer_id").agg(
+    return [
         F.count(F.lit(1)).alias("total_activities"),
         exact_double_mean(F.sum("calls_made"), F.count("calls_made")).alias("avg_calls"),
         exact_double_mean(F.sum("data_used_gb"), F.count("data_used_gb")).alias("avg_data_usage"),
@@ -88,19 +86,29 @@ def usage_features(usage: DataFrame, since: Column | dt.date) -> DataFrame:
         exact_double_mean(F.sum("payment_delay_days"), F.count("payment_delay_days")).alias("avg_payment_delay"),
         F.sum("complaints_filed").cast("long").alias("total_complaints"),
         F.max("activity_date").alias("last_activity_date"),
-    )
+    ]
 
 
-def customer_behavior(base: DataFrame, usage: DataFrame, as_of: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Every base customer with a non-NULL id, next to its usage features of the last ``days``.
+def lookback_start(as_of: dt.date, days: int = LOOKBACK_DAYS) -> Column:
+    return F.date_sub(F.lit(as_of), days)
 
-    Customers without usage get zero counts, sums and means and a NULL last date.
+
+def usage_features(usage: DataFrame, since: Column | dt.date) -> DataFrame:
+    """One row per customer id of usage dated on or after ``since`` (no upper bound).
+
+    Rows repeating an ``activity_id`` count once.
     """
-    feats = usage_features(usage.where(F.col("customer_id").isNotNull()), F.date_sub(F.lit(as_of), days))
+    since_col = since if isinstance(since, Column) else F.lit(since)
+    recent = usage.where(F.col("activity_date") >= since_col).dropDuplicates(["activity_id"])
+    return recent.groupBy("customer_id").agg(*feature_aggregates())
+
+
+def behavior_from_features(base: DataFrame, feats: DataFrame, how: str = "left") -> DataFrame:
+    """Base customers with a non-NULL id next to their usage features (zeros without usage)."""
     customers = base.where(F.col("customer_id").isNotNull()).select(*BEHAVIOR_COLUMNS[:6])
     zero_long = F.lit(0).cast("long")
     zero = F.lit(0.0)
-    return customers.join(feats, "customer_id", "left").select(
+    return customers.join(feats, "customer_id", how).select(
         *BEHAVIOR_COLUMNS[:6],
         F.coalesce("total_activities", zero_long).alias("total_activities"),
         F.coalesce("avg_calls", zero).alias("avg_calls"),
@@ -113,6 +121,21 @@ def customer_behavior(base: DataFrame, usage: DataFrame, as_of: dt.date, days: i
     )
 
 
+def customer_behavior(base: DataFrame, usage: DataFrame, as_of: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Every base customer with a non-NULL id, next to its usage features of the last ``days``.
+
+    Customers without usage get zero counts, sums and means and a NULL last date.
+    """
+    feats = usage_features(usage.where(F.col("customer_id").isNotNull()), lookback_start(as_of, days))
+    return behavior_from_features(base, feats)
+
+
+def score_behavior(behavior: DataFrame, as_of: dt.date, weights: Mapping[str, int] | None = None) -> DataFrame:
+    """The 14 score columns from behaviour rows."""
+    w = WEIGHTS if weights is None else weights
+    return add_risk_category(risk_score(risk_factors(behavior, as_of), w)).select(*SCORE_COLUMNS)
+
+
 def risk_factors(behavior: DataFrame, as_of: dt.date, rules: Mapping = FACTOR_RULES) -> DataFrame:
     """Seven integer factors per customer from fixed ladders; ``previously_churned`` is false."""
     days_inactive = F.datediff(F.lit(as_of), F.col("last_activity_date"))
@@ -147,8 +170,7 @@ def add_risk_category(scores: DataFrame) -> DataFrame:
 
 def customer_risk_scores(base: DataFrame, usage: DataFrame, as_of: dt.date, weights: Mapping[str, int] = WEIGHTS) -> DataFrame:
     """The 14-column score table: one row per base customer with a non-NULL id, churned ones too."""
-    behavior = customer_behavior(base, usage, as_of)
-    return add_risk_category(risk_score(risk_factors(behavior, as_of), weights)).select(*SCORE_COLUMNS)
+    return score_behavior(customer_behavior(base, usage, as_of), as_of, weights)
 
 
 def _scored_base(scores: DataFrame, base: DataFrame, base_cols: Sequence[str]) -> DataFrame:

@@ -322,3 +322,85 @@ def run_signup_ordered_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_active_customer_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.active_customer_extract(base(spark, data_dir), stored(spark, data_dir, "extract", "active_customers"))
+
+
+def run_daily_retention_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.plans.daily import daily_retention_run
+
+    return daily_retention_run(spark, data_dir, stored(spark, data_dir, "daily", "tables"), as_of(spark))
+
+
+# Streaming ----------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    root = stored(spark, data_dir, "stream", name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def _stored_base(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return write_table(base(spark, data_dir), stored(spark, data_dir, "stream", name) + "/base")
+
+
+def run_stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.streaming import usage
+
+    table, ckpt = _stream(spark, data_dir, "usage_ingest")
+    return usage.ingest_usage(spark, data_dir, table, ckpt, file_glob="usage_activity.parquet")
+
+
+def run_stream_daily_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.streaming import usage
+
+    table, ckpt = _stream(spark, data_dir, "daily_usage_totals")
+    return usage.daily_usage_totals(spark, data_dir, table, ckpt, file_glob="usage_activity.parquet")
+
+
+def run_stream_customer_activity_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.streaming import usage
+
+    table, ckpt = _stream(spark, data_dir, "customer_activity_state")
+    return usage.customer_activity_state(spark, data_dir, table, ckpt, file_glob="usage_activity.parquet")
+
+
+def run_stream_inactivity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.streaming import usage
+
+    table, ckpt = _stream(spark, data_dir, "customer_days")
+    days = usage.customer_days(spark, data_dir, table, ckpt, file_glob="usage_activity.parquet")
+    return usage.inactivity_gaps(days)
+
+
+def run_stream_windowed_usage_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.streaming import usage
+
+    table, ckpt = _stream(spark, data_dir, "windowed_usage")
+    return usage.windowed_usage(spark, data_dir, table, ckpt, file_glob="usage_activity.parquet")
+
+
+def run_stream_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.streaming import scoring
+
+    table, ckpt = _stream(spark, data_dir, "risk_refresh")
+    b = _stored_base(spark, data_dir, "risk_refresh")
+    return scoring.refresh_scores(spark, b, data_dir, table, ckpt, as_of(spark), file_glob="usage_activity.parquet")
+
+
+def run_stream_critical_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.streaming import scoring
+
+    table, ckpt = _stream(spark, data_dir, "critical_alerts")
+    b = _stored_base(spark, data_dir, "critical_alerts")
+    alerts = f"{table}-alerts"
+    scoring.refresh_scores(
+        spark, b, data_dir, table, ckpt, as_of(spark), file_glob="usage_activity.parquet", alerts=alerts
+    )
+    return scoring.read_alerts(spark, alerts)
+
+
+def run_stream_customer_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.streaming import changes as stream_changes
+
+    table, ckpt = _stream(spark, data_dir, "customer_updates_merge")
+    b = _stored_base(spark, data_dir, "customer_updates_merge")
+    return stream_changes.merge_customer_updates(spark, b, data_dir, table, ckpt, file_glob="customer_updates.parquet")
