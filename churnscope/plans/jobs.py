@@ -404,3 +404,52 @@ def run_stream_customer_updates_merge(spark: SparkSession, data_dir: str) -> Dat
     table, ckpt = _stream(spark, data_dir, "customer_updates_merge")
     b = _stored_base(spark, data_dir, "customer_updates_merge")
     return stream_changes.merge_customer_updates(spark, b, data_dir, table, ckpt, file_glob="customer_updates.parquet")
+
+
+# Learned models and generated data -----------------------------------------
+
+
+def _model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import models
+
+    b = base(spark, data_dir)
+    behavior = risk.customer_behavior(b, sources.usage(spark, data_dir), as_of(spark))
+    return models.model_features(b, behavior, as_of(spark))
+
+
+def run_churn_probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import models
+
+    features = write_table(_model_features(spark, data_dir), stored(spark, data_dir, "model", "features"))
+    return models.churn_probability_scores(features)
+
+
+def run_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import models
+
+    features = write_table(_model_features(spark, data_dir), stored(spark, data_dir, "segments", "features"))
+    return models.customer_segments(features)
+
+
+def run_risk_weight_fitting(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import models
+
+    b = base(spark, data_dir)
+    behavior = risk.customer_behavior(b, sources.usage(spark, data_dir), as_of(spark))
+    factors = write_table(risk.risk_factors(behavior, as_of(spark)), stored(spark, data_dir, "weights", "factors"))
+    return models.fit_risk_weights(factors, b)
+
+
+def run_churn_reason_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import topics
+
+    return topics.churn_reason_topics(base(spark, data_dir))
+
+
+def run_generate_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import generate
+    from churnscope.plans.storage import checkpoint_root
+
+    if not checkpoint_root(spark):
+        spark.sparkContext.setCheckpointDir(table_location(spark, "checkpoints"))
+    return generate.generate_usage(sources.customers(spark, data_dir), as_of(spark))
