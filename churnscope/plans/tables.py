@@ -26,12 +26,15 @@ USAGE_BY_MONTH = T.StructType([*schemas.USAGE.fields, T.StructField("usage_month
 def partition_usage(usage: DataFrame, path: str) -> DataFrame:
     """Stores every usage row, repeats included, in one folder per activity month.
 
-    Rows are range-partitioned on ``(usage_month, customer_id)`` before the
-    write, so a large month is spread over many tasks (not hashed into one)
-    and each task writes few month folders. NULL dates go to the NULL folder.
+    Rows are range-partitioned on ``(usage_month, customer_id, activity_id)``
+    before the write, so a large month, and a single customer's many rows in
+    it, are spread over many tasks (not hashed into one), and each task writes
+    few month folders. NULL dates go to the NULL folder.
     """
     by_month = usage.select(*schemas.USAGE_COLUMNS, F.trunc("activity_date", "month").alias("usage_month"))
-    clustered = by_month.repartitionByRange("usage_month", "customer_id").sortWithinPartitions("usage_month")
+    clustered = by_month.repartitionByRange("usage_month", "customer_id", "activity_id").sortWithinPartitions(
+        "usage_month", "customer_id"
+    )
     write_table(clustered, path, partition_by=["usage_month"])
     return by_month.sparkSession.read.schema(USAGE_BY_MONTH).parquet(path)
 
@@ -58,18 +61,21 @@ def clustered_extract(
     sort_by: Sequence[Column],
     columns: Sequence[str] | None = None,
     where: Column | None = None,
+    tie_breaker: str | None = "customer_id",
 ) -> DataFrame:
     """Stores a filtered, projected extract range-clustered and sorted on ``sort_by``.
 
-    ``repartitionByRange`` gives each file a contiguous key range (sampled
-    bounds split heavy keys across files) and ``sortWithinPartitions`` orders
-    each file, so readers of any one file see that order and Parquet
-    statistics prune the rest.
+    ``repartitionByRange`` gives each file a contiguous key range and
+    ``sortWithinPartitions`` orders each file, so readers of any one file see
+    that order and Parquet statistics prune the rest. ``tie_breaker`` (a
+    unique column appended to the key) lets the sampled range bounds split a
+    very frequent key value across several files instead of one.
     """
     out = df if where is None else df.where(where)
     if columns is not None:
         out = out.select(*columns)
-    out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+    keys = [*sort_by, F.col(tie_breaker).asc_nulls_last()] if tie_breaker else list(sort_by)
+    out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
     return write_table(out, path)
 
 
@@ -79,6 +85,7 @@ def usage_by_customer_extract(usage: DataFrame, path: str) -> DataFrame:
         usage.dropDuplicates(["activity_id"]),
         path,
         [F.col("customer_id").asc_nulls_last(), F.col("activity_date").desc_nulls_last()],
+        tie_breaker="activity_id",
     )
 
 
