@@ -63,12 +63,36 @@ def customer_state_history(updates: DataFrame) -> DataFrame:
     """One version per change with its validity interval ``[valid_from, valid_to)``.
 
     ``valid_to`` is the next change's time in ``(changed_at, update_id)``
-    order, NULL for the current version.
+    order, NULL for the current version. Changes are range-partitioned on
+    the full ordering key, so one customer with very many changes is spread
+    over several partitions instead of one window task; the partitions are
+    frozen with a reliable checkpoint (``spark.checkpoint.dir``), each row's
+    successor is found inside its partition, and the last row of a partition
+    takes the first row of the next non-empty partition when it belongs to
+    the same customer (a table of one row per partition).
     """
-    order = Window.partitionBy("customer_id").orderBy("changed_at", "update_id")
-    nxt = F.lead("changed_at").over(order)
-    is_last = F.lead("update_id").over(order).isNull()
-    return distinct_changes(updates).select(
+    key = ["customer_id", "changed_at", "update_id"]
+    ordered = (
+        distinct_changes(updates)
+        .repartitionByRange(*key)
+        .sortWithinPartitions(*key)
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint()
+    )
+    in_part = Window.partitionBy("part").orderBy(*key)
+    nxt = F.lead(F.struct(*key)).over(in_part)
+    local = ordered.select("*", nxt.alias("nxt"))
+    firsts = ordered.groupBy("part").agg(F.min(F.struct(*key)).alias("first"))
+    following = firsts.select("part", F.lead("first").over(Window.orderBy("part")).alias("following"))
+    joined = local.join(F.broadcast(following), "part", "left")
+    same_next = F.col("nxt").isNotNull() & (F.col("nxt.customer_id") == F.col("customer_id"))
+    carried = (
+        F.col("nxt").isNull()
+        & F.col("following").isNotNull()
+        & (F.col("following.customer_id") == F.col("customer_id"))
+    )
+    valid_to = F.when(same_next, F.col("nxt.changed_at")).when(carried, F.col("following.changed_at"))
+    return joined.select(
         "customer_id",
         "update_id",
         "op",
@@ -77,8 +101,8 @@ def customer_state_history(updates: DataFrame) -> DataFrame:
         "monthly_charges",
         "churned",
         F.col("changed_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        is_last.alias("is_current"),
+        valid_to.alias("valid_to"),
+        (~same_next & ~carried).alias("is_current"),
     )
 
 

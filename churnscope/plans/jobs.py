@@ -21,7 +21,7 @@ from churnscope import sources
 from churnscope.operators import billing as bill
 from churnscope.operators import changes, cleaning, metrics, quality, risk, trends
 from churnscope.plans import tables
-from churnscope.plans.storage import table_location, write_table
+from churnscope.plans.storage import ensure_checkpoint_dir, table_location, write_table
 
 AS_OF_CONF = "churnscope.as_of"
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
@@ -284,6 +284,7 @@ def run_apply_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_customer_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return changes.customer_state_history(sources.customer_updates(spark, data_dir))
 
 
@@ -448,8 +449,6 @@ def run_churn_reason_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_generate_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.operators import generate
-    from churnscope.plans.storage import checkpoint_root
 
-    if not checkpoint_root(spark):
-        spark.sparkContext.setCheckpointDir(table_location(spark, "checkpoints"))
+    ensure_checkpoint_dir(spark)
     return generate.generate_usage(sources.customers(spark, data_dir), as_of(spark))

@@ -27,6 +27,12 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return live or None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Names a checkpoint folder below the storage root when the session has none."""
+    if not checkpoint_root(spark):
+        spark.sparkContext.setCheckpointDir(table_location(spark, "checkpoints"))
+
+
 def storage_root(spark: SparkSession) -> str:
     """Root folder of stored tables, from the session's settings."""
     root = (

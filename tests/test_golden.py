@@ -223,3 +223,32 @@ def test_normalize_is_idempotent(spark, data_root):
     once = cleaning.normalize_reasons(c)
     twice = cleaning.normalize_reasons(once)
     assert once.exceptAll(twice).count() == 0
+
+
+def test_state_history_spanning_partitions(spark):
+    # One customer holds most changes and spans many range partitions; made-up rows.
+    rows = []
+    for i in range(300):
+        rows.append((i + 1, "HOT", dt.datetime(2026, 1, 1) + dt.timedelta(hours=i // 2), "upsert"))
+    rows += [(1000 + i, f"C{i}", dt.datetime(2026, 2, 1), "upsert") for i in range(20)]
+    rows.append((5000, "C3", dt.datetime(2026, 2, 1), "delete"))  # same time: ordered by update_id
+    feed = spark.createDataFrame(
+        [(u, c, t, op, None, None, None, None, None, None, None) for u, c, t, op in rows], schemas.CUSTOMER_UPDATES
+    ).repartition(5)
+    # Seven range partitions, not coalesced, so the hot customer crosses partition boundaries.
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        from churnscope.operators import changes
+
+        got = {r.update_id: (r.valid_to, r.is_current) for r in changes.customer_state_history(feed).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    by_customer = {}
+    for u, c, t, _ in rows:
+        by_customer.setdefault(c, []).append((t, u))
+    for c, changes_ in by_customer.items():
+        changes_.sort()
+        for (t, u), nxt in zip(changes_, changes_[1:] + [None]):
+            assert got[u] == ((nxt[0], False) if nxt else (None, True)), (c, u)
