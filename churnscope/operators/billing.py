@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions import exact_double_mean, normalize_status
+from churnscope.functions.rows import one_per_delivery
 
 PAYMENT_STATUSES = ("Paid", "Late", "Partial", "Default")
 
 
 def _bills(billing: DataFrame) -> DataFrame:
     """Bills once per ``billing_id`` with the status matched ignoring spaces and case."""
-    return billing.dropDuplicates(["billing_id"]).withColumn(
+    return one_per_delivery(billing).withColumn(
         "status", normalize_status(F.col("payment_status"), PAYMENT_STATUSES)
     )
 

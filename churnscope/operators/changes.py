@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.functions.rows import one_per_delivery
 from churnscope.schemas import CUSTOMER_COLUMNS, UPDATE_COLUMNS
 
 
@@ -21,7 +22,7 @@ def _order_key() -> F.Column:
 
 def distinct_changes(updates: DataFrame) -> DataFrame:
     """The feed once per ``update_id``."""
-    return updates.dropDuplicates(["update_id"])
+    return one_per_delivery(updates)
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnscope import schemas
+from churnscope.functions.rows import one_per_delivery
 from churnscope.functions import age_group, exact_double_mean, int_div, ladder, mean_money, pct, risk_category, tenure_segment
 
 # Factor ladders: (input column, rungs, otherwise). First matching rung wins.
@@ -99,7 +101,7 @@ def usage_features(usage: DataFrame, since: Column | dt.date) -> DataFrame:
     Rows repeating an ``activity_id`` count once.
     """
     since_col = since if isinstance(since, Column) else F.lit(since)
-    recent = usage.where(F.col("activity_date") >= since_col).dropDuplicates(["activity_id"])
+    recent = one_per_delivery(usage.where(F.col("activity_date") >= since_col), schemas.USAGE_COLUMNS)
     return recent.groupBy("customer_id").agg(*feature_aggregates())
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions import div_half_away, hundredths, int_div, pct
+from churnscope.functions.rows import one_per_delivery
 from churnscope.operators.metrics import churned_count
 
 # Monthly mean data use is carried as an integer count of 1e-12 GB so that
@@ -137,8 +138,10 @@ def monthly_usage(usage: DataFrame, since: Column) -> DataFrame:
     1e-12 GB units and the same customer's previous observed month's mean.
     """
     per = (
-        usage.where(F.col("activity_date") >= since)
-        .dropDuplicates(["activity_id"])
+        one_per_delivery(
+            usage.where(F.col("activity_date") >= since),
+            ["activity_id", "customer_id", "activity_date", "data_used_gb"],
+        )
         .groupBy("customer_id", F.trunc("activity_date", "month").alias("usage_month"))
         .agg(
             (F.sum("data_used_gb") * 100).cast("decimal(38,0)").alias("gb_cents"),
@@ -219,7 +222,7 @@ def monthly_usage_summary(usage: DataFrame) -> DataFrame:
     The distinct count is planned as one aggregate per (month, customer)
     followed by a per-month merge; no ``Expand`` copies the rows.
     """
-    rows = usage.where(F.col("activity_date").isNotNull()).dropDuplicates(["activity_id"])
+    rows = one_per_delivery(usage.where(F.col("activity_date").isNotNull()))
     zero = F.lit(0).cast("long")
     return (
         rows.groupBy(F.trunc("activity_date", "month").alias("usage_month"))
@@ -266,8 +269,9 @@ def approx_usage_quantiles(usage: DataFrame, accuracy: int = 10000) -> DataFrame
     ``percentile_approx`` keeps a mergeable quantile summary with rank error
     about ``1 / accuracy`` and returns values present in the data.
     """
-    rows = usage.where(F.col("activity_date").isNotNull() & F.col("data_used_gb").isNotNull()).dropDuplicates(
-        ["activity_id"]
+    rows = one_per_delivery(
+        usage.where(F.col("activity_date").isNotNull() & F.col("data_used_gb").isNotNull()),
+        ["activity_id", "activity_date", "data_used_gb"],
     )
     q = F.percentile_approx("data_used_gb", [0.5, 0.9, 0.99], accuracy)
     return (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope import schemas
+from churnscope.functions.rows import one_per_delivery
 from churnscope.operators.cleaning import early_churners
 from churnscope.operators.metrics import daily_snapshot
 from churnscope.plans.storage import write_table
@@ -82,7 +83,7 @@ def clustered_extract(
 def usage_by_customer_extract(usage: DataFrame, path: str) -> DataFrame:
     """Usage once per ``activity_id``, clustered by customer and newest activity first."""
     return clustered_extract(
-        usage.dropDuplicates(["activity_id"]),
+        one_per_delivery(usage),
         path,
         [F.col("customer_id").asc_nulls_last(), F.col("activity_date").desc_nulls_last()],
         tie_breaker="activity_id",

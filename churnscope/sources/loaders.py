@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope import schemas
+from churnscope.functions.rows import one_per_delivery
 from churnscope.plans.storage import write_table
 from churnscope.sources.tables import present_columns, read_declared
 
@@ -94,16 +95,16 @@ def load_usage(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Stores one typed usage row per ``activity_id``; repeated deliveries are kept once."""
     present = present_columns(spark, source)
     raw = read_declared(spark, source, schemas.USAGE)
-    return write_table(conform_usage(raw, present).dropDuplicates(["activity_id"]), target)
+    return write_table(one_per_delivery(conform_usage(raw, present)), target)
 
 
 def load_billing(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Stores one typed bill per ``billing_id``; values pass through unchanged."""
     raw = read_declared(spark, source, schemas.BILLING)
-    return write_table(conform_billing(raw).dropDuplicates(["billing_id"]), target)
+    return write_table(one_per_delivery(conform_billing(raw)), target)
 
 
 def load_customer_updates(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Stores the change feed once per ``update_id`` after validating keys and codes."""
     raw = read_declared(spark, source, schemas.CUSTOMER_UPDATES)
-    return write_table(conform_customer_updates(raw).dropDuplicates(["update_id"]), target)
+    return write_table(one_per_delivery(conform_customer_updates(raw)), target)
