@@ -71,6 +71,22 @@ def churn_by_tenure(base: DataFrame) -> DataFrame:
     )
 
 
+def churn_by_state(base: DataFrame) -> DataFrame:
+    """Per home state: customers, churned, churn rate and exact mean charge; rate descending."""
+    return (
+        base.groupBy("state")
+        .agg(_rows().alias("customers"), churned_count().alias("churned"), _avg_charge().alias("avg_monthly_charges"))
+        .select(
+            "state",
+            "customers",
+            "churned",
+            pct(F.col("churned"), F.col("customers")).alias("churn_rate"),
+            "avg_monthly_charges",
+        )
+        .orderBy(F.col("churn_rate").desc_nulls_last(), F.col("state").asc_nulls_last())
+    )
+
+
 def top_churn_reasons(base: DataFrame, limit: int = 5) -> DataFrame:
     """The ``limit`` most common reasons of churned rows, with their share of all churn.
 

@@ -203,3 +203,53 @@ def fit_risk_weights(factors: DataFrame, labels: DataFrame, defaults: Mapping[st
     return factors.sparkSession.createDataFrame(
         rows, "factor string, default_weight int, fitted_weight double, coefficient double"
     )
+
+
+def segment_churn_rates(segments: DataFrame, base: DataFrame) -> DataFrame:
+    """Per segment: customers, churned, churn rate and the annual revenue of its active customers.
+
+    Tells which behavioural segment loses the most customers and how much
+    revenue is still there to keep.
+    """
+    from churnscope.functions import pct
+
+    b = base.where(F.col("customer_id").isNotNull()).select("customer_id", "churned", "monthly_charges")
+    j = segments.select("customer_id", "segment").join(b, "customer_id")
+    per = j.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(F.when(F.col("churned") == F.lit(True), 1).otherwise(0)).cast("long").alias("churned"),
+        (F.coalesce(F.sum(F.when(F.col("churned") == F.lit(False), F.col("monthly_charges"))), F.lit(0)) * 12)
+        .cast("decimal(24,2)")
+        .alias("active_annual_revenue"),
+    )
+    return per.select(
+        "segment", "customers", "churned", pct(F.col("churned"), F.col("customers")).alias("churn_rate"), "active_annual_revenue"
+    ).orderBy(F.col("churn_rate").desc(), "segment")
+
+
+def probability_calibration(probabilities: DataFrame, features: DataFrame, bands: int = 10) -> DataFrame:
+    """Observed churn against predicted probability, per probability band of width ``1 / bands``.
+
+    Only customers with a known outcome count. A well calibrated model has
+    ``observed_rate`` close to ``mean_probability`` in every band.
+    """
+    labelled = features.where(F.col("label").isNotNull()).select("customer_id", "label")
+    j = probabilities.join(labelled, "customer_id")
+    band = F.least(F.floor(F.col("churn_probability") * bands), F.lit(bands - 1)).cast("int")
+    return (
+        j.groupBy(band.alias("band"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.avg("churn_probability").alias("mean_probability"),
+            F.avg("label").alias("observed_rate"),
+        )
+        .select(
+            "band",
+            (F.col("band") / F.lit(float(bands))).alias("band_from"),
+            ((F.col("band") + 1) / F.lit(float(bands))).alias("band_to"),
+            "customers",
+            "mean_probability",
+            "observed_rate",
+        )
+        .orderBy("band")
+    )

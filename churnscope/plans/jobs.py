@@ -157,6 +157,10 @@ def run_churn_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.churn_by_tenure(base(spark, data_dir))
 
 
+def run_churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.churn_by_state(base(spark, data_dir))
+
+
 def run_top_churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.top_churn_reasons(base(spark, data_dir))
 
@@ -452,3 +456,17 @@ def run_generate_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ensure_checkpoint_dir(spark)
     return generate.generate_usage(sources.customers(spark, data_dir), as_of(spark))
+
+
+def run_segment_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import models
+
+    features = write_table(_model_features(spark, data_dir), stored(spark, data_dir, "segment_rates", "features"))
+    return models.segment_churn_rates(models.customer_segments(features), base(spark, data_dir))
+
+
+def run_churn_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import models
+
+    features = write_table(_model_features(spark, data_dir), stored(spark, data_dir, "calibration", "features"))
+    return models.probability_calibration(models.churn_probability_scores(features), features)

@@ -26,6 +26,7 @@ ORDERED = {
     "cohort_churn_change",
     "cohort_retention",
     "declining_usage",
+    "churn_by_state",
 }
 
 

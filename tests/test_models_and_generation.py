@@ -45,6 +45,18 @@ def test_segments_cover_every_customer(spark, data_root):
     assert seg.select("segment").distinct().count() <= 5
 
 
+def test_segment_rates_and_calibration_account_for_everyone(spark, data_root):
+    base, _, feats = _features(spark, f"{data_root}/sf0.01")
+    rates = models.segment_churn_rates(models.customer_segments(feats, k=4), base).collect()
+    assert sum(r.customers for r in rates) == feats.count()
+    assert sum(r.churned for r in rates) == feats.where(F.col("label") == 1.0).count()
+    cal = models.probability_calibration(models.churn_probability_scores(feats), feats).collect()
+    assert sum(r.customers for r in cal) == feats.where(F.col("label").isNotNull()).count()
+    assert all(r.band_from <= r.mean_probability <= r.band_to for r in cal)
+    # Bands with enough customers should be roughly calibrated.
+    assert all(abs(r.observed_rate - r.mean_probability) < 0.25 for r in cal if r.customers >= 100)
+
+
 def test_fitted_weights_are_non_negative_and_sum_to_100(spark, data_root):
     base, behavior, _ = _features(spark, f"{data_root}/sf0.01")
     w = models.fit_risk_weights(risk.risk_factors(behavior, AS_OF), base).collect()
