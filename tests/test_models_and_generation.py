@@ -105,3 +105,31 @@ def test_generated_usage_ignores_partitioning(spark, data_root):
     a = generate.generate_usage(customers.repartition(1), AS_OF)
     b = generate.generate_usage(customers.repartition(7), AS_OF)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_generated_customers_distribution_and_determinism(spark):
+    a = generate.generate_customers(spark, AS_OF, n=20000, partitions=3)
+    b = generate.generate_customers(spark, AS_OF, n=20000, partitions=11)
+    assert a.exceptAll(b).count() == 0
+    full = generate.assign_churn_details(a)
+    s = full.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.countDistinct("customer_id").alias("ids"),
+        F.avg(F.col("churned").cast("double")).alias("churn"),
+        F.avg("age").alias("age"),
+        F.avg("tenure_months").alias("tenure"),
+        F.avg("monthly_charges").alias("charge"),
+        F.avg(F.col("married").cast("double")).alias("married"),
+        F.sum(F.when(F.col("churned") & F.col("churn_date").isNull(), 1).otherwise(0)).alias("missing_dates"),
+        F.sum(F.when(~F.col("churned") & F.col("churn_reason").isNotNull(), 1).otherwise(0)).alias("stray_reasons"),
+        F.min("age"), F.max("age"), F.min("monthly_charges"), F.max("monthly_charges"),
+    ).collect()[0]
+    assert s.n == s.ids == 20000
+    for key, expected in {"churn": 0.265, "age": 43, "tenure": 36, "charge": 70, "married": 0.6}.items():
+        assert abs(float(s[key]) - expected) <= 0.015 * expected, key
+    assert s.missing_dates == 0 and s.stray_reasons == 0
+    assert 18 <= s[9] and s[10] <= 68 and float(s[11]) >= 20 and float(s[12]) <= 120
+    reasons = {r[0] for r in full.where("churned").select("churn_reason").distinct().collect()}
+    assert reasons == set(generate.CHURN_REASONS)
+    ids = [r.customer_id for r in a.orderBy("customer_id").limit(2).collect()]
+    assert ids == ["CUST000000001", "CUST000000002"]
