@@ -40,14 +40,17 @@ def read_stream(
 
 
 def run(writer, checkpoint: str, continuous: str | None = None) -> StreamingQuery:
-    """Starts a query; with ``continuous`` unset it processes what is available and stops.
+    """Starts a query and returns once the data available now is processed.
 
-    ``continuous`` is a processing-time interval such as ``"1 minute"`` for a
-    long-running query.
+    With ``continuous`` unset the query stops there (an incremental batch
+    run); with a processing-time interval such as ``"1 minute"`` it keeps
+    running in the background and picks up files as they land.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if continuous:
-        return writer.trigger(processingTime=continuous).start()
+        query = writer.trigger(processingTime=continuous).start()
+        query.processAllAvailable()
+        return query
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query

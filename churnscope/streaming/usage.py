@@ -65,6 +65,7 @@ def daily_usage_totals(
     checkpoint: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    continuous: str | None = None,
 ) -> DataFrame:
     """Per-day totals kept current as rows arrive, late ones updating their own day.
 
@@ -102,8 +103,12 @@ def daily_usage_totals(
     def overwrite(path: str):
         return lambda df, _batch_id: df.write.mode("overwrite").parquet(path)
 
-    run(sums.writeStream.outputMode("complete").foreachBatch(overwrite(f"{table}/sums")), f"{checkpoint}/sums")
-    run(active.writeStream.outputMode("complete").foreachBatch(overwrite(f"{table}/active")), f"{checkpoint}/active")
+    run(sums.writeStream.outputMode("complete").foreachBatch(overwrite(f"{table}/sums")), f"{checkpoint}/sums", continuous)
+    run(
+        active.writeStream.outputMode("complete").foreachBatch(overwrite(f"{table}/active")),
+        f"{checkpoint}/active",
+        continuous,
+    )
     s = spark.read.parquet(f"{table}/sums")
     a = spark.read.parquet(f"{table}/active")
     zero = F.lit(0).cast("long")
@@ -124,6 +129,7 @@ def customer_activity_state(
     checkpoint: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    continuous: str | None = None,
 ) -> DataFrame:
     """Per-customer first and last activity, rows, tickets and complaints, kept current.
 
@@ -146,7 +152,7 @@ def customer_activity_state(
         )
     )
     handle = foreach_version(table, lambda df, _bid: df)
-    run(state.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    run(state.writeStream.outputMode("update").foreachBatch(handle), checkpoint, continuous)
     return read_latest(spark, table, ACTIVITY_STATE, ["customer_id"])
 
 
@@ -157,6 +163,7 @@ def customer_days(
     checkpoint: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    continuous: str | None = None,
 ) -> DataFrame:
     """Appends each distinct (customer, activity day) once to ``table``."""
     days = (
@@ -165,7 +172,7 @@ def customer_days(
         .select("customer_id", "activity_date")
         .dropDuplicates(["customer_id", "activity_date"])
     )
-    run(days.writeStream.format("parquet").option("path", table), checkpoint)
+    run(days.writeStream.format("parquet").option("path", table), checkpoint, continuous)
     return spark.read.parquet(table)
 
 
@@ -198,6 +205,7 @@ def windowed_usage(
     lateness: str = "7 days",
     window: str = "1 day",
     max_files_per_trigger: int | None = None,
+    continuous: str | None = None,
 ) -> DataFrame:
     """Daily usage windows closed by a watermark ``lateness`` behind the latest activity date.
 
@@ -226,5 +234,5 @@ def windowed_usage(
         "total_sms",
         "total_data_gb",
     )
-    run(out.writeStream.outputMode("append").format("parquet").option("path", table), checkpoint)
+    run(out.writeStream.outputMode("append").format("parquet").option("path", table), checkpoint, continuous)
     return spark.read.parquet(table)

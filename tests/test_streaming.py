@@ -192,3 +192,34 @@ def test_update_merge_matches_batch_merge(spark, folder, scratch_dir):
     expected = changes.apply_customer_updates(base, sources.customer_updates(spark, folder))
     ok, why = same_multiset(spark_rows(out), spark_rows(expected))
     assert ok, why
+
+
+def test_continuous_ingest_picks_up_new_files(spark, folder, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    staged = _split(os.path.join(folder, "usage_activity.parquet"), landing, "usage_activity", PARTS, 1)
+    table = f"{scratch_dir}/t"
+    usage.ingest_usage(spark, landing, table, f"{scratch_dir}/c", "usage_activity-*.parquet", continuous="1 second")
+    try:
+        _land(staged)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+    _, expected = duck_rows(duck(folder), "SELECT DISTINCT * FROM usage_activity")
+    ok, why = same_multiset(spark_rows(spark.read.parquet(table)), expected)
+    assert ok, why
+
+
+def test_compaction_keeps_latest_rows(spark, folder, scratch_dir):
+    from churnscope.streaming.common import compact_latest, read_latest
+
+    table = f"{scratch_dir}/t"
+    usage.customer_activity_state(
+        spark, folder, table, f"{scratch_dir}/c", "usage_activity.parquet", max_files_per_trigger=1
+    )
+    before = spark_rows(read_latest(spark, table, usage.ACTIVITY_STATE, ["customer_id"]))
+    compacted = compact_latest(spark, table, usage.ACTIVITY_STATE, ["customer_id"], f"{scratch_dir}/compacted")
+    ok, why = same_multiset(spark_rows(compacted.select(*usage.ACTIVITY_STATE.fieldNames())), before)
+    assert ok, why
