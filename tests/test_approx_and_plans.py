@@ -88,3 +88,20 @@ def test_usage_scan_pushes_date_filter_and_prunes_columns(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(activity_date), GreaterThanOrEqual(activity_date," in plan
     assert "ReadSchema: struct<activity_id:bigint,customer_id:string,activity_date:date,data_used_gb:decimal(5,2)>" in plan
+
+
+def test_views_answer_sql(spark, data_root):
+    from churnscope.plans.views import register_views
+
+    folder = f"{data_root}/sf0.01"
+    names = register_views(spark, folder, AS_OF)
+    assert "high_risk_customers" in names
+    got = spark.sql(
+        "SELECT risk_category, count(*) AS n FROM high_risk_customers WHERE contract_type = 'Monthly' GROUP BY 1"
+    ).collect()
+    base = cleaning.clean_customer_base(sources.customers(spark, folder))
+    direct = risk.high_risk_customers(risk.customer_risk_scores(base, sources.usage(spark, folder), AS_OF), base)
+    expected = direct.where("contract_type = 'Monthly'").groupBy("risk_category").count().collect()
+    assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in expected)
+    snapshot = spark.sql("SELECT total_customers FROM daily_churn_metrics").collect()[0][0]
+    assert snapshot == spark.sql("SELECT count(*) FROM clean_customer_base").collect()[0][0]
