@@ -252,3 +252,16 @@ def test_state_history_spanning_partitions(spark):
         changes_.sort()
         for (t, u), nxt in zip(changes_, changes_[1:] + [None]):
             assert got[u] == ((nxt[0], False) if nxt else (None, True)), (c, u)
+
+
+def test_orphans_same_with_and_without_broadcast(spark, data_root):
+    from churnscope import sources
+    from churnscope.operators import quality
+
+    folder = f"{data_root}/odd"
+    usage, customers = sources.usage(spark, folder), sources.customers(spark, folder)
+    small = quality.orphan_rows(usage, customers)
+    shuffled = quality.orphan_rows(usage, customers, broadcast_limit=0)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert small.count() > 0
+    assert small.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(small).count() == 0
