@@ -95,13 +95,17 @@ def lookback_start(as_of: dt.date, days: int = LOOKBACK_DAYS) -> Column:
     return F.date_sub(F.lit(as_of), days)
 
 
-def usage_features(usage: DataFrame, since: Column | dt.date) -> DataFrame:
+def usage_features(usage: DataFrame, since: Column | dt.date, deduplicated: bool = False) -> DataFrame:
     """One row per customer id of usage dated on or after ``since`` (no upper bound).
 
-    Rows repeating an ``activity_id`` count once.
+    Rows repeating an ``activity_id`` count once; pass ``deduplicated`` for
+    a table already stored once per ``activity_id`` (as the usage loader
+    writes it) to skip that shuffle.
     """
     since_col = since if isinstance(since, Column) else F.lit(since)
-    recent = one_per_delivery(usage.where(F.col("activity_date") >= since_col), schemas.USAGE_COLUMNS)
+    recent = usage.where(F.col("activity_date") >= since_col)
+    if not deduplicated:
+        recent = one_per_delivery(recent, schemas.USAGE_COLUMNS)
     return recent.groupBy("customer_id").agg(*feature_aggregates())
 
 
@@ -123,12 +127,16 @@ def behavior_from_features(base: DataFrame, feats: DataFrame, how: str = "left")
     )
 
 
-def customer_behavior(base: DataFrame, usage: DataFrame, as_of: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
+def customer_behavior(
+    base: DataFrame, usage: DataFrame, as_of: dt.date, days: int = LOOKBACK_DAYS, deduplicated: bool = False
+) -> DataFrame:
     """Every base customer with a non-NULL id, next to its usage features of the last ``days``.
 
     Customers without usage get zero counts, sums and means and a NULL last date.
     """
-    feats = usage_features(usage.where(F.col("customer_id").isNotNull()), lookback_start(as_of, days))
+    feats = usage_features(
+        usage.where(F.col("customer_id").isNotNull()), lookback_start(as_of, days), deduplicated
+    )
     return behavior_from_features(base, feats)
 
 
@@ -170,9 +178,15 @@ def add_risk_category(scores: DataFrame) -> DataFrame:
     return scores.withColumn("risk_category", risk_category(F.col("final_risk_score")))
 
 
-def customer_risk_scores(base: DataFrame, usage: DataFrame, as_of: dt.date, weights: Mapping[str, int] = WEIGHTS) -> DataFrame:
+def customer_risk_scores(
+    base: DataFrame,
+    usage: DataFrame,
+    as_of: dt.date,
+    weights: Mapping[str, int] = WEIGHTS,
+    deduplicated: bool = False,
+) -> DataFrame:
     """The 14-column score table: one row per base customer with a non-NULL id, churned ones too."""
-    return score_behavior(customer_behavior(base, usage, as_of), as_of, weights)
+    return score_behavior(customer_behavior(base, usage, as_of, deduplicated=deduplicated), as_of, weights)
 
 
 def _scored_base(scores: DataFrame, base: DataFrame, base_cols: Sequence[str]) -> DataFrame:

@@ -34,6 +34,9 @@ def daily_retention_run(spark: SparkSession, raw_dir: str, out_dir: str, as_of:
     )
     usage = sources.load_usage(spark, sources.table_path(raw_dir, "usage_activity"), f"{out}/usage_activity")
     base = write_table(cleaning.clean_customer_base(customers), f"{out}/clean_customers")
-    scores = write_table(risk.customer_risk_scores(base, usage, as_of), f"{out}/customer_risk_scores")
+    # The loaded usage table already holds one row per activity.
+    scores = write_table(
+        risk.customer_risk_scores(base, usage, as_of, deduplicated=True), f"{out}/customer_risk_scores"
+    )
     tables.refresh_snapshot(base, as_of, f"{out}/daily_snapshot")
     return write_table(risk.retention_targets(scores, base).coalesce(1), f"{out}/retention_targets")
