@@ -9,13 +9,14 @@ table with the same content.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope import sources
 from churnscope.operators import cleaning, risk
 from churnscope.plans import tables
-from churnscope.plans.storage import write_table
+from churnscope.plans.storage import write_bucketed, write_table
 
 
 def daily_retention_run(spark: SparkSession, raw_dir: str, out_dir: str, as_of: dt.date) -> DataFrame:
@@ -33,10 +34,15 @@ def daily_retention_run(spark: SparkSession, raw_dir: str, out_dir: str, as_of:
         spark, sources.table_path(raw_dir, "customers"), f"{out}/customers", loaded_at
     )
     usage = sources.load_usage(spark, sources.table_path(raw_dir, "usage_activity"), f"{out}/usage_activity")
-    base = write_table(cleaning.clean_customer_base(customers), f"{out}/clean_customers")
+    # Customers and scores are bucketed alike on the id, so scoring shuffles
+    # only the usage aggregate and the call list joins them without a shuffle.
+    tag = hashlib.sha1(out.encode()).hexdigest()[:12]
+    base = write_bucketed(cleaning.clean_customer_base(customers), f"{out}/clean_customers", f"churnscope_{tag}_clean")
     # The loaded usage table already holds one row per activity.
-    scores = write_table(
-        risk.customer_risk_scores(base, usage, as_of, deduplicated=True), f"{out}/customer_risk_scores"
+    scores = write_bucketed(
+        risk.customer_risk_scores(base, usage, as_of, deduplicated=True),
+        f"{out}/customer_risk_scores",
+        f"churnscope_{tag}_scores",
     )
     tables.refresh_snapshot(base, as_of, f"{out}/daily_snapshot")
     return write_table(risk.retention_targets(scores, base).coalesce(1), f"{out}/retention_targets")

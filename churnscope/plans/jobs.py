@@ -21,7 +21,7 @@ from churnscope import sources
 from churnscope.operators import billing as bill
 from churnscope.operators import changes, cleaning, metrics, quality, risk, trends
 from churnscope.plans import tables
-from churnscope.plans.storage import ensure_checkpoint_dir, table_location, write_table
+from churnscope.plans.storage import ensure_checkpoint_dir, table_location, write_bucketed, write_table
 
 AS_OF_CONF = "churnscope.as_of"
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
@@ -346,7 +346,10 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
 
 
 def _stored_base(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return write_table(base(spark, data_dir), stored(spark, data_dir, "stream", name) + "/base")
+    """The cleaned customers stored bucketed by id, so each micro-batch's join shuffles only the batch."""
+    path = stored(spark, data_dir, "stream", name) + "/base"
+    table = "churnscope_" + hashlib.sha1(path.encode()).hexdigest()[:12] + "_base"
+    return write_bucketed(base(spark, data_dir), path, table)
 
 
 def run_stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,23 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_bucketed(df: DataFrame, path: str, name: str, key: str = "customer_id", buckets: int | None = None) -> DataFrame:
+    """Stores ``df`` at ``path`` bucketed and sorted by ``key`` and registers it as table ``name``.
+
+    Joins on ``key`` against a table with as many buckets as the session's
+    shuffle partitions (the default here) shuffle only the other side, so a
+    micro-batch or a small result joined to a large customer table moves the
+    small side only. Returns the registered table.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        df.write.mode("overwrite")
+        .bucketBy(n, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
