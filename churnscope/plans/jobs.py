@@ -222,7 +222,7 @@ def run_active_revenue_by_risk_category(spark: SparkSession, data_dir: str) -> D
 def run_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     b = base(spark, data_dir)
     behavior = risk.customer_behavior(b, sources.usage(spark, data_dir), as_of(spark))
-    s = risk.customer_risk_scores(b, sources.usage(spark, data_dir), as_of(spark))
+    s = risk.score_behavior(behavior, as_of(spark))
     return write_table(risk.customer_profile(b, behavior, s), stored(spark, data_dir, "profile", "customer_profile"))
 
 
