@@ -63,3 +63,27 @@ def billing_outstanding_balance(billing: DataFrame) -> DataFrame:
             "avg_days_to_pay",
         )
     )
+
+
+def outstanding_by_risk_category(balances: DataFrame, scores: DataFrame) -> DataFrame:
+    """Does the rule score see payment trouble? Billing balances summed per risk category.
+
+    ``balances`` is :func:`billing_outstanding_balance`; every scored
+    customer counts, with or without bills. Sums are exact.
+    """
+    b = balances.select("customer_id", "bills", "total_due", "total_paid", "outstanding", "late_bills", "default_bills")
+    j = scores.select("customer_id", "risk_category").join(b, "customer_id", "left")
+    zero = F.lit(0).cast("long")
+    return (
+        j.groupBy("risk_category")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count("bills").alias("billed_customers"),
+            F.coalesce(F.sum("bills"), zero).cast("long").alias("bills"),
+            F.coalesce(F.sum("total_due"), F.lit(0)).cast("decimal(24,2)").alias("total_due"),
+            F.coalesce(F.sum("outstanding"), F.lit(0)).cast("decimal(24,2)").alias("outstanding"),
+            F.coalesce(F.sum("late_bills"), zero).cast("long").alias("late_bills"),
+            F.coalesce(F.sum("default_bills"), zero).cast("long").alias("default_bills"),
+        )
+        .orderBy("risk_category")
+    )
