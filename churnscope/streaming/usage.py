@@ -1,12 +1,13 @@
 """Streaming jobs over arriving usage summaries.
 
-Repeated deliveries are removed with streaming de-duplication on
-``activity_id`` (state keyed by the id, kept in the checkpoint). No row is
-dropped for lateness, so that state is not bounded by a watermark; on a
-cluster use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so it lives on local disk
-rather than the JVM heap. Only :func:`windowed_usage` trades completeness for
-bounded state with a watermark.
+Ingest removes repeated deliveries against the stored table itself (see
+:func:`ingest_usage`), keeping no streaming state. The running aggregates
+de-duplicate in streaming state keyed by ``activity_id`` or (day, customer);
+no row is dropped for lateness, so that state is not bounded by a
+watermark, and on a cluster it belongs in the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``). Only
+:func:`windowed_usage` trades completeness for bounded state with a
+watermark.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from churnscope import schemas
 from churnscope.sources.loaders import conform_usage
-from churnscope.streaming.common import foreach_version, read_latest, read_stream, run
+from churnscope.streaming.common import BATCH_COLUMN, foreach_version, read_latest, read_stream, run
 
 ACTIVITY_STATE = T.StructType(
     [
@@ -35,6 +36,11 @@ def _present(spark: SparkSession, landing_dir: str, file_glob: str) -> set[str]:
     return set(spark.read.option("pathGlobFilter", file_glob).parquet(landing_dir).columns)
 
 
+ID_BUCKET = "id_bucket"
+# Activity ids per stored id range; a micro-batch re-reads only the ranges its ids fall in.
+ID_BUCKET_WIDTH = 10_000_000
+
+
 def ingest_usage(
     spark: SparkSession,
     landing_dir: str,
@@ -43,19 +49,53 @@ def ingest_usage(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     continuous: str | None = None,
+    id_bucket_width: int = ID_BUCKET_WIDTH,
 ) -> DataFrame:
     """Appends arriving usage rows to ``table`` exactly once per ``activity_id``.
 
-    The Parquet file sink commits each micro-batch in its metadata log
-    together with the checkpoint, so a restart neither loses nor repeats
-    rows; readers of ``table`` see committed batches only.
+    No streaming state is kept. The table is partitioned by ``activity_id``
+    range and by micro-batch; each micro-batch removes its own repeats, reads
+    the ids already stored in the ranges it touches (written by earlier
+    batches), drops those, and writes the rest as its own partitions. A
+    replayed batch excludes its own earlier output and overwrites exactly the
+    partitions it wrote, so a restart neither loses nor repeats rows. Work per
+    batch is bounded by the batch and the id ranges it touches, however large
+    the table grows.
     """
     present = _present(spark, landing_dir, file_glob)
-    rows = conform_usage(
-        read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger), present
-    ).dropDuplicates(["activity_id"])
-    run(rows.writeStream.format("parquet").option("path", table), checkpoint, continuous)
-    return spark.read.schema(schemas.USAGE).parquet(table)
+    stream = conform_usage(read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger), present)
+    stored_schema = T.StructType(
+        [*schemas.USAGE.fields, T.StructField(ID_BUCKET, T.LongType()), T.StructField(BATCH_COLUMN, T.LongType())]
+    )
+    spark.createDataFrame([], stored_schema).write.mode("append").partitionBy(ID_BUCKET, BATCH_COLUMN).parquet(table)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.distinct().withColumn(ID_BUCKET, F.floor(F.col("activity_id") / id_bucket_width).cast("long"))
+        # The touched ranges are a handful of numbers; as literals they prune partitions statically.
+        touched = [r[0] for r in rows.select(ID_BUCKET).distinct().collect()]
+        earlier = (
+            spark.read.schema(stored_schema)
+            .parquet(table)
+            .where(F.col(ID_BUCKET).isin(touched) & (F.col(BATCH_COLUMN) < batch_id))
+            .select(ID_BUCKET, "activity_id")
+        )
+        fresh = rows.join(earlier, [ID_BUCKET, "activity_id"], "left_anti")
+        (
+            fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+            .select(*stored_schema.fieldNames())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(ID_BUCKET, BATCH_COLUMN)
+            .parquet(table)
+        )
+
+    run(stream.writeStream.foreachBatch(handle), checkpoint, continuous)
+    return read_ingested(spark, table)
+
+
+def read_ingested(spark: SparkSession, table: str) -> DataFrame:
+    """The usage table written by :func:`ingest_usage`, with its nine columns."""
+    return spark.read.schema(schemas.USAGE).parquet(table).select(*schemas.USAGE_COLUMNS)
 
 
 def daily_usage_totals(

@@ -208,7 +208,7 @@ def test_continuous_ingest_picks_up_new_files(spark, folder, scratch_dir):
         for query in spark.streams.active:
             query.stop()
     _, expected = duck_rows(duck(folder), "SELECT DISTINCT * FROM usage_activity")
-    ok, why = same_multiset(spark_rows(spark.read.parquet(table)), expected)
+    ok, why = same_multiset(spark_rows(usage.read_ingested(spark, table)), expected)
     assert ok, why
 
 
@@ -223,3 +223,34 @@ def test_compaction_keeps_latest_rows(spark, folder, scratch_dir):
     compacted = compact_latest(spark, table, usage.ACTIVITY_STATE, ["customer_id"], f"{scratch_dir}/compacted")
     ok, why = same_multiset(spark_rows(compacted.select(*usage.ACTIVITY_STATE.fieldNames())), before)
     assert ok, why
+
+
+def test_ingest_drops_copies_arriving_in_later_batches(spark, scratch_dir):
+    import pyarrow as pa
+
+    from churnscope import schemas
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+
+    def rows(ids):
+        # Made-up usage rows; a repeated id carries identical values.
+        return pa.table(
+            {
+                "activity_id": pa.array(ids, pa.int64()),
+                "customer_id": [f"C{i}" for i in ids],
+                "activity_date": pa.array([dt.date(2026, 1, 1 + i) for i in ids]),
+                "calls_made": pa.array(ids, pa.int32()),
+            }
+        )
+
+    batches = [[1, 2], [2, 3, 3], [1, 4, 4, 9]]
+    for n, ids in enumerate(batches):
+        path = os.path.join(landing, f"u-{n}.parquet")
+        pq.write_table(rows(ids), path)
+        os.utime(path, (time.time() - 100 + n, time.time() - 100 + n))
+    table = f"{scratch_dir}/t"
+    out = usage.ingest_usage(spark, landing, table, f"{scratch_dir}/c", "u-*.parquet", 1, id_bucket_width=2)
+    got = sorted((r.activity_id, r.calls_made, r.sms_sent) for r in out.collect())
+    assert got == [(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 0), (9, 9, 0)]
+    assert out.columns == list(schemas.USAGE_COLUMNS)
