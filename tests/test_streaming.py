@@ -48,9 +48,12 @@ def _land(staged) -> None:
         os.utime(path, (time.time() - 50 + i, time.time() - 50 + i))
 
 
-@pytest.fixture
-def folder(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def _two_runs(folder, scratch_dir, table_name, start):
