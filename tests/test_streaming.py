@@ -257,3 +257,12 @@ def test_ingest_drops_copies_arriving_in_later_batches(spark, scratch_dir):
     got = sorted((r.activity_id, r.calls_made, r.sms_sent) for r in out.collect())
     assert got == [(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 0), (9, 9, 0)]
     assert out.columns == list(schemas.USAGE_COLUMNS)
+
+
+def test_replayed_ingest_batch_rewrites_only_its_partitions(spark, scratch_dir):
+    table = f"{scratch_dir}/t"
+    first = spark.createDataFrame([(1, 0, 0), (2, 0, 1)], "activity_id long, id_bucket long, batch_id long")
+    first.write.partitionBy("id_bucket", "batch_id").parquet(table)
+    replay = spark.createDataFrame([(3, 0, 1)], "activity_id long, id_bucket long, batch_id long")
+    replay.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket", "batch_id").parquet(table)
+    assert sorted(r.activity_id for r in spark.read.parquet(table).collect()) == [1, 3]
