@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions import age_group, tenure_segment, title_case, trim_spaces
@@ -26,9 +26,55 @@ VALID_AGE = (18, 100)
 DEFAULT_AGE = 35
 
 
-def _replace(df: DataFrame, **exprs) -> DataFrame:
-    """Replaces some columns in one projection, keeping the column order."""
-    return df.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in df.columns])
+Columns = dict[str, Column]
+
+
+def _replace(df: DataFrame, rewrite) -> DataFrame:
+    """Applies a column rewrite in one projection, keeping the column order."""
+    cols = rewrite({c: F.col(c) for c in df.columns})
+    return df.select(*[cols[c].alias(c) for c in df.columns])
+
+
+def _fill(c: Columns) -> Columns:
+    out = dict(c)
+    out.update(
+        dependents=F.coalesce(c["dependents"], F.lit(0)),
+        tenure_months=F.coalesce(c["tenure_months"], F.lit(0)),
+        monthly_charges=F.coalesce(c["monthly_charges"], F.lit(0).cast("decimal(10,2)")),
+        churn_reason=F.coalesce(c["churn_reason"], F.lit(NO_REASON)),
+        total_charges=F.coalesce(
+            c["total_charges"], (c["monthly_charges"] * c["tenure_months"]).cast("decimal(10,2)")
+        ),
+    )
+    return out
+
+
+def _repair(valid_age: tuple[int, int], default_age: int):
+    lo, hi = valid_age
+
+    def rewrite(c: Columns) -> Columns:
+        out = dict(c)
+        age = c["age"]
+        out.update(
+            age=F.when((age < lo) | (age > hi), F.lit(default_age)).otherwise(age),
+            monthly_charges=F.abs(c["monthly_charges"]),
+            tenure_months=F.abs(c["tenure_months"]),
+        )
+        return out
+
+    return rewrite
+
+
+def _normalize(c: Columns) -> Columns:
+    return {**c, "churn_reason": title_case(trim_spaces(c["churn_reason"]))}
+
+
+def _merge(synonyms: Sequence[str], label: str):
+    def rewrite(c: Columns) -> Columns:
+        r = c["churn_reason"]
+        return {**c, "churn_reason": F.when(r.isin(*synonyms), F.lit(label)).otherwise(r)}
+
+    return rewrite
 
 
 def fill_defaults(customers: DataFrame) -> DataFrame:
@@ -39,17 +85,7 @@ def fill_defaults(customers: DataFrame) -> DataFrame:
     negative. All expressions read the incoming row, as one SQL ``UPDATE``
     does; chaining ``withColumn`` would wrongly see the filled zeros.
     """
-    c = F.col
-    return _replace(
-        customers,
-        dependents=F.coalesce(c("dependents"), F.lit(0)),
-        tenure_months=F.coalesce(c("tenure_months"), F.lit(0)),
-        monthly_charges=F.coalesce(c("monthly_charges"), F.lit(0).cast("decimal(10,2)")),
-        churn_reason=F.coalesce(c("churn_reason"), F.lit(NO_REASON)),
-        total_charges=F.coalesce(
-            c("total_charges"), (c("monthly_charges") * c("tenure_months")).cast("decimal(10,2)")
-        ),
-    )
+    return _replace(customers, _fill)
 
 
 def repair_values(customers: DataFrame, valid_age: tuple[int, int] = VALID_AGE, default_age: int = DEFAULT_AGE) -> DataFrame:
@@ -57,25 +93,17 @@ def repair_values(customers: DataFrame, valid_age: tuple[int, int] = VALID_AGE,
 
     NULL age is kept; the total is not touched even when negative.
     """
-    age = F.col("age")
-    lo, hi = valid_age
-    return _replace(
-        customers,
-        age=F.when((age < lo) | (age > hi), F.lit(default_age)).otherwise(age),
-        monthly_charges=F.abs(F.col("monthly_charges")),
-        tenure_months=F.abs(F.col("tenure_months")),
-    )
+    return _replace(customers, _repair(valid_age, default_age))
 
 
 def normalize_reasons(customers: DataFrame) -> DataFrame:
     """Trims U+0020 spaces from ``churn_reason`` and title-cases every run of letters and digits."""
-    return _replace(customers, churn_reason=title_case(trim_spaces(F.col("churn_reason"))))
+    return _replace(customers, _normalize)
 
 
 def merge_reasons(customers: DataFrame, synonyms: Sequence[str] = PRICE_SYNONYMS, label: str = PRICE_LABEL) -> DataFrame:
     """Reasons exactly equal to one of ``synonyms`` become ``label``; others are unchanged."""
-    r = F.col("churn_reason")
-    return _replace(customers, churn_reason=F.when(r.isin(*synonyms), F.lit(label)).otherwise(r))
+    return _replace(customers, _merge(synonyms, label))
 
 
 def remove_duplicates(customers: DataFrame) -> DataFrame:
@@ -98,8 +126,13 @@ def remove_duplicates(customers: DataFrame) -> DataFrame:
 
 def clean_customer_base(customers: DataFrame) -> DataFrame:
     """The full cleaning: defaults, repairs, reason text, price synonyms, then duplicate removal."""
-    cleaned = merge_reasons(normalize_reasons(repair_values(fill_defaults(customers))))
-    return remove_duplicates(cleaned).select(*CUSTOMER_COLUMNS)
+    repair = _repair(VALID_AGE, DEFAULT_AGE)
+    # Defaults, repairs and title-casing composed into one projection, each
+    # reading the previous step's values; the synonym merge reads the
+    # title-cased reason twice, so it gets its own projection and the text is
+    # title-cased once per row.
+    cased = _replace(customers.select(*CUSTOMER_COLUMNS), lambda c: _normalize(repair(_fill(c))))
+    return remove_duplicates(_replace(cased, _merge(PRICE_SYNONYMS, PRICE_LABEL)))
 
 
 def clean_customers(base: DataFrame, as_of: dt.date) -> DataFrame:

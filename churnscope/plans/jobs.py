@@ -44,8 +44,10 @@ def base(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_customer_base(sources.customers(spark, data_dir))
 
 
-def scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.customer_risk_scores(base(spark, data_dir), sources.usage(spark, data_dir), as_of(spark))
+def scores(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
+    """Risk scores of the cleaned customers (pass ``cleaned`` to reuse an already built base)."""
+    b = base(spark, data_dir) if cleaned is None else cleaned
+    return risk.customer_risk_scores(b, sources.usage(spark, data_dir), as_of(spark))
 
 
 # Ingest -------------------------------------------------------------------
@@ -204,19 +206,23 @@ def run_customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.high_risk_customers(scores(spark, data_dir), base(spark, data_dir))
+    b = base(spark, data_dir)
+    return risk.high_risk_customers(scores(spark, data_dir, b), b)
 
 
 def run_retention_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.retention_targets(scores(spark, data_dir), base(spark, data_dir))
+    b = base(spark, data_dir)
+    return risk.retention_targets(scores(spark, data_dir, b), b)
 
 
 def run_churn_by_risk_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.churn_by_risk_category(scores(spark, data_dir), base(spark, data_dir))
+    b = base(spark, data_dir)
+    return risk.churn_by_risk_category(scores(spark, data_dir, b), b)
 
 
 def run_active_revenue_by_risk_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.active_revenue_by_risk_category(scores(spark, data_dir), base(spark, data_dir))
+    b = base(spark, data_dir)
+    return risk.active_revenue_by_risk_category(scores(spark, data_dir, b), b)
 
 
 def run_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +234,8 @@ def run_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_declining_high_risk_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     declining = trends.declining_customers(sources.usage(spark, data_dir), as_of(spark))
-    return risk.declining_high_risk_targets(declining, scores(spark, data_dir), base(spark, data_dir))
+    b = base(spark, data_dir)
+    return risk.declining_high_risk_targets(declining, scores(spark, data_dir, b), b)
 
 
 # Rankings, cohorts and trends ---------------------------------------------
