@@ -121,3 +121,25 @@ def test_daily_run_is_idempotent(spark, data_root, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/daily/daily_snapshot").count() == 1
     scores = spark.read.parquet(f"{scratch_dir}/daily/customer_risk_scores")
     assert scores.count() == scores.select("customer_id").distinct().count()
+
+
+def test_bucketed_tables_join_without_shuffle(spark, data_root, scratch_dir):
+    from churnscope.operators import risk
+    from churnscope.plans.storage import write_bucketed
+
+    base = cleaning.clean_customer_base(sources.customers(spark, f"{data_root}/sf0.001"))
+    b = write_bucketed(base, f"{scratch_dir}/base", "test_bucketed_base")
+    s = write_bucketed(
+        risk.customer_risk_scores(b, sources.usage(spark, f"{data_root}/sf0.001"), dt.date(2026, 6, 30)),
+        f"{scratch_dir}/scores",
+        "test_bucketed_scores",
+    )
+    # Without broadcasts the join must be a sort-merge join that shuffles neither side.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = s.join(b.select("customer_id", "churned"), "customer_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert joined.count() == s.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
