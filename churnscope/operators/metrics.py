@@ -71,6 +71,26 @@ def churn_by_tenure(base: DataFrame) -> DataFrame:
     )
 
 
+def churn_by_contract_and_tenure(base: DataFrame) -> DataFrame:
+    """Churn rate per contract type and tenure band, to see where short tenure and contract interact.
+
+    Ordered by contract type (NULL last), then from the lowest band up.
+    """
+    order = ladder(F.col("tenure_group"), [("==", g, i) for i, g in enumerate(TENURE_GROUP_ORDER)], len(TENURE_GROUP_ORDER))
+    return (
+        base.groupBy("contract_type", tenure_group(F.col("tenure_months")).alias("tenure_group"))
+        .agg(_rows().alias("customers"), churned_count().alias("churned"))
+        .select(
+            "contract_type",
+            "tenure_group",
+            "customers",
+            "churned",
+            pct(F.col("churned"), F.col("customers")).alias("churn_rate"),
+        )
+        .orderBy(F.col("contract_type").asc_nulls_last(), order)
+    )
+
+
 def churn_by_state(base: DataFrame) -> DataFrame:
     """Per home state: customers, churned, churn rate and exact mean charge; rate descending."""
     return (

@@ -161,6 +161,10 @@ def run_churn_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.churn_by_tenure(base(spark, data_dir))
 
 
+def run_churn_by_contract_and_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.churn_by_contract_and_tenure(base(spark, data_dir))
+
+
 def run_churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.churn_by_state(base(spark, data_dir))
 

@@ -27,6 +27,7 @@ ORDERED = {
     "cohort_retention",
     "declining_usage",
     "churn_by_state",
+    "churn_by_contract_and_tenure",
 }
 
 
