@@ -177,16 +177,24 @@ def fit_risk_weights(factors: DataFrame, labels: DataFrame, defaults: Mapping[st
     """Fits the seven factor weights to observed churn with a non-negative logistic regression.
 
     ``factors`` holds the seven integer factors per customer and ``labels``
-    ``customer_id, churned``. The fitted coefficients are rescaled to
-    hundredths summing to 100, the scale of the default weights, and
-    returned per factor with the default for comparison.
+    ``customer_id, churned``. The regression is trained outside the hash
+    holdout; the fitted coefficients are rescaled to hundredths summing to
+    100, the scale of the default weights, and returned per factor with the
+    default for comparison. ``default_auc`` and ``fitted_auc`` (the same on
+    every row) are the areas under the ROC curve of the weighted factor sum
+    with each set of weights on the held-out customers.
     """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.linalg import Matrices
 
     names = list(defaults)
-    data = factors.join(labels.select("customer_id", "churned"), "customer_id").where(F.col("churned").isNotNull())
+    data = (
+        factors.join(labels.select("customer_id", "churned"), "customer_id")
+        .where(F.col("churned").isNotNull())
+        .select("customer_id", *names, F.col("churned").cast("double").alias("label"))
+    )
     train = VectorAssembler(inputCols=names, outputCol="features").transform(
-        data.select(*names, F.col("churned").cast("double").alias("label"))
+        data.where(~holdout_flag(F.col("customer_id")))
     )
     lr = LogisticRegression(
         featuresCol="features",
@@ -196,12 +204,27 @@ def fit_risk_weights(factors: DataFrame, labels: DataFrame, defaults: Mapping[st
         standardization=False,
         lowerBoundsOnCoefficients=Matrices.dense(1, len(names), [0.0] * len(names)),
     )
-    model = lr.fit(train)
-    coefs = [float(c) for c in model.coefficients.toArray()]
+    coefs = [float(c) for c in lr.fit(train).coefficients.toArray()]
     total = sum(coefs) or 1.0
-    rows = [(n, int(defaults[n]), round(100.0 * c / total, 2), c) for n, c in zip(names, coefs)]
+    fitted = {n: 100.0 * c / total for n, c in zip(names, coefs)}
+
+    def points(weights: Mapping[str, float]) -> Column:
+        return sum(F.col(n).cast("double") * float(w) for n, w in weights.items())
+
+    held = data.where(holdout_flag(F.col("customer_id"))).select(
+        "label", points(defaults).alias("default_points"), points(fitted).alias("fitted_points")
+    )
+    evaluator = BinaryClassificationEvaluator(labelCol="label")
+    default_auc = evaluator.setRawPredictionCol("default_points").evaluate(held)
+    fitted_auc = evaluator.setRawPredictionCol("fitted_points").evaluate(held)
+    rows = [
+        (n, int(defaults[n]), round(fitted[n], 2), c, float(default_auc), float(fitted_auc))
+        for n, c in zip(names, coefs)
+    ]
     return factors.sparkSession.createDataFrame(
-        rows, "factor string, default_weight int, fitted_weight double, coefficient double"
+        rows,
+        "factor string, default_weight int, fitted_weight double, coefficient double, "
+        "default_auc double, fitted_auc double",
     )
 
 

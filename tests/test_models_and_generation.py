@@ -62,6 +62,8 @@ def test_fitted_weights_are_non_negative_and_sum_to_100(spark, data_root):
     w = models.fit_risk_weights(risk.risk_factors(behavior, AS_OF), base).collect()
     assert len(w) == 7 and all(r.fitted_weight >= 0 for r in w)
     assert abs(sum(r.fitted_weight for r in w) - 100) < 0.1
+    # Weights fitted to outcomes rank held-out churn at least as well as the fixed ones.
+    assert w[0].fitted_auc >= w[0].default_auc - 0.01
 
 
 def test_topics_cover_all_churned_reasons(spark, data_root):
