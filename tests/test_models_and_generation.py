@@ -135,3 +135,36 @@ def test_generated_customers_distribution_and_determinism(spark):
     assert reasons == set(generate.CHURN_REASONS)
     ids = [r.customer_id for r in a.orderBy("customer_id").limit(2).collect()]
     assert ids == ["CUST000000001", "CUST000000002"]
+
+
+def test_topics_separate_distinct_vocabularies(spark):
+    import random
+
+    from churnscope import schemas
+
+    # Made-up churn notes drawn from three unrelated vocabularies.
+    groups = {
+        "price": ["price", "expensive", "bill", "cost", "cheaper", "discount", "tariff", "fee"],
+        "network": ["signal", "coverage", "dropped", "calls", "slow", "network", "outage", "router"],
+        "moving": ["moving", "relocating", "abroad", "house", "city", "address", "family", "new"],
+    }
+    rnd = random.Random(7)
+    rows = []
+    for g, words in groups.items():
+        for i in range(80):
+            text = " ".join(rnd.choice(words) for _ in range(rnd.randint(4, 40)))
+            row = {f.name: None for f in schemas.CUSTOMERS.fields}
+            row.update(customer_id=f"{g}-{i}", churned=True, churn_reason=text)
+            rows.append(tuple(row[f.name] for f in schemas.CUSTOMERS.fields))
+    base = spark.createDataFrame(rows, schemas.CUSTOMERS)
+    got = topics.churn_reason_topics(base, k=3, seed=3).collect()
+    assert len(got) == len(rows)
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.customer_id.split("-")[0], []).append(r.topic)
+    majority = {}
+    for g, ts in by_group.items():
+        top = max(set(ts), key=ts.count)
+        majority[g] = top
+        assert ts.count(top) / len(ts) >= 0.8, g
+    assert len(set(majority.values())) == 3
