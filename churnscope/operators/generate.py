@@ -218,7 +218,7 @@ def generate_customers(
         F.lit(None).cast("string").alias("churn_reason"),
         F.add_months(F.lit(as_of), -F.round(u("signup_months_back") * 72, 0).cast("int")).alias("signup_date"),
         F.date_sub(F.lit(as_of), F.round(u("last_login_days_back") * 30, 0).cast("int")).alias("last_login_date"),
-        F.lit(created).cast("timestamp_ntz").alias("created_at"),
+        F.lit(created.isoformat(sep=" ")).cast("timestamp_ntz").alias("created_at"),
     )
     return out
 

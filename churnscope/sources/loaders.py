@@ -44,7 +44,7 @@ def conform_customers(df: DataFrame, loaded_at: dt.datetime, has_created_at: boo
     cols = []
     for f in schemas.CUSTOMERS.fields:
         if f.name == "created_at" and not has_created_at:
-            cols.append(F.lit(loaded_at).cast(f.dataType).alias(f.name))
+            cols.append(F.lit(loaded_at.isoformat(sep=" ")).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
     return check_lengths(df.select(*cols), schemas.CUSTOMER_LIMITS)

@@ -256,7 +256,8 @@ def windowed_usage(
     rows = (
         read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger)
         .where(F.col("activity_date").isNotNull())
-        .withColumn("event_time", F.col("activity_date").cast("timestamp"))
+        # The UTC midnight of the activity day, an instant whatever the session zone.
+        .withColumn("event_time", F.timestamp_seconds(F.unix_date("activity_date").cast("long") * 86400))
         .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["activity_id"])
     )
@@ -267,8 +268,8 @@ def windowed_usage(
         F.sum("data_used_gb").cast("decimal(25,2)").alias("total_data_gb"),
     )
     out = windows.select(
-        F.col("w.start").cast("date").alias("window_start"),
-        F.col("w.end").cast("date").alias("window_end"),
+        F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / 86400).cast("int")).alias("window_start"),
+        F.date_from_unix_date(F.floor(F.unix_seconds("w.end") / 86400).cast("int")).alias("window_end"),
         "activity_rows",
         "total_calls",
         "total_sms",
