@@ -101,3 +101,33 @@ def test_rates_and_means_match_decimal(spark, pairs):
     for (a, b), (rate, mean) in zip(pairs, rows):
         assert rate == (Decimal(100 * a) / Decimal(b)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert mean == (Decimal(a) / 100 / Decimal(b)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from churnscope.operators import changes
+
+    folder = f"{data_root}/sf0.01"
+
+    def build():
+        base = cleaning.clean_customer_base(sources.customers(spark, folder))
+        usage = sources.usage(spark, folder)
+        parts = [
+            metrics.monthly_churn_trend(base, AS_OF),
+            trends.cohort_churn_change(base),
+            trends.usage_trend(usage, AS_OF),
+            risk.customer_risk_scores(base, usage, AS_OF),
+            changes.customer_state_history(sources.customer_updates(spark, folder)),
+        ]
+        return [spark_rows(p) for p in parts]
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = build()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        pacific = build()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    for a, b in zip(utc, pacific):
+        ok, why = same_multiset(a, b)
+        assert ok, why
