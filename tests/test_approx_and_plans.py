@@ -105,3 +105,12 @@ def test_views_answer_sql(spark, data_root):
     assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in expected)
     snapshot = spark.sql("SELECT total_customers FROM daily_churn_metrics").collect()[0][0]
     assert snapshot == spark.sql("SELECT count(*) FROM clean_customer_base").collect()[0][0]
+
+
+def test_command_line_writes_a_job_result(spark, data_root, scratch_dir):
+    from churnscope.__main__ import job_names, main
+
+    assert "retention_targets" in job_names() and "stream_usage_ingest" in job_names()
+    out = f"{scratch_dir}/summary"
+    assert main(["executive_summary", f"{data_root}/sf0.001", "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 6
