@@ -114,3 +114,7 @@ def test_command_line_writes_a_job_result(spark, data_root, scratch_dir):
     out = f"{scratch_dir}/summary"
     assert main(["executive_summary", f"{data_root}/sf0.001", "--output", out]) == 0
     assert spark.read.parquet(out).count() == 6
+    sql_out = f"{scratch_dir}/by_category"
+    query = "SELECT risk_category, count(*) AS n FROM customer_risk_scores GROUP BY 1"
+    assert main(["sql", f"{data_root}/sf0.001", "--query", query, "--output", sql_out]) == 0
+    assert 1 <= spark.read.parquet(sql_out).count() <= 4
