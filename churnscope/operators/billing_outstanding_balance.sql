@@ -12,6 +12,6 @@ SELECT
     CAST(coalesce(sum(amount_due), 0) - coalesce(sum(amount_paid), 0) AS DECIMAL(21, 2)) AS outstanding,
     count(*) FILTER (WHERE status = 'Late') AS late_bills,
     count(*) FILTER (WHERE status = 'Default') AS default_bills,
-    avg(payment_date - billing_month) AS avg_days_to_pay
+    CAST(sum(payment_date - billing_month) AS DOUBLE) / count(payment_date - billing_month) AS avg_days_to_pay
 FROM bills
 GROUP BY customer_id

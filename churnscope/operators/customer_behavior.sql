@@ -6,11 +6,11 @@ feats AS (
     SELECT
         customer_id,
         count(*) AS total_activities,
-        avg(calls_made) AS avg_calls,
-        avg(CAST(data_used_gb AS DOUBLE)) AS avg_data_usage,
-        avg(sms_sent) AS avg_sms,
+        CAST(sum(calls_made) AS DOUBLE) / count(calls_made) AS avg_calls,
+        CAST(sum(data_used_gb) AS DOUBLE) / count(data_used_gb) AS avg_data_usage,
+        CAST(sum(sms_sent) AS DOUBLE) / count(sms_sent) AS avg_sms,
         sum(support_tickets) AS total_support_tickets,
-        avg(payment_delay_days) AS avg_payment_delay,
+        CAST(sum(payment_delay_days) AS DOUBLE) / count(payment_delay_days) AS avg_payment_delay,
         sum(complaints_filed) AS total_complaints,
         max(activity_date) AS last_activity_date
     FROM recent

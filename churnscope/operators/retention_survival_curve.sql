@@ -14,7 +14,10 @@ curve AS (
 )
 SELECT
     contract_type, CAST(month AS INTEGER) AS month, at_risk, exits,
-    exp(sum(ln(CASE WHEN at_risk > 0 THEN 1.0 - exits / at_risk ELSE 1.0 END)) OVER (
-        PARTITION BY contract_type ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS survival
+    list_reduce(
+        list(CASE WHEN at_risk > 0 THEN CAST(1.0 AS DOUBLE) - exits / at_risk ELSE CAST(1.0 AS DOUBLE) END) OVER (
+            PARTITION BY contract_type ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+        lambda a, b: a * b
+    ) AS survival
 FROM curve
 ORDER BY contract_type NULLS LAST, month

@@ -321,11 +321,8 @@ def retention_survival_curve(base: DataFrame) -> DataFrame:
     at_risk = grid.select("*", F.sum("n").over(later).cast("long").alias("at_risk"))
     factor = F.when(F.col("at_risk") > 0, 1.0 - F.col("e") / F.col("at_risk")).otherwise(1.0)
     upto = Window.partitionBy("contract_type").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The running product as a running sum of logs (linear in the months);
-    # once a factor is 0 every later survival is 0.
-    zeros = F.sum(F.when(factor <= 0.0, 1).otherwise(0)).over(upto)
-    logs = F.sum(F.when(factor > 0.0, F.log(factor)).otherwise(0.0)).over(upto)
-    survival = F.when(zeros > 0, F.lit(0.0)).otherwise(F.exp(logs))
+    # A running product over the months in order, computed incrementally.
+    survival = F.product(factor).over(upto)
     return at_risk.select(
         "contract_type",
         F.col("month").cast("int").alias("month"),

@@ -1,6 +1,6 @@
 WITH monthly AS (
     SELECT customer_id, CAST(date_trunc('month', activity_date) AS DATE) AS usage_month,
-           avg(CAST(data_used_gb AS DOUBLE)) AS avg_data_usage
+           CAST(CAST(sum(data_used_gb) * 100 AS HUGEINT) AS DOUBLE) / (CAST(count(data_used_gb) AS DOUBLE) * 100.0) AS avg_data_usage
     FROM (SELECT DISTINCT * FROM usage_activity WHERE activity_date >= DATE '2025-12-30')
     GROUP BY 1, 2
 )

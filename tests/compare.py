@@ -1,4 +1,8 @@
-"""Helpers to compare Spark results with DuckDB results row for row."""
+"""Helpers to compare Spark results with DuckDB results row for row.
+
+Values are compared exactly: integers and decimals as decimals, doubles bit
+for bit (both sides compute means and products with the same operations).
+"""
 
 from __future__ import annotations
 
@@ -24,13 +28,12 @@ def norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (Decimal, float)):
-        f = float(v)
-        if math.isnan(f):
-            return "nan"
-        return float(f"{round(f, 8):.9g}") + 0.0
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else v
     if isinstance(v, int):
-        return float(v)
+        return Decimal(v)
+    if isinstance(v, Decimal):
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
