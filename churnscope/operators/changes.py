@@ -3,8 +3,9 @@
 A customer's changes are ordered by ``(changed_at, update_id)``; arrival
 order never matters and repeated deliveries of an ``update_id`` count once.
 Latest-change and win-back questions are answered with ``max_by``/``min``
-aggregates over that ordering key, which combine map-side, so a customer with
-very many changes does not concentrate work in one task.
+aggregates over that ordering key, which combine map-side, and the version
+history orders the whole feed with a range partition, so a customer with very
+many changes does not concentrate work in one task.
 """
 
 from __future__ import annotations
