@@ -134,20 +134,30 @@ SEGMENT_FEATURES = (
 )
 
 
+def _log_features(features: DataFrame) -> DataFrame:
+    # log1p tames heavy tails (a fleet account uses hundreds of times more) so
+    # one outlier does not claim a centroid of its own.
+    return features.select(
+        "*", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"log_{c}") for c in SEGMENT_FEATURES]
+    )
+
+
+def fit_segments(features: DataFrame, k: int = 6, seed: int = 42):
+    """The fitted segmentation pipeline: standardised log features, then k-means."""
+    assembler = VectorAssembler(inputCols=[f"log_{c}" for c in SEGMENT_FEATURES], outputCol="raw", handleInvalid="keep")
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
+    km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=40)
+    return Pipeline(stages=[assembler, scaler, km]).fit(_log_features(features))
+
+
 def customer_segments(features: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:
     """Behavioural segments by k-means on standardised usage, charge and tenure.
 
     Returns ``customer_id, segment`` and the segment's size and mean charge,
     tenure, calls and data use, so each segment can be read as a profile.
     """
-    # log1p tames heavy tails (a fleet account uses hundreds of times more) so
-    # one outlier does not claim a centroid of its own.
-    logged = features.select("*", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"log_{c}") for c in SEGMENT_FEATURES])
-    assembler = VectorAssembler(inputCols=[f"log_{c}" for c in SEGMENT_FEATURES], outputCol="raw", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=40)
-    model = Pipeline(stages=[assembler, scaler, km]).fit(logged)
-    assigned = model.transform(logged).select(
+    model = fit_segments(features, k, seed)
+    assigned = model.transform(_log_features(features)).select(
         "customer_id",
         F.col("segment").cast("int").alias("segment"),
         "monthly_charges_d",

@@ -168,3 +168,21 @@ def test_topics_separate_distinct_vocabularies(spark):
         majority[g] = top
         assert ts.count(top) / len(ts) >= 0.8, g
     assert len(set(majority.values())) == 3
+
+
+def test_segments_are_nearest_centres(spark, data_root):
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+
+    _, _, feats = _features(spark, f"{data_root}/sf0.001")
+    model = models.fit_segments(feats, k=4)
+    centres = np.array(model.stages[-1].clusterCenters())
+    scaled = model.transform(models._log_features(feats)).select(
+        "customer_id", vector_to_array("features").alias("x")
+    )
+    vectors = {r.customer_id: np.array(r.x) for r in scaled.collect()}
+    assigned = {r.customer_id: r.segment for r in models.customer_segments(feats, k=4).collect()}
+    assert set(assigned) == set(vectors)
+    for cid, x in vectors.items():
+        distances = ((centres - x) ** 2).sum(axis=1)
+        assert distances[assigned[cid]] <= distances.min() + 1e-9, cid
