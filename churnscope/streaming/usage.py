@@ -252,6 +252,12 @@ def windowed_usage(
     A window is written once, when the watermark passes its end; rows for a
     window that is already closed are dropped, and repeated deliveries are
     removed while their window is open. State stays bounded by ``lateness``.
+    Repeats are keyed on ``(activity_id, event_time)`` rather than removed
+    "within watermark", whose delayed output watermark would keep windows
+    open for a second ``lateness``. As with any chain of stateful operators,
+    the aggregation filters late rows against the previous micro-batch's
+    watermark, so a row is dropped once a full micro-batch has passed since
+    its window closed.
     """
     rows = (
         read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger)
@@ -259,7 +265,9 @@ def windowed_usage(
         # The UTC midnight of the activity day, an instant whatever the session zone.
         .withColumn("event_time", F.timestamp_seconds(F.unix_date("activity_date").cast("long") * 86400))
         .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["activity_id"])
+        # Copies are identical rows, so keying on the event time as well is exact,
+        # and the watermark evicts the key once its day is closed.
+        .dropDuplicates(["activity_id", "event_time"])
     )
     windows = rows.groupBy(F.window("event_time", window).alias("w")).agg(
         F.count(F.lit(1)).alias("activity_rows"),

@@ -266,3 +266,39 @@ def test_replayed_ingest_batch_rewrites_only_its_partitions(spark, scratch_dir):
     replay = spark.createDataFrame([(3, 0, 1)], "activity_id long, id_bucket long, batch_id long")
     replay.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket", "batch_id").parquet(table)
     assert sorted(r.activity_id for r in spark.read.parquet(table).collect()) == [1, 3]
+
+
+def test_watermark_closes_windows_and_drops_late_rows(spark, scratch_dir):
+    import pyarrow as pa
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+
+    def day(n):
+        return dt.date(2026, 1, n)
+
+    # Made-up usage: (activity_id, day, calls); file order is arrival order.
+    files = [
+        [(1, day(10), 1), (2, day(10), 2), (2, day(10), 2), (3, day(12), 4)],
+        [(5, day(11), 16), (6, day(20), 32)],
+        [(4, day(9), 8)],
+    ]
+    for n, rows in enumerate(files):
+        table = pa.table(
+            {
+                "activity_id": pa.array([r[0] for r in rows], pa.int64()),
+                "customer_id": ["C1"] * len(rows),
+                "activity_date": pa.array([r[1] for r in rows]),
+                "calls_made": pa.array([r[2] for r in rows], pa.int32()),
+            }
+        )
+        path = os.path.join(landing, f"w-{n}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (time.time() - 100 + n, time.time() - 100 + n))
+    out = usage.windowed_usage(
+        spark, landing, f"{scratch_dir}/t", f"{scratch_dir}/c", "w-*.parquet",
+        lateness="2 days", max_files_per_trigger=1,
+    )
+    got = sorted((r.window_start, r.activity_rows, r.total_calls) for r in out.collect())
+    # Day 9 arrives two batches after the watermark (day 10) closed its window; day 20 is still open.
+    assert got == [(day(10), 2, 3), (day(11), 1, 16), (day(12), 1, 4)]
