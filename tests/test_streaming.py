@@ -302,3 +302,50 @@ def test_watermark_closes_windows_and_drops_late_rows(spark, scratch_dir):
     got = sorted((r.window_start, r.activity_rows, r.total_calls) for r in out.collect())
     # Day 9 arrives two batches after the watermark (day 10) closed its window; day 20 is still open.
     assert got == [(day(10), 2, 3), (day(11), 1, 16), (day(12), 1, 4)]
+
+
+def test_critical_alert_fires_once_per_customer(spark, scratch_dir):
+    import pyarrow as pa
+
+    from churnscope import schemas
+
+    # Made-up customers: A is month-to-month and new, B is long-standing.
+    def customer(cid, tenure):
+        row = {f.name: None for f in schemas.CUSTOMERS.fields}
+        row.update(customer_id=cid, contract_type="Monthly", tenure_months=tenure, churned=False)
+        return tuple(row[f.name] for f in schemas.CUSTOMERS.fields)
+
+    base = cleaning.clean_customer_base(spark.createDataFrame([customer("A", 1), customer("B", 30)], schemas.CUSTOMERS))
+    seen = dt.date(2026, 6, 25)
+    # (activity_id, customer, calls, tickets, delay, complaints) per arriving file.
+    files = [
+        [(1, "A", 5, 6, 20, 3), (2, "B", 100, 0, 0, 0)],  # A scores 9 (Critical), B 3
+        [(3, "A", 1000, 0, 0, 0), (4, "A", 1000, 0, 0, 0), (5, "A", 1000, 0, 0, 0)],  # A falls to 7
+        [(6, "A", 0, 0, 100, 0), (7, "A", 0, 0, 100, 0), (8, "A", 0, 0, 100, 0)],  # A back to 8
+    ]
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    for n, rows in enumerate(files):
+        table = pa.table(
+            {
+                "activity_id": pa.array([r[0] for r in rows], pa.int64()),
+                "customer_id": [r[1] for r in rows],
+                "activity_date": pa.array([seen] * len(rows)),
+                "calls_made": pa.array([r[2] for r in rows], pa.int32()),
+                "support_tickets": pa.array([r[3] for r in rows], pa.int32()),
+                "payment_delay_days": pa.array([r[4] for r in rows], pa.int32()),
+                "complaints_filed": pa.array([r[5] for r in rows], pa.int32()),
+            }
+        )
+        path = os.path.join(landing, f"a-{n}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (time.time() - 100 + n, time.time() - 100 + n))
+    alerts = f"{scratch_dir}/alerts"
+    scores = scoring.refresh_scores(
+        spark, base, landing, f"{scratch_dir}/t", f"{scratch_dir}/c", AS_OF, "a-*.parquet",
+        alerts=alerts, max_files_per_trigger=1,
+    )
+    final = {r.customer_id: (r.final_risk_score, r.risk_category) for r in scores.collect()}
+    assert final == {"A": (8, "Critical"), "B": (3, "Low")}
+    raised = [(r.customer_id, r.final_risk_score, r.alerted_in_batch) for r in scoring.read_alerts(spark, alerts).collect()]
+    assert raised == [("A", 9, 0)]
