@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions import exact_double_mean, normalize_status
+from churnscope.functions import exact_double_mean, normalize_status, pct
 from churnscope.functions.rows import one_per_delivery
 
 PAYMENT_STATUSES = ("Paid", "Late", "Partial", "Default")
@@ -87,3 +87,35 @@ def outstanding_by_risk_category(balances: DataFrame, scores: DataFrame) -> Data
         )
         .orderBy("risk_category")
     )
+
+
+def payment_behavior(billing: DataFrame) -> DataFrame:
+    """Per customer: how bills get paid, as exact shares of the customer's bills.
+
+    ``paid_share``, ``late_share``, ``partial_share`` and ``default_share``
+    are rates (2 places) of bills with each normalised status; the mean and
+    longest days from billing month to payment cover bills with both dates.
+    Inputs for retention calls and for models that want payment history.
+    """
+    days = F.datediff(F.col("payment_date"), F.col("billing_month"))
+
+    def share(status: str) -> Column:
+        return F.sum(F.when(F.col("status") == status, 1).otherwise(0)).cast("long")
+
+    per = (
+        _bills(billing.where(F.col("customer_id").isNotNull()))
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("bills"),
+            *[share(s).alias(f"n_{s.lower()}") for s in PAYMENT_STATUSES],
+            exact_double_mean(F.sum(days), F.count(days)).alias("avg_days_to_pay"),
+            F.max(days).alias("max_days_to_pay"),
+        )
+    )
+    return per.select(
+        "customer_id",
+        "bills",
+        *[pct(F.col(f"n_{s.lower()}"), F.col("bills")).alias(f"{s.lower()}_share") for s in PAYMENT_STATUSES],
+        "avg_days_to_pay",
+        "max_days_to_pay",
+    )

@@ -292,6 +292,10 @@ def run_billing_outstanding_balance(spark: SparkSession, data_dir: str) -> DataF
     return bill.billing_outstanding_balance(sources.billing(spark, data_dir))
 
 
+def run_payment_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bill.payment_behavior(sources.billing(spark, data_dir))
+
+
 def run_outstanding_by_risk_category(spark: SparkSession, data_dir: str) -> DataFrame:
     balances = bill.billing_outstanding_balance(sources.billing(spark, data_dir))
     return bill.outstanding_by_risk_category(balances, scores(spark, data_dir))
