@@ -33,7 +33,13 @@ ACTIVITY_STATE = T.StructType(
 
 
 def _present(spark: SparkSession, landing_dir: str, file_glob: str) -> set[str]:
-    return set(spark.read.option("pathGlobFilter", file_glob).parquet(landing_dir).columns)
+    """Columns the landed files carry; all declared columns while nothing has landed yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return set(spark.read.option("pathGlobFilter", file_glob).parquet(landing_dir).columns)
+    except AnalysisException:
+        return set(schemas.USAGE_COLUMNS)
 
 
 ID_BUCKET = "id_bucket"
@@ -60,7 +66,9 @@ def ingest_usage(
     replayed batch excludes its own earlier output and overwrites exactly the
     partitions it wrote, so a restart neither loses nor repeats rows. Work per
     batch is bounded by the batch and the id ranges it touches, however large
-    the table grows.
+    the table grows. A measure column missing from the files present when the
+    job starts is 0 in every row; files landing later are expected to carry
+    the same columns.
     """
     present = _present(spark, landing_dir, file_glob)
     stream = conform_usage(read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger), present)

@@ -349,3 +349,21 @@ def test_critical_alert_fires_once_per_customer(spark, scratch_dir):
     assert final == {"A": (8, "Critical"), "B": (3, "Low")}
     raised = [(r.customer_id, r.final_risk_score, r.alerted_in_batch) for r in scoring.read_alerts(spark, alerts).collect()]
     assert raised == [("A", 9, 0)]
+
+
+def test_continuous_ingest_starts_on_an_empty_landing_folder(spark, folder, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    table = f"{scratch_dir}/t"
+    first = usage.ingest_usage(spark, landing, table, f"{scratch_dir}/c", "usage_activity-*.parquet", continuous="1 second")
+    try:
+        assert first.count() == 0
+        _land(_split(os.path.join(folder, "usage_activity.parquet"), landing, "usage_activity", 2, 0))
+        for query in spark.streams.active:
+            query.processAllAvailable()
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+    _, expected = duck_rows(duck(folder), "SELECT DISTINCT * FROM usage_activity")
+    ok, why = same_multiset(spark_rows(usage.read_ingested(spark, table)), expected)
+    assert ok, why
