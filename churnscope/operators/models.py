@@ -108,16 +108,21 @@ def _pipeline(classifier) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, scaler, classifier])
 
 
-def churn_probability_scores(features: DataFrame, reg: float = 0.01) -> DataFrame:
-    """Every customer's churn probability from a logistic regression.
-
-    Trained on labelled customers outside the hash holdout; customers with
-    a NULL label are scored but not trained on.
-    """
+def fit_churn_model(features: DataFrame, reg: float = 0.01):
+    """Fits the churn pipeline (encoding, scaling, logistic regression) on labelled customers
+    outside the hash holdout; the result can be saved with ``model.write().save(path)``."""
     train = features.where(F.col("label").isNotNull() & ~holdout_flag(F.col("customer_id")))
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=200)
-    model = _pipeline(lr).fit(train)
-    scored = model.transform(features)
+    return _pipeline(lr).fit(train)
+
+
+def churn_probability_scores(features: DataFrame, model=None, reg: float = 0.01) -> DataFrame:
+    """Every customer's churn probability, from ``model`` or a freshly fitted one.
+
+    Customers with a NULL label are scored but never trained on.
+    """
+    fitted = model if model is not None else fit_churn_model(features, reg)
+    scored = fitted.transform(features)
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_probability"))
 
 

@@ -451,7 +451,9 @@ def run_churn_probability_scores(spark: SparkSession, data_dir: str) -> DataFram
     from churnscope.operators import models
 
     features = write_table(_model_features(spark, data_dir), stored(spark, data_dir, "model", "features"))
-    return models.churn_probability_scores(features)
+    model = models.fit_churn_model(features)
+    model.write().overwrite().save(stored(spark, data_dir, "model", "churn_pipeline"))
+    return models.churn_probability_scores(features, model)
 
 
 def run_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

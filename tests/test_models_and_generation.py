@@ -186,3 +186,15 @@ def test_segments_are_nearest_centres(spark, data_root):
     for cid, x in vectors.items():
         distances = ((centres - x) ** 2).sum(axis=1)
         assert distances[assigned[cid]] <= distances.min() + 1e-9, cid
+
+
+def test_saved_churn_model_scores_the_same(spark, data_root, scratch_dir):
+    from pyspark.ml import PipelineModel
+
+    _, _, feats = _features(spark, f"{data_root}/sf0.001")
+    model = models.fit_churn_model(feats)
+    model.write().overwrite().save(f"{scratch_dir}/model")
+    again = PipelineModel.load(f"{scratch_dir}/model")
+    a = models.churn_probability_scores(feats, model)
+    b = models.churn_probability_scores(feats, again)
+    assert a.exceptAll(b).count() == 0 and a.count() == feats.count()
