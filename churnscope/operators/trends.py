@@ -36,9 +36,10 @@ def spend_ranking(base: DataFrame, limit: int = 20) -> DataFrame:
       rank *within* the top rows;
     * the decile needs the row's position ``r`` in ascending ``(charge, id)``
       order: ``r = n - (rank - 1) - ties + k``, where ``ties`` counts all
-      active rows sharing the charge (a semi join to at most ``limit``
-      charges, partially aggregated) and ``k`` is the row's place among its
-      tied top rows;
+      active rows sharing the charge and ``n`` all ranked rows (one partially
+      aggregated pass, flagging rows against a broadcast of at most
+      ``limit`` top charges) and ``k`` is the row's place among its tied top
+      rows;
     * ``ntile(10)`` over ``n`` rows puts the larger buckets first.
     """
     ranked = base.where((F.col("churned") == F.lit(False)) & F.col("customer_id").isNotNull()).select(
