@@ -53,3 +53,14 @@ def churn_reason_topics(base: DataFrame, k: int = 8, top_terms: int = 4, seed: i
     return assigned.select("customer_id", "churn_reason", (F.col("pos") - 1).alias("topic"), "topic_weight").join(
         F.broadcast(topics), "topic"
     ).select("customer_id", "churn_reason", "topic", "topic_terms", "topic_weight")
+
+
+def topic_summary(assigned: DataFrame) -> DataFrame:
+    """Per topic: its terms, customers and share of all customers with a reason, largest first."""
+    from churnscope.functions import pct
+
+    per = assigned.groupBy("topic", "topic_terms").agg(F.count(F.lit(1)).alias("customers"))
+    total = assigned.agg(F.count(F.lit(1))).scalar()
+    return per.select(
+        "topic", "topic_terms", "customers", pct(F.col("customers"), total).alias("share_percent")
+    ).orderBy(F.col("customers").desc(), "topic")

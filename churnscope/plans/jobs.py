@@ -478,6 +478,12 @@ def run_churn_reason_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.churn_reason_topics(base(spark, data_dir))
 
 
+def run_churn_reason_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import topics
+
+    return topics.topic_summary(topics.churn_reason_topics(base(spark, data_dir)))
+
+
 def run_generate_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.operators import generate
 

@@ -137,6 +137,15 @@ def test_generated_customers_distribution_and_determinism(spark):
     assert ids == ["CUST000000001", "CUST000000002"]
 
 
+def test_topic_summary_accounts_for_every_customer(spark, data_root):
+    base = cleaning.clean_customer_base(sources.customers(spark, f"{data_root}/sf0.01"))
+    assigned = topics.churn_reason_topics(base, k=5)
+    summary = topics.topic_summary(assigned).collect()
+    assert sum(r.customers for r in summary) == assigned.count()
+    assert abs(sum(float(r.share_percent) for r in summary) - 100) < 0.05
+    assert [r.customers for r in summary] == sorted((r.customers for r in summary), reverse=True)
+
+
 def test_topics_separate_distinct_vocabularies(spark):
     import random
 
