@@ -143,3 +143,19 @@ def test_bucketed_tables_join_without_shuffle(spark, data_root, scratch_dir):
         assert joined.count() == s.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_load_customer_updates_rejects_missing_keys(spark, scratch_dir):
+    # Made-up change rows: the second has no customer.
+    feed = pa.table(
+        {
+            "update_id": pa.array([1, 2], pa.int64()),
+            "customer_id": ["CUST000000001", None],
+            "changed_at": pa.array([dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)], pa.timestamp("us")),
+            "op": ["upsert", "delete"],
+        }
+    )
+    pq.write_table(feed, f"{scratch_dir}/feed.parquet")
+    with pytest.raises(Exception, match="NULL customer_id"):
+        sources.load_customer_updates(spark, f"{scratch_dir}/feed.parquet", f"{scratch_dir}/u")
+    assert not os.path.exists(f"{scratch_dir}/u/_SUCCESS")
