@@ -118,3 +118,16 @@ def test_command_line_writes_a_job_result(spark, data_root, scratch_dir):
     query = "SELECT risk_category, count(*) AS n FROM customer_risk_scores GROUP BY 1"
     assert main(["sql", f"{data_root}/sf0.001", "--query", query, "--output", sql_out]) == 0
     assert 1 <= spark.read.parquet(sql_out).count() <= 4
+
+
+def test_views_can_read_stored_scores(spark, data_root, scratch_dir):
+    from churnscope.plans.storage import write_table
+    from churnscope.plans.views import register_views
+
+    folder = f"{data_root}/sf0.001"
+    base = cleaning.clean_customer_base(sources.customers(spark, folder))
+    stored = write_table(risk.customer_risk_scores(base, sources.usage(spark, folder), AS_OF), f"{scratch_dir}/scores")
+    register_views(spark, folder, AS_OF, scores_path=f"{scratch_dir}/scores")
+    via_view = spark.sql("SELECT customer_id, final_risk_score FROM customer_risk_scores")
+    assert via_view.exceptAll(stored.select("customer_id", "final_risk_score")).count() == 0
+    assert spark.sql("SELECT count(*) FROM high_risk_customers").collect()[0][0] == risk.high_risk_customers(stored, base).count()
