@@ -34,8 +34,8 @@ CONTEXTS = (512, 1024, 2048)
 END_ID = 1
 #: Tokens that a task gathers before it packs them, and tokens of one step group.
 POOL_TOKENS, STEP_TOKENS = 2_000_000, 32 * 2048
-#: Words whose ids a worker remembers.
-CACHED_WORDS = 800_000
+#: Words whose ids a worker remembers, twice: the latest ones and those before.
+CACHED_WORDS = 400_000
 
 PIECE_SCHEMA = (
     "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_group long"
@@ -43,27 +43,56 @@ PIECE_SCHEMA = (
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers whose tokens never span white space.
+    """Token ids of texts, for tokenizers that lower-case and whose tokens never span white space.
 
     A text's ids are those of its words one after the other, so each word is
-    only encoded when it is first met.
+    only encoded when it is first met. A full stop or comma after a letter is
+    a token of its own.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.marks = {x: self._ids([x])[0] for x in ".,"}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [b"".join([i.to_bytes(4, "little") for i in x.ids]) for x in found]
+
+    def _learn(self, words: set[str]) -> None:
+        """Adds words to ``known``, from the older half of what was known where possible."""
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        stems = {w: w[:-1] if w[-1:] in self.marks and w[-2:-1].isalpha() else w for w in words if w not in known}
+        new = []
+        for stem in set(stems.values()):
+            if stem in older:
+                known[stem] = older[stem]
+            elif stem not in known:
+                new.append(stem)
+        known.update(zip(new, self._ids(new), strict=True))
+        for word, stem in stems.items():
+            if stem is not word:
+                known[word] = known[stem] + self.marks[word[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [x.replace("\n", " ").split(" ") for x in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = b"".join([i.to_bytes(4, "little") for i in found.ids])
+        split = [_lower(x).replace("\n", " ").split(" ") for x in texts]
+        self._learn(set().union(*split))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+def _lower(text: str) -> str:
+    """Lower-cases texts of Latin letters, where the tokenizer does just the same; others stay."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
+
+
 _encoders: dict[str, WordEncoder] = {}
 
 
