@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,12 +18,19 @@ def trim_spaces(col: Column) -> Column:
     return F.call_function("btrim", col, F.lit(" "))
 
 
+def _recased(change: Callable[[Column], Column], text: Column) -> Column:
+    """``text`` with the case of its characters changed, but for those that would become several."""
+    each = F.transform(F.split(text, ""), lambda c: F.when(F.char_length(change(c)) == 1, change(c)).otherwise(c))
+    return F.when(F.char_length(change(text)) == F.char_length(text), change(text)).otherwise(F.array_join(each, ""))
+
+
 def title_case(col: Column) -> Column:
     """Upper-cases the first character of every run of letters and digits and lower-cases the rest.
 
     Every other character (spaces, apostrophes, hyphens, punctuation) separates
     runs and is kept as is, so ``o'brien`` becomes ``O'Brien`` and
-    ``slow-network`` becomes ``Slow-Network``. Spark's ``initcap`` only splits
+    ``slow-network`` becomes ``Slow-Network``. A letter like ``ß``, whose other
+    case has two characters, stays, so a second pass changes nothing. Spark's ``initcap`` only splits
     on spaces, hence the run-wise form.
     """
     runs = F.regexp_extract_all(col, F.lit(_RUNS), 1)
@@ -29,7 +38,7 @@ def title_case(col: Column) -> Column:
         runs,
         lambda r: F.when(
             r.rlike(_WORD_START),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
+            F.concat(_recased(F.upper, F.substring(r, 1, 1)), _recased(F.lower, F.substring(r, 2, 1 << 30))),
         ).otherwise(r),
     )
     return F.when(col.isNotNull(), F.array_join(cased, ""))

@@ -1,4 +1,4 @@
--- uses: scores
+-- uses: base, behavior, scores
 SELECT
     risk_category,
     active_customers,

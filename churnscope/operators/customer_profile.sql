@@ -1,4 +1,4 @@
--- uses: scores
+-- uses: base, behavior, scores
 SELECT
     b.customer_id,
     CASE WHEN b.age < 25 THEN '18-24' WHEN b.age < 35 THEN '25-34' WHEN b.age < 50 THEN '35-49' ELSE '50+' END AS age_group,

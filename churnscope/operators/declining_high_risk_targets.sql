@@ -1,4 +1,4 @@
--- uses: scores, declining
+-- uses: base, behavior, scores, declining
 SELECT d.customer_id, d.avg_monthly_decline, s.final_risk_score, s.risk_category, b.monthly_charges
 FROM declining AS d
 JOIN scores AS s ON s.customer_id = d.customer_id

@@ -2,11 +2,11 @@
 WITH agg AS (
     SELECT
         count(*) AS total,
-        sum(CASE WHEN churned = false THEN 1 ELSE 0 END) AS active,
-        sum(CASE WHEN churned THEN 1 ELSE 0 END) AS churned,
+        count(*) FILTER (churned = false) AS active,
+        count(*) FILTER (churned) AS churned,
         CAST(sum(monthly_charges) * 100 AS HUGEINT) AS charge_cents,
         count(monthly_charges) AS n_charges,
-        12 * sum(CASE WHEN churned THEN monthly_charges END) AS at_risk
+        12 * coalesce(sum(monthly_charges) FILTER (churned), 0) AS at_risk
     FROM base
 )
 SELECT metric, value FROM (

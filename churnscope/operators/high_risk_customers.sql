@@ -1,4 +1,4 @@
--- uses: scores
+-- uses: base, behavior, scores
 SELECT
     s.customer_id, s.final_risk_score, s.risk_category, s.contract_type, s.tenure_months, s.monthly_charges,
     b.churned, b.churn_reason

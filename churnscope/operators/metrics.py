@@ -71,6 +71,19 @@ def churn_by_tenure(base: DataFrame) -> DataFrame:
     )
 
 
+def churn_share_by_tenure(base: DataFrame) -> DataFrame:
+    """Per tenure band with churn: churned customers and their share of all churn, lowest band first."""
+    order = ladder(F.col("tenure_group"), [("==", g, i) for i, g in enumerate(TENURE_GROUP_ORDER)], len(TENURE_GROUP_ORDER))
+    counts = (
+        base.where(F.col("churned") == F.lit(True))
+        .groupBy(tenure_group(F.col("tenure_months")).alias("tenure_group"))
+        .agg(_rows().alias("churned"))
+    )
+    # At most one row per band.
+    everyone = F.sum("churned").over(Window.partitionBy())
+    return counts.select("tenure_group", "churned", pct(F.col("churned"), everyone).alias("share_of_churn")).orderBy(order)
+
+
 def churn_by_contract_and_tenure(base: DataFrame) -> DataFrame:
     """Churn rate per contract type and tenure band, to see where short tenure and contract interact.
 
@@ -181,10 +194,12 @@ def executive_summary(base: DataFrame) -> DataFrame:
     """Six ``metric, value`` text rows from one aggregate pass, unpivoted in order."""
     agg = base.agg(
         _rows().alias("total"),
-        active_count().alias("active"),
-        churned_count().alias("churned"),
+        F.count_if(F.col("churned") == F.lit(False)).alias("active"),
+        F.count_if(F.col("churned") == F.lit(True)).alias("churned"),
         _avg_charge().alias("avg_charge"),
-        F.sum(F.when(F.col("churned") == F.lit(True), F.col("monthly_charges"))).alias("churned_charges"),
+        F.coalesce(
+            F.sum(F.when(F.col("churned") == F.lit(True), F.col("monthly_charges"))), F.lit(0).cast("decimal(20,2)")
+        ).alias("churned_charges"),
     )
     at_risk = (F.col("churned_charges") * 12).cast("decimal(24,2)")
     rows = [

@@ -91,7 +91,7 @@ def model_features(base: DataFrame, behavior: DataFrame, as_of: dt.date) -> Data
         F.col("total_support_tickets").cast("double").alias("total_support_tickets_d"),
         "avg_payment_delay",
         F.col("total_complaints").cast("double").alias("total_complaints_d"),
-        F.coalesce(F.least(inactive, F.lit(365)).cast("double"), F.lit(365.0)).alias("days_inactive"),
+        F.coalesce(inactive.cast("double"), F.lit(365.0)).alias("days_inactive"),
         F.col("last_activity_date").isNull().cast("double").alias("no_recent_usage"),
     )
 
@@ -268,10 +268,10 @@ def segment_churn_rates(segments: DataFrame, base: DataFrame) -> DataFrame:
 def probability_calibration(probabilities: DataFrame, features: DataFrame, bands: int = 10) -> DataFrame:
     """Observed churn against predicted probability, per probability band of width ``1 / bands``.
 
-    Only customers with a known outcome count. A well calibrated model has
+    Only customers with a known outcome count that the model was not trained on. A well calibrated model has
     ``observed_rate`` close to ``mean_probability`` in every band.
     """
-    labelled = features.where(F.col("label").isNotNull()).select("customer_id", "label")
+    labelled = features.where(F.col("label").isNotNull() & holdout_flag(F.col("customer_id"))).select("customer_id", "label")
     j = probabilities.join(labelled, "customer_id")
     band = F.least(F.floor(F.col("churn_probability") * bands), F.lit(bands - 1)).cast("int")
     return (

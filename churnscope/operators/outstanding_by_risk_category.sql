@@ -1,4 +1,4 @@
--- uses: scores
+-- uses: base, behavior, scores
 WITH bills AS (
     SELECT *, CASE lower(trim(payment_status, ' '))
         WHEN 'paid' THEN 'Paid' WHEN 'late' THEN 'Late' WHEN 'partial' THEN 'Partial' WHEN 'default' THEN 'Default'

@@ -28,31 +28,15 @@ def find_duplicates(customers: DataFrame) -> DataFrame:
     return customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
 
 
-# Unknown-id sets up to this many rows are broadcast to the fact scan;
-# larger ones are joined with a shuffle.
-ORPHAN_BROADCAST_LIMIT = 1_000_000
-
-
-def orphan_rows(fact: DataFrame, customers: DataFrame, broadcast_limit: int = ORPHAN_BROADCAST_LIMIT) -> DataFrame:
+def orphan_rows(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Fact rows whose non-NULL ``customer_id`` matches no customer, compared exactly.
 
-    The unknown ids are found first: the fact's distinct ids (partially
-    aggregated, so a hot id costs one record per task) anti-joined with the
-    customers. That set is counted, and when it holds at most
-    ``broadcast_limit`` ids it is broadcast and the fact rows are filtered
-    against it where they are read, so the fact table is never shuffled;
-    otherwise a shuffled semi join is used. The set is checkpointed when the
-    session has a checkpoint folder, so it is computed once. Rows with a NULL
-    id are not orphans, and customers with a NULL id match nothing.
+    One anti join at any size: at run time it becomes a broadcast join if the
+    measured customer ids are small, and otherwise a hot id's partition is
+    split. Rows with a NULL id are not orphans.
     """
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull())
-    fact_ids = fact.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    unknown = fact_ids.join(known, "customer_id", "left_anti")
-    if fact.sparkSession.sparkContext.getCheckpointDir():
-        unknown = unknown.checkpoint()
-    small = unknown.count() <= broadcast_limit
-    right = F.broadcast(unknown) if small else unknown
-    return fact.join(right, "customer_id", "left_semi").select(*fact.columns)
+    return fact.where(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti").select(*fact.columns)
 
 
 def null_audit(customers: DataFrame, usage: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: scores
+-- uses: base, behavior, scores
 SELECT b.customer_id, b.contract_type, b.tenure_months, b.monthly_charges, s.final_risk_score, s.risk_category
 FROM scores AS s
 JOIN base AS b ON b.customer_id = s.customer_id

@@ -1,4 +1,4 @@
--- uses: scores, flags
+-- uses: base, behavior, scores, flags
 SELECT
     s.customer_id, s.tenure_months, s.contract_type, s.monthly_charges,
     s.risk_contract_factor, s.risk_tenure_factor, s.risk_low_usage_factor, s.risk_support_factor,

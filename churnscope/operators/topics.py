@@ -1,9 +1,8 @@
 """Churn reason topics: free-text reasons and long agent notes grouped by LDA.
 
 Every churned customer's whole reason text is tokenised on the executors
-(lower-cased runs of letters), stop words are removed, term counts are
-built over a vocabulary learned from the data, and Spark MLlib's online LDA
-finds ``k`` topics. Each customer gets its most probable topic; each topic
+(lower-cased runs of letters), stop words are removed, terms are counted in
+hashed slots, and Spark MLlib's online LDA finds ``k`` topics. Each customer gets its most probable topic; each topic
 is labelled by its top terms.
 """
 
@@ -15,6 +14,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TERM_SLOTS = 1 << 16
+NO_TOPIC = "(no topic)"
+
 NO_REASON_LABELS = ("Not Applicable", "Not applicable")
 
 
@@ -31,28 +33,60 @@ def reason_tokens(base: DataFrame) -> DataFrame:
 
 def churn_reason_topics(base: DataFrame, k: int = 8, top_terms: int = 4, seed: int = 42) -> DataFrame:
     """``customer_id, churn_reason, topic, topic_terms, topic_weight`` for every churned customer
-    with a reason."""
+    with a reason.
+
+    Terms are hashed into a fixed number of slots, so none is left out however
+    many there are; a slot is named by its most frequent term. A reason
+    without any term (only stop words or signs) gets topic -1, ``NO_TOPIC``.
+    """
     tokens = StopWordsRemover(inputCol="words", outputCol="terms").transform(reason_tokens(base))
+    slots = F.transform("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(TERM_SLOTS)).cast("string"))
+    tokens = tokens.select("customer_id", "churn_reason", "terms", slots.alias("slots")).checkpoint()
+    without = tokens.where(F.size("terms") == 0).select(
+        "customer_id", "churn_reason", F.lit(-1).alias("topic"), F.lit(NO_TOPIC).alias("topic_terms"), F.lit(0.0).alias("topic_weight")
+    )
     tokens = tokens.where(F.size("terms") > 0)
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", minDF=2.0, vocabSize=5000).fit(tokens)
+    if tokens.isEmpty():
+        return without
+    vectorizer = CountVectorizer(inputCol="slots", outputCol="counts", minDF=1.0, vocabSize=TERM_SLOTS).fit(tokens)
     counted = vectorizer.transform(tokens)
-    lda = LDA(k=k, maxIter=30, seed=seed, optimizer="online", featuresCol="counts", topicDistributionCol="mix")
+    # Every iteration reads all reasons.
+    lda = LDA(
+        k=k, maxIter=20, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="counts", topicDistributionCol="mix"
+    )
     model = lda.fit(counted)
-    vocab = F.array(*[F.lit(t) for t in vectorizer.vocabulary])
-    topics = model.describeTopics(top_terms).select(
-        F.col("topic").cast("int").alias("topic"),
-        F.array_join(F.transform("termIndices", lambda i: F.element_at(vocab, i + 1)), " ").alias("topic_terms"),
+    named = (
+        tokens.select(F.explode(F.arrays_zip("slots", "terms")).alias("t"))
+        .groupBy("t.slots", "t.terms")
+        .count()
+        .groupBy("slots")
+        .agg(F.max_by("terms", F.struct("count", "terms")).alias("term"))
+    )
+    tops = [
+        (row["topic"], rank, vectorizer.vocabulary[i])
+        for row in model.describeTopics(top_terms).collect()
+        for rank, i in enumerate(row["termIndices"])
+    ]
+    topics = (
+        base.sparkSession.createDataFrame(tops, "topic int, rank int, slots string")
+        .join(named, "slots")
+        .groupBy("topic")
+        .agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("terms"))
+        .select("topic", F.array_join("terms.term", " ").alias("topic_terms"))
     )
     mix = vector_to_array("mix")
     assigned = model.transform(counted).select(
         "customer_id",
         "churn_reason",
-        F.array_position(mix, F.array_max(mix)).cast("int").alias("pos"),
+        (F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("topic"),
         F.array_max(mix).alias("topic_weight"),
     )
-    return assigned.select("customer_id", "churn_reason", (F.col("pos") - 1).alias("topic"), "topic_weight").join(
-        F.broadcast(topics), "topic"
-    ).select("customer_id", "churn_reason", "topic", "topic_terms", "topic_weight")
+    # One row per topic.
+    return (
+        assigned.join(F.broadcast(topics), "topic")
+        .select("customer_id", "churn_reason", "topic", "topic_terms", "topic_weight")
+        .union(without)
+    )
 
 
 def topic_summary(assigned: DataFrame) -> DataFrame:

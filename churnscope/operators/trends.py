@@ -18,11 +18,6 @@ from churnscope.functions import div_half_away, hundredths, int_div, pct
 from churnscope.functions.rows import one_per_delivery
 from churnscope.operators.metrics import churned_count
 
-# Monthly mean data use is carried as an integer count of 1e-12 GB so that
-# differences and their mean compare exactly against thresholds.
-_UNITS_PER_CENT = 10**10
-_UNITS_PER_GB = 10**12
-
 
 def spend_ranking(base: DataFrame, limit: int = 20) -> DataFrame:
     """Top ``limit`` active customers by monthly charge, with rank and spending decile.
@@ -135,8 +130,8 @@ def cohort_retention(base: DataFrame, horizons: Sequence[int] = (1, 3, 6, 12), l
 def monthly_usage(usage: DataFrame, since: Column) -> DataFrame:
     """Per customer and activity month from ``since`` on: exact GB total in cents and value count.
 
-    Repeated ``activity_id`` rows count once. Also carries the exact mean in
-    1e-12 GB units and the same customer's previous observed month's mean.
+    Repeated ``activity_id`` rows count once. Also carries the same customer's
+    totals of the previous observed month and the value count of the next.
     """
     per = (
         one_per_delivery(
@@ -149,14 +144,12 @@ def monthly_usage(usage: DataFrame, since: Column) -> DataFrame:
             F.count("data_used_gb").alias("gb_n"),
         )
     )
-    units = div_half_away(F.col("gb_cents") * _UNITS_PER_CENT, F.col("gb_n"))
     prior = Window.partitionBy("customer_id").orderBy("usage_month")
-    with_units = per.select("*", units.alias("mean_units"))
-    return with_units.select(
+    return per.select(
         "*",
-        F.lag("mean_units").over(prior).alias("prev_units"),
         F.lag("gb_cents").over(prior).alias("prev_cents"),
         F.lag("gb_n").over(prior).alias("prev_n"),
+        F.lead("gb_n").over(prior).alias("next_n"),
     )
 
 
@@ -182,26 +175,38 @@ def usage_trend(usage: DataFrame, as_of: dt.date, months: int = 6) -> DataFrame:
 def declining_customers(usage: DataFrame, as_of: dt.date, months: int = 6, threshold_gb: int = -10) -> DataFrame:
     """Every customer whose exact mean month-over-month change is strictly below ``threshold_gb``.
 
-    Returns ``customer_id, latest_month, avg_monthly_decline`` plus the exact
-    mean in units (``decline_units``) for ordering.
+    Returns ``customer_id, latest_month, avg_monthly_decline`` plus the mean
+    change itself (``decline_units``) for ordering. A month's mean enters the
+    sum of changes once as a later and once as an earlier month, so only the
+    first and last of each unbroken run of months count; those few fractions of
+    cents and row counts are added exactly.
     """
     m = monthly_usage(usage, F.add_months(F.lit(as_of), -months))
-    change = F.col("mean_units") - F.col("prev_units")
+    whole = "decimal(38,0)"
+    has = lambda n: F.coalesce(F.col(n) > 0, F.lit(False)).cast("int")
+    sign = has("gb_n") * (has("prev_n") - has("next_n"))
+    term = F.struct((sign * F.col("gb_cents")).cast(whole).alias("cents"), F.col("gb_n").cast(whole).alias("n"))
     per_customer = m.groupBy("customer_id").agg(
         F.max("usage_month").alias("latest_month"),
-        F.sum(change).alias("change_sum"),
-        F.count(change).alias("changes"),
+        F.sum(has("gb_n") * has("prev_n")).alias("changes"),
+        F.array_sort(F.collect_list(F.when(sign != 0, term))).alias("terms"),
     )
-    kept = per_customer.where(
-        (F.col("changes") > 0)
-        & (F.col("change_sum") < F.lit(threshold_gb * _UNITS_PER_GB).cast("decimal(38,0)") * F.col("changes"))
+    total = F.aggregate(
+        "terms",
+        F.struct(F.lit(0).cast(whole).alias("over"), F.lit(1).cast(whole).alias("under")),
+        lambda done, t: F.struct(
+            (done["over"] * t["n"] + t["cents"] * done["under"]).cast(whole).alias("over"),
+            (done["under"] * t["n"]).cast(whole).alias("under"),
+        ),
     )
-    decline = div_half_away(F.col("change_sum"), F.col("changes") * (_UNITS_PER_GB // 100))
+    summed = per_customer.where("changes > 0").select("customer_id", "latest_month", "changes", total.alias("total"))
+    under = (F.col("total.under") * F.col("changes")).cast(whole)
+    kept = summed.where(F.col("total.over") < (under * (100 * threshold_gb)).cast(whole))
     return kept.select(
         "customer_id",
         "latest_month",
-        hundredths(decline, 12).alias("avg_monthly_decline"),
-        (F.col("change_sum").cast("decimal(38,0)") / F.col("changes")).alias("decline_units"),
+        hundredths(div_half_away(F.col("total.over"), under), 12).alias("avg_monthly_decline"),
+        ((F.col("total.over") * 10**9).cast(whole) / under).alias("decline_units"),
     )
 
 

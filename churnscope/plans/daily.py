@@ -20,18 +20,17 @@ from churnscope.plans.storage import write_bucketed, write_table
 
 
 def daily_retention_run(
-    spark: SparkSession, raw_dir: str, out_dir: str, as_of: dt.date, usage_files: str = "usage_activity*.parquet"
+    spark: SparkSession, raw_dir: str, out_dir: str, as_of: dt.date, usage_files: str | None = None
 ) -> DataFrame:
     """Runs the daily pipeline from ``raw_dir`` into ``out_dir`` and returns the call list.
 
     Stored tables: ``customers``, ``usage_activity`` (typed, one row per
-    activity), ``clean_customers``, ``customer_risk_scores``,
+    activity; ``usage_ingested`` with ``usage_files``), ``clean_customers``, ``customer_risk_scores``,
     ``daily_snapshot`` (one row) and ``retention_targets``. The customer
-    extract is reloaded whole (it holds current state only); usage is loaded
-    incrementally: only files matching ``usage_files`` that arrived since the
-    last run are read, and their rows are checked against the stored id
-    ranges they touch, so a day's run does not re-read or re-shuffle years of
-    usage. The load time stamped on customers lacking ``created_at`` is
+    and usage extracts are reloaded whole, as either may have been replaced
+    under its old name. For a landing folder whose files never change once they
+    have arrived, ``usage_files`` names them by a pattern: then only new files
+    are read and checked against the stored id ranges they touch. The load time stamped on customers lacking ``created_at`` is
     midnight of ``as_of``, so a rerun stores the same rows.
     """
     from churnscope.streaming.usage import ingest_usage
@@ -41,7 +40,10 @@ def daily_retention_run(
     customers = sources.load_customers(
         spark, sources.table_path(raw_dir, "customers"), f"{out}/customers", loaded_at
     )
-    usage = ingest_usage(spark, raw_dir, f"{out}/usage_activity", f"{out}/checkpoints/usage_activity", usage_files)
+    if usage_files:
+        usage = ingest_usage(spark, raw_dir, f"{out}/usage_ingested", f"{out}/checkpoints/usage_activity", usage_files)
+    else:
+        usage = sources.load_usage(spark, sources.table_path(raw_dir, "usage_activity"), f"{out}/usage_activity")
     # Customers and scores are bucketed alike on the id, so scoring shuffles
     # only the usage aggregate and the call list joins them without a shuffle.
     tag = hashlib.sha1(out.encode()).hexdigest()[:12]

@@ -339,6 +339,16 @@ def run_usage_by_customer_extract(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def run_billing_by_customer_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.billing_by_customer_extract(
+        sources.billing(spark, data_dir), stored(spark, data_dir, "extract", "billing_by_customer")
+    )
+
+
+def run_churn_share_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.churn_share_by_tenure(base(spark, data_dir))
+
+
 def run_churned_tenure_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.churned_tenure_extract(base(spark, data_dir), stored(spark, data_dir, "extract", "churned_tenure"))
 
@@ -376,28 +386,32 @@ def run_stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.streaming import usage
 
     table, ckpt = _stream(spark, data_dir, "usage_ingest")
-    return usage.ingest_usage(spark, data_dir, table, ckpt, file_glob="usage_activity.parquet")
+    landing, files = sources.stream_source(spark, data_dir, "usage_activity")
+    return usage.ingest_usage(spark, landing, table, ckpt, file_glob=files)
 
 
 def run_stream_daily_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.streaming import usage
 
     table, ckpt = _stream(spark, data_dir, "daily_usage_totals")
-    return usage.daily_usage_totals(spark, data_dir, table, ckpt, file_glob="usage_activity.parquet")
+    landing, files = sources.stream_source(spark, data_dir, "usage_activity")
+    return usage.daily_usage_totals(spark, landing, table, ckpt, file_glob=files)
 
 
 def run_stream_customer_activity_state(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.streaming import usage
 
     table, ckpt = _stream(spark, data_dir, "customer_activity_state")
-    return usage.customer_activity_state(spark, data_dir, table, ckpt, file_glob="usage_activity.parquet")
+    landing, files = sources.stream_source(spark, data_dir, "usage_activity")
+    return usage.customer_activity_state(spark, landing, table, ckpt, file_glob=files)
 
 
 def run_stream_inactivity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.streaming import usage
 
     table, ckpt = _stream(spark, data_dir, "customer_days")
-    days = usage.customer_days(spark, data_dir, table, ckpt, file_glob="usage_activity.parquet")
+    landing, files = sources.stream_source(spark, data_dir, "usage_activity")
+    days = usage.customer_days(spark, landing, table, ckpt, file_glob=files)
     return usage.inactivity_gaps(days)
 
 
@@ -405,25 +419,28 @@ def run_stream_windowed_usage_watermark(spark: SparkSession, data_dir: str) -> D
     from churnscope.streaming import usage
 
     table, ckpt = _stream(spark, data_dir, "windowed_usage")
-    return usage.windowed_usage(spark, data_dir, table, ckpt, file_glob="usage_activity.parquet")
+    landing, files = sources.stream_source(spark, data_dir, "usage_activity")
+    return usage.windowed_usage(spark, landing, table, ckpt, file_glob=files)
 
 
 def run_stream_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.streaming import scoring
 
     table, ckpt = _stream(spark, data_dir, "risk_refresh")
+    landing, files = sources.stream_source(spark, data_dir, "usage_activity")
     b = _stored_base(spark, data_dir, "risk_refresh")
-    return scoring.refresh_scores(spark, b, data_dir, table, ckpt, as_of(spark), file_glob="usage_activity.parquet")
+    return scoring.refresh_scores(spark, b, landing, table, ckpt, as_of(spark), file_glob=files)
 
 
 def run_stream_critical_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.streaming import scoring
 
     table, ckpt = _stream(spark, data_dir, "critical_alerts")
+    landing, files = sources.stream_source(spark, data_dir, "usage_activity")
     b = _stored_base(spark, data_dir, "critical_alerts")
     alerts = f"{table}-alerts"
     scoring.refresh_scores(
-        spark, b, data_dir, table, ckpt, as_of(spark), file_glob="usage_activity.parquet", alerts=alerts
+        spark, b, landing, table, ckpt, as_of(spark), file_glob=files, alerts=alerts
     )
     return scoring.read_alerts(spark, alerts)
 
@@ -432,8 +449,9 @@ def run_stream_customer_updates_merge(spark: SparkSession, data_dir: str) -> Dat
     from churnscope.streaming import changes as stream_changes
 
     table, ckpt = _stream(spark, data_dir, "customer_updates_merge")
+    landing, files = sources.stream_source(spark, data_dir, "customer_updates")
     b = _stored_base(spark, data_dir, "customer_updates_merge")
-    return stream_changes.merge_customer_updates(spark, b, data_dir, table, ckpt, file_glob="customer_updates.parquet")
+    return stream_changes.merge_customer_updates(spark, b, landing, table, ckpt, file_glob=files)
 
 
 # Learned models and generated data -----------------------------------------
@@ -475,12 +493,14 @@ def run_risk_weight_fitting(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_churn_reason_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.operators import topics
 
+    ensure_checkpoint_dir(spark)
     return topics.churn_reason_topics(base(spark, data_dir))
 
 
 def run_churn_reason_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.operators import topics
 
+    ensure_checkpoint_dir(spark)
     return topics.topic_summary(topics.churn_reason_topics(base(spark, data_dir)))
 
 

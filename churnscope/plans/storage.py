@@ -2,8 +2,9 @@
 
 Stored tables go to a shared folder that every executor can reach. The root
 is the session setting ``churnscope.storage.dir`` when present, otherwise the
-cluster's checkpoint folder (``spark.checkpoint.dir``), otherwise the SQL
-warehouse folder where Spark keeps managed tables. Writes replace the
+cluster's checkpoint folder (``spark.checkpoint.dir``). Only a session that
+runs in one process may go without either and use its SQL warehouse folder; on
+a cluster that could be a machine's own disk. Writes replace the
 whole table (or one partition of it), so running a job again over the same
 input yields the same table, and a job stopped half way is repaired by
 running it again.
@@ -35,11 +36,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def storage_root(spark: SparkSession) -> str:
     """Root folder of stored tables, from the session's settings."""
-    root = (
-        spark.conf.get(STORAGE_CONF, None)
-        or checkpoint_root(spark)
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
+    root = spark.conf.get(STORAGE_CONF, None) or checkpoint_root(spark)
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise ValueError(f"no shared storage folder: set {STORAGE_CONF} or spark.checkpoint.dir")
     return root.rstrip("/")
@@ -78,8 +77,10 @@ def write_bucketed(df: DataFrame, path: str, name: str, key: str = "customer_id"
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Dealt out by the key first, each task writes the files of its own buckets only.
     (
-        df.write.mode("overwrite")
+        df.repartition(n, key)
+        .write.mode("overwrite")
         .bucketBy(n, key)
         .sortBy(key)
         .option("path", path)

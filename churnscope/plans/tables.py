@@ -80,6 +80,16 @@ def clustered_extract(
     return write_table(out, path)
 
 
+def billing_by_customer_extract(billing: DataFrame, path: str) -> DataFrame:
+    """Bills once per ``billing_id``, clustered by customer and month: one customer's payment history."""
+    return clustered_extract(
+        one_per_delivery(billing),
+        path,
+        [F.col("customer_id").asc_nulls_last(), F.col("billing_month").asc_nulls_last()],
+        tie_breaker="billing_id",
+    )
+
+
 def usage_by_customer_extract(usage: DataFrame, path: str) -> DataFrame:
     """Usage once per ``activity_id``, clustered by customer and newest activity first."""
     return clustered_extract(

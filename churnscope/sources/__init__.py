@@ -17,6 +17,7 @@ from churnscope.sources.tables import (
     customers,
     present_columns,
     read_declared,
+    stream_source,
     table_path,
     usage,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "load_usage",
     "present_columns",
     "read_declared",
+    "stream_source",
     "table_path",
     "usage",
 ]

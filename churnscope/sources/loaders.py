@@ -81,7 +81,7 @@ def conform_customer_updates(df: DataFrame) -> DataFrame:
                 F.raise_error(F.concat(F.lit("unknown change op: "), c)),
             ).otherwise(c)
         cols.append(c.alias(f.name))
-    return check_lengths(df.select(*cols), {"customer_id": 50})
+    return df.select(*cols)
 
 
 def load_customers(spark: SparkSession, source: str, target: str, loaded_at: dt.datetime) -> DataFrame:

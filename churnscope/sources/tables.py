@@ -18,6 +18,18 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file-name pattern from which a stream reads a table, stored as a file or a folder.
+
+    Fails if the table does not exist.
+    """
+    path = table_path(data_dir, table)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+        return data_dir, f"{table}.parquet"
+    return path, "*.parquet"
+
+
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Reads Parquet at ``path`` with ``schema``; absent columns read as NULL."""
     return spark.read.schema(schema).parquet(path)

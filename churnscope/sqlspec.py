@@ -15,12 +15,13 @@ from importlib import resources
 _PACKAGES = ("churnscope.sources", "churnscope.operators", "churnscope.plans")
 _USES = "-- uses:"
 
+# Stored results a statement may read as a table of this name.
+STORED = {"scores"}
+
 # Intermediate results a statement may use, and the statement defining each.
 ALIASES = {
     "base": "clean_customer_base",
     "behavior": "customer_behavior",
-    "factors": "risk_factors",
-    "scores": "customer_risk_scores",
     "flags": "previously_churned_flags",
     "declining": "_declining_customers",
 }
@@ -46,6 +47,8 @@ def _ctes(name: str, files: dict[str, str], seen: list[str]) -> None:
     """Appends the aliases ``name`` depends on, dependencies first."""
     uses, _ = _split(files[name])
     for alias in uses:
+        if alias in STORED:
+            continue
         target = ALIASES[alias]
         if alias not in seen:
             _ctes(target, files, seen)
@@ -67,7 +70,15 @@ def compose(name: str, files: dict[str, str] | None = None) -> str:
     return f"WITH {defs}\n{body}"
 
 
-def statements() -> dict[str, str]:
-    """Every job's SQL, complete and runnable, keyed by job name."""
+def statements(stored: bool = False) -> dict[str, str]:
+    """The SQL of jobs, complete and keyed by job name.
+
+    By default those that read the raw tables alone; with ``stored`` those
+    that also read the stored customer risk scores, as a table ``scores``.
+    """
     files = _files()
-    return {name: compose(name, files) for name in files if not name.startswith("_")}
+    return {
+        name: compose(name, files)
+        for name in files
+        if not name.startswith("_") and bool(STORED.intersection(_split(files[name])[0])) == stored
+    }

@@ -91,6 +91,7 @@ def ingest_usage(
         (
             fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
             .select(*stored_schema.fieldNames())
+            .repartitionByRange(ID_BUCKET, "activity_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(ID_BUCKET, BATCH_COLUMN)

@@ -13,6 +13,7 @@ from churnscope.plans import jobs
 from .compare import duck, duck_rows, same_multiset, spark_rows
 
 STATEMENTS = sqlspec.statements()
+OVER_SCORES = sqlspec.statements(stored=True)
 
 # Jobs whose rows come in a defined order, compared position by position.
 ORDERED = {
@@ -39,12 +40,16 @@ def _folders(root: str) -> list[str]:
     return out
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_sql(spark, data_root, name):
+@pytest.mark.parametrize("name", sorted(STATEMENTS | OVER_SCORES))
+def test_job_matches_sql(spark, data_root, scratch_dir, name):
     job = getattr(jobs, f"run_{name}")
     for folder in _folders(data_root):
         con = duck(folder)
-        cols, expected = duck_rows(con, STATEMENTS[name])
+        if name in OVER_SCORES:
+            scores = f"{scratch_dir}/{os.path.basename(folder)}"
+            jobs.run_customer_risk_scores(spark, folder).write.parquet(scores)
+            con.execute(f"CREATE VIEW scores AS SELECT * FROM read_parquet('{scores}/*.parquet')")
+        cols, expected = duck_rows(con, (STATEMENTS | OVER_SCORES)[name])
         df = job(spark, folder)
         assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
         got = spark_rows(df)

@@ -11,7 +11,7 @@ from decimal import Decimal as D
 import pytest
 
 from churnscope import schemas
-from churnscope.operators import cleaning, metrics, risk, trends
+from churnscope.operators import quality, cleaning, metrics, risk, trends
 
 AS_OF = dt.date(2024, 6, 30)
 
@@ -254,14 +254,7 @@ def test_state_history_spanning_partitions(spark):
             assert got[u] == ((nxt[0], False) if nxt else (None, True)), (c, u)
 
 
-def test_orphans_same_with_and_without_broadcast(spark, data_root):
-    from churnscope import sources
-    from churnscope.operators import quality
-
-    folder = f"{data_root}/odd"
-    usage, customers = sources.usage(spark, folder), sources.customers(spark, folder)
-    small = quality.orphan_rows(usage, customers)
-    shuffled = quality.orphan_rows(usage, customers, broadcast_limit=0)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert small.count() > 0
-    assert small.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(small).count() == 0
+def test_orphans_are_rows_of_unknown_customers(spark):
+    customers = spark.createDataFrame([("a",), ("b",), (None,), ("a",)], "customer_id string")
+    usage = spark.createDataFrame([(1, "a"), (2, "A"), (3, " a"), (4, None), (5, "c"), (5, "c")], "activity_id long, customer_id string")
+    assert sorted(r.activity_id for r in quality.orphan_rows(usage, customers).collect()) == [2, 3, 5, 5]

@@ -51,7 +51,7 @@ def test_segment_rates_and_calibration_account_for_everyone(spark, data_root):
     assert sum(r.customers for r in rates) == feats.count()
     assert sum(r.churned for r in rates) == feats.where(F.col("label") == 1.0).count()
     cal = models.probability_calibration(models.churn_probability_scores(feats), feats).collect()
-    assert sum(r.customers for r in cal) == feats.where(F.col("label").isNotNull()).count()
+    assert sum(r.customers for r in cal) == feats.where(F.col("label").isNotNull() & models.holdout_flag(F.col("customer_id"))).count()
     assert all(r.band_from <= r.mean_probability <= r.band_to for r in cal)
     # Bands with enough customers should be roughly calibrated.
     assert all(abs(r.observed_rate - r.mean_probability) < 0.25 for r in cal if r.customers >= 100)
@@ -70,8 +70,8 @@ def test_topics_cover_all_churned_reasons(spark, data_root):
     base = cleaning.clean_customer_base(sources.customers(spark, f"{data_root}/sf0.01"))
     t = topics.churn_reason_topics(base, k=6)
     expected = topics.reason_tokens(base).count()
-    assert t.count() <= expected and t.count() >= expected * 0.99
-    assert t.select("topic").distinct().count() <= 6
+    assert t.count() == expected
+    assert t.select("topic").distinct().count() <= 7
 
 
 def test_generated_usage_distribution(spark, data_root):
