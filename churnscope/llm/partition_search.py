@@ -23,6 +23,8 @@ SAMPLE_ROWS = 6000
 PARTS, NEIGHBOURS = 16, 10
 #: A query visits parts until their probabilities add up to this.
 COVERED = 0.96
+#: Neighbours a task gathers before it keeps the nearest of each query only.
+HELD_ROWS = 100_000
 EPOCHS, RATE, HIDDEN = 120, 0.01, 64
 
 
@@ -138,6 +140,12 @@ def nearest(query: tuple, block: tuple, k: int) -> Iterator[tuple[int, int, floa
             yield int(query_ids[i]), int(ids[rows[j]]), float(exact[j])
 
 
+def closest(best: pd.DataFrame, found: list[tuple], k: int) -> pd.DataFrame:
+    """Each query's ``k`` nearest of those known and those just found."""
+    both = pd.concat([best, pd.DataFrame(found, columns=best.columns)]) if len(best) else pd.DataFrame(found, columns=best.columns)
+    return both.drop_duplicates().sort_values(["query_id", "score", "vec_id"]).groupby("query_id").head(k)
+
+
 def nearest_neighbours(embeddings: DataFrame, queries, k: int, folder: str | None = None) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` nearest found for each query, by Euclidean distance.
 
@@ -171,10 +179,13 @@ def nearest_neighbours(embeddings: DataFrame, queries, k: int, folder: str | Non
             yield pd.DataFrame(found)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best, held = pd.DataFrame(columns=["query_id", "vec_id", "score"]), []
         for batch in batches:
             for q, qx, ids, x in zip(*(batch[c] for c in ("q_ids", "q_vectors", "ids", "vectors")), strict=True):
-                found = nearest(vectors.unpack(q, qx), vectors.unpack(ids, x), k)
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+                held += nearest(vectors.unpack(q, qx), vectors.unpack(ids, x), k)
+                if len(held) > HELD_ROWS:
+                    best, held = closest(best, held, k), []
+        yield closest(best, held, k)
 
     asked = F.coalesce(queries, F.lit(False)).alias("asked")
     blocks = corpus.store(
