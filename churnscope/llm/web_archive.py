@@ -246,12 +246,14 @@ def look_up(urls: DataFrame, files: list[dict]) -> DataFrame:
                     frame = pd.DataFrame(part, columns=[x.split()[0] for x in _RECORDS.split(", ")])
                     yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
+    # A reference to a block is small but stands for megabytes of records, so the number of tasks is given.
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sought = urls.select("url").mapInPandas(keys, "key string").distinct()
     return (
         sought.repartitionByRange("key")
         .sortWithinPartitions("key")
         .mapInPandas(blocks, "key string, path string, at long, size long")
-        .repartition("path", "at")
+        .repartition(tasks, "path", "at")
         .sortWithinPartitions("path", "at", "key")
         .mapInPandas(records, _RECORDS)
     )
