@@ -10,19 +10,23 @@ rows it changed into its own folder ``batch_id=N`` (replacing that folder, so
 a replayed batch rewrites the same rows) and readers take each key's row from
 the highest batch. Work per batch is proportional to what changed, not to
 the table. :func:`compact_latest` folds the versions into one when they pile up.
+
+Repeated deliveries are removed against what is stored, not in streaming
+state: see :func:`append_new`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
 DELETED_COLUMN = "_deleted"
+RANGE_COLUMN = "id_bucket"
 
 
 def read_stream(
@@ -56,6 +60,44 @@ def run(writer, checkpoint: str, continuous: str | None = None) -> StreamingQuer
     return query
 
 
+def create_appended(spark: SparkSession, table: str, schema: T.StructType) -> None:
+    """An empty table for :func:`append_new` to fill; one that exists keeps its rows."""
+    spark.createDataFrame([], _appended(schema)).write.mode("append").partitionBy(RANGE_COLUMN, BATCH_COLUMN).parquet(table)
+
+
+def _appended(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(RANGE_COLUMN, T.LongType()), T.StructField(BATCH_COLUMN, T.LongType())])
+
+
+def append_new(rows: DataFrame, batch_id: int, table: str, key: Sequence[str], key_range: Column) -> DataFrame:
+    """Stores the distinct ``rows`` whose ``key`` no earlier micro-batch stored, and returns those rows.
+
+    ``key_range`` is a number that follows from the key, such as its month.
+    The table is partitioned by it and by micro-batch: a batch looks for its
+    keys only in the ranges it touches, however large the table grows, and a
+    replayed batch leaves out its own earlier output and overwrites exactly
+    that. Only the numbers of the touched ranges reach the driver.
+    """
+    spark = rows.sparkSession
+    stored = spark.read.schema(_appended(rows.schema)).parquet(table)
+    ranged = rows.distinct().withColumn(RANGE_COLUMN, key_range.cast("long"))
+    # As literals the touched ranges prune partitions statically.
+    touched = [r[0] for r in ranged.select(RANGE_COLUMN).distinct().collect()]
+    earlier = stored.where(F.col(RANGE_COLUMN).isin(touched) & (F.col(BATCH_COLUMN) < batch_id)).select(RANGE_COLUMN, *key)
+    (
+        ranged.join(earlier, [RANGE_COLUMN, *key], "left_anti")
+        .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        .select(*stored.columns)
+        .repartitionByRange(RANGE_COLUMN, *key)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(RANGE_COLUMN, BATCH_COLUMN)
+        .parquet(table)
+    )
+    written = spark.read.schema(_appended(rows.schema)).parquet(table)
+    return written.where(F.col(BATCH_COLUMN) == batch_id).select(*rows.columns)
+
+
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     """Writes the rows one micro-batch changed as version ``batch_id`` (replacing a replay)."""
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={int(batch_id)}")

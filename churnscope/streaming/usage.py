@@ -1,35 +1,24 @@
 """Streaming jobs over arriving usage summaries.
 
-Ingest removes repeated deliveries against the stored table itself (see
-:func:`ingest_usage`), keeping no streaming state. The running aggregates
-de-duplicate in streaming state keyed by ``activity_id`` or (day, customer);
-no row is dropped for lateness, so that state is not bounded by a
-watermark, and on a cluster it belongs in the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``). Only
-:func:`windowed_usage` trades completeness for bounded state with a
-watermark.
+A repeated delivery is recognised by what earlier micro-batches stored (see
+:func:`churnscope.streaming.common.append_new`), so these jobs keep no
+streaming state, and no row is dropped for lateness. Running totals are kept
+as one small partial total per micro-batch and key, added up when read. Only
+:func:`windowed_usage` trades completeness for closed windows, with a
+watermark that bounds its state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope import schemas
 from churnscope.sources.loaders import conform_usage
-from churnscope.streaming.common import BATCH_COLUMN, foreach_version, read_latest, read_stream, run
+from churnscope.streaming.common import append_new, create_appended, read_stream, run, write_version
 
-ACTIVITY_STATE = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("first_activity_date", T.DateType()),
-        T.StructField("last_activity_date", T.DateType()),
-        T.StructField("activity_rows", T.LongType()),
-        T.StructField("total_support_tickets", T.LongType()),
-        T.StructField("total_complaints", T.LongType()),
-    ]
-)
+CUSTOMER_DAY = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("activity_date", T.DateType())])
 
 
 def _present(spark: SparkSession, landing_dir: str, file_glob: str) -> set[str]:
@@ -42,11 +31,18 @@ def _present(spark: SparkSession, landing_dir: str, file_glob: str) -> set[str]:
         return set(schemas.USAGE_COLUMNS)
 
 
-ID_BUCKET = "id_bucket"
 # Activity ids per stored id range; a micro-batch re-reads only the ranges its ids fall in.
 ID_BUCKET_WIDTH = 10_000_000
 
 
+def _id_range(width: int = ID_BUCKET_WIDTH) -> Column:
+    return F.floor(F.col("activity_id") / width)
+
+
+def _month(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
 def ingest_usage(
     spark: SparkSession,
     landing_dir: str,
@@ -59,44 +55,17 @@ def ingest_usage(
 ) -> DataFrame:
     """Appends arriving usage rows to ``table`` exactly once per ``activity_id``.
 
-    No streaming state is kept. The table is partitioned by ``activity_id``
-    range and by micro-batch; each micro-batch removes its own repeats, reads
-    the ids already stored in the ranges it touches (written by earlier
-    batches), drops those, and writes the rest as its own partitions. A
-    replayed batch excludes its own earlier output and overwrites exactly the
-    partitions it wrote, so a restart neither loses nor repeats rows. Work per
-    batch is bounded by the batch and the id ranges it touches, however large
-    the table grows. A measure column missing from the files present when the
-    job starts is 0 in every row; files landing later are expected to carry
-    the same columns.
+    A restart neither loses nor repeats rows, and the work per batch is
+    bounded by the batch and the id ranges it touches. A measure column
+    missing from the files present when the job starts is 0 in every row;
+    files landing later are expected to carry the same columns.
     """
     present = _present(spark, landing_dir, file_glob)
     stream = conform_usage(read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger), present)
-    stored_schema = T.StructType(
-        [*schemas.USAGE.fields, T.StructField(ID_BUCKET, T.LongType()), T.StructField(BATCH_COLUMN, T.LongType())]
-    )
-    spark.createDataFrame([], stored_schema).write.mode("append").partitionBy(ID_BUCKET, BATCH_COLUMN).parquet(table)
+    create_appended(spark, table, schemas.USAGE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().withColumn(ID_BUCKET, F.floor(F.col("activity_id") / id_bucket_width).cast("long"))
-        # The touched ranges are a handful of numbers; as literals they prune partitions statically.
-        touched = [r[0] for r in rows.select(ID_BUCKET).distinct().collect()]
-        earlier = (
-            spark.read.schema(stored_schema)
-            .parquet(table)
-            .where(F.col(ID_BUCKET).isin(touched) & (F.col(BATCH_COLUMN) < batch_id))
-            .select(ID_BUCKET, "activity_id")
-        )
-        fresh = rows.join(earlier, [ID_BUCKET, "activity_id"], "left_anti")
-        (
-            fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .select(*stored_schema.fieldNames())
-            .repartitionByRange(ID_BUCKET, "activity_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(ID_BUCKET, BATCH_COLUMN)
-            .parquet(table)
-        )
+        append_new(batch.select(*schemas.USAGE_COLUMNS), batch_id, table, ["activity_id"], _id_range(id_bucket_width))
 
     run(stream.writeStream.foreachBatch(handle), checkpoint, continuous)
     return read_ingested(spark, table)
@@ -118,59 +87,45 @@ def daily_usage_totals(
 ) -> DataFrame:
     """Per-day totals kept current as rows arrive, late ones updating their own day.
 
-    Two stateful queries share the source: one de-duplicates on
-    ``activity_id`` and sums the measures per day, the other de-duplicates
-    (day, customer) pairs and counts them, giving exact distinct customers
-    without a distinct aggregate in the stream. Each rewrites its per-day
-    table (one row per day, so small) after every micro-batch.
+    Each micro-batch stores its new rows and its new (day, customer) pairs
+    and writes what they add to each day; reading adds that up. Distinct
+    customers are exact, as a pair is new only once.
     """
+    measures = ["activity_id", "activity_date", "calls_made", "sms_sent", "data_used_gb"]
+    stream = read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger).where("activity_date IS NOT NULL")
+    create_appended(spark, f"{table}/rows", stream.select(*measures).schema)
+    create_appended(spark, f"{table}/days", CUSTOMER_DAY)
 
-    def source() -> DataFrame:
-        return read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger).where(
-            F.col("activity_date").isNotNull()
-        )
-
-    sums = (
-        source()
-        .dropDuplicates(["activity_id"])
-        .groupBy("activity_date")
-        .agg(
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = append_new(batch.select(*measures), batch_id, f"{table}/rows", ["activity_id"], _id_range())
+        sums = rows.groupBy("activity_date").agg(
             F.count(F.lit(1)).alias("activity_rows"),
-            F.sum("calls_made").cast("long").alias("total_calls"),
-            F.sum("sms_sent").cast("long").alias("total_sms"),
-            F.sum("data_used_gb").alias("total_data_gb"),
+            F.sum("calls_made").alias("total_calls"),
+            F.sum("sms_sent").alias("total_sms"),
+            F.sum("data_used_gb").cast("decimal(25,2)").alias("total_data_gb"),
         )
-    )
-    active = (
-        source()
-        .where(F.col("customer_id").isNotNull())
-        .dropDuplicates(["activity_date", "customer_id"])
-        .groupBy("activity_date")
-        .agg(F.count(F.lit(1)).alias("active_customers"))
-    )
+        customers = _new_days(batch, batch_id, f"{table}/days").groupBy("activity_date").agg(
+            F.count(F.lit(1)).alias("active_customers")
+        )
+        write_version(sums.join(customers, "activity_date", "full"), f"{table}/totals", batch_id)
 
-    def overwrite(path: str):
-        return lambda df, _batch_id: df.write.mode("overwrite").parquet(path)
+    run(stream.writeStream.foreachBatch(handle), checkpoint, continuous)
 
-    run(sums.writeStream.outputMode("complete").foreachBatch(overwrite(f"{table}/sums")), f"{checkpoint}/sums", continuous)
-    run(
-        active.writeStream.outputMode("complete").foreachBatch(overwrite(f"{table}/active")),
-        f"{checkpoint}/active",
-        continuous,
-    )
-    s = spark.read.parquet(f"{table}/sums")
-    a = spark.read.parquet(f"{table}/active")
-    zero = F.lit(0).cast("long")
-    return s.join(a, "activity_date", "left").select(
-        "activity_date",
-        "activity_rows",
-        F.coalesce("active_customers", zero).alias("active_customers"),
-        F.coalesce("total_calls", zero).alias("total_calls"),
-        F.coalesce("total_sms", zero).alias("total_sms"),
-        F.coalesce(F.col("total_data_gb"), F.lit(0)).cast("decimal(25,2)").alias("total_data_gb"),
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    return spark.read.parquet(f"{table}/totals").groupBy("activity_date").agg(
+        *[total(c).cast("long").alias(c) for c in ("activity_rows", "active_customers", "total_calls", "total_sms")],
+        total("total_data_gb").cast("decimal(25,2)").alias("total_data_gb"),
     )
 
 
+def _new_days(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """The (customer, activity day) pairs of a micro-batch that no earlier one had, added to ``table``."""
+    days = batch.where("customer_id IS NOT NULL AND activity_date IS NOT NULL").select(*CUSTOMER_DAY.fieldNames())
+    return append_new(days, batch_id, table, CUSTOMER_DAY.fieldNames(), _month("activity_date"))
+
+
 def customer_activity_state(
     spark: SparkSession,
     landing_dir: str,
@@ -182,27 +137,32 @@ def customer_activity_state(
 ) -> DataFrame:
     """Per-customer first and last activity, rows, tickets and complaints, kept current.
 
-    An update-mode aggregation emits only the customers a micro-batch
-    touched; they are written as that batch's version of the table. A late
-    row with an earlier date cannot move ``last_activity_date`` back, as it
-    is a running maximum.
+    Each micro-batch writes what its new rows add for the customers it
+    touched; reading combines that, so a late row with an earlier date cannot
+    move ``last_activity_date`` back.
     """
-    state = (
-        read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger)
-        .where(F.col("customer_id").isNotNull())
-        .dropDuplicates(["activity_id"])
-        .groupBy("customer_id")
-        .agg(
+    measures = ["activity_id", "customer_id", "activity_date", "support_tickets", "complaints_filed"]
+    stream = read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger)
+    create_appended(spark, f"{table}/rows", stream.select(*measures).schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        known = batch.where("customer_id IS NOT NULL").select(*measures)
+        added = append_new(known, batch_id, f"{table}/rows", ["activity_id"], _id_range())
+        changes = added.groupBy("customer_id").agg(
             F.min("activity_date").alias("first_activity_date"),
             F.max("activity_date").alias("last_activity_date"),
             F.count(F.lit(1)).alias("activity_rows"),
-            F.coalesce(F.sum("support_tickets"), F.lit(0)).cast("long").alias("total_support_tickets"),
-            F.coalesce(F.sum("complaints_filed"), F.lit(0)).cast("long").alias("total_complaints"),
+            F.coalesce(F.sum("support_tickets"), F.lit(0)).alias("total_support_tickets"),
+            F.coalesce(F.sum("complaints_filed"), F.lit(0)).alias("total_complaints"),
         )
+        write_version(changes, f"{table}/changes", batch_id)
+
+    run(stream.writeStream.foreachBatch(handle), checkpoint, continuous)
+    return spark.read.parquet(f"{table}/changes").groupBy("customer_id").agg(
+        F.min("first_activity_date").alias("first_activity_date"),
+        F.max("last_activity_date").alias("last_activity_date"),
+        *[F.sum(c).alias(c) for c in ("activity_rows", "total_support_tickets", "total_complaints")],
     )
-    handle = foreach_version(table, lambda df, _bid: df)
-    run(state.writeStream.outputMode("update").foreachBatch(handle), checkpoint, continuous)
-    return read_latest(spark, table, ACTIVITY_STATE, ["customer_id"])
 
 
 def customer_days(
@@ -215,14 +175,14 @@ def customer_days(
     continuous: str | None = None,
 ) -> DataFrame:
     """Appends each distinct (customer, activity day) once to ``table``."""
-    days = (
-        read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger)
-        .where(F.col("customer_id").isNotNull() & F.col("activity_date").isNotNull())
-        .select("customer_id", "activity_date")
-        .dropDuplicates(["customer_id", "activity_date"])
-    )
-    run(days.writeStream.format("parquet").option("path", table), checkpoint, continuous)
-    return spark.read.parquet(table)
+    create_appended(spark, table, CUSTOMER_DAY)
+    stream = read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _new_days(batch, batch_id, table)
+
+    run(stream.writeStream.foreachBatch(handle), checkpoint, continuous)
+    return spark.read.schema(CUSTOMER_DAY).parquet(table)
 
 
 def inactivity_gaps(days: DataFrame, min_gap_days: int = 30) -> DataFrame:

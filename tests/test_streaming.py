@@ -219,13 +219,23 @@ def test_compaction_keeps_latest_rows(spark, folder, scratch_dir):
     from churnscope.streaming.common import compact_latest, read_latest
 
     table = f"{scratch_dir}/t"
-    usage.customer_activity_state(
-        spark, folder, table, f"{scratch_dir}/c", "usage_activity.parquet", max_files_per_trigger=1
-    )
-    before = spark_rows(read_latest(spark, table, usage.ACTIVITY_STATE, ["customer_id"]))
-    compacted = compact_latest(spark, table, usage.ACTIVITY_STATE, ["customer_id"], f"{scratch_dir}/compacted")
-    ok, why = same_multiset(spark_rows(compacted.select(*usage.ACTIVITY_STATE.fieldNames())), before)
-    assert ok, why
+    base = _stored_base(spark, folder, scratch_dir)
+    stream_changes.merge_customer_updates(spark, base, folder, table, f"{scratch_dir}/c", "customer_updates.parquet")
+    before = spark_rows(read_latest(spark, table, stream_changes.MERGED, ["customer_id"]))
+    compacted = compact_latest(spark, table, stream_changes.MERGED, ["customer_id"], f"{scratch_dir}/compacted")
+    ok, why = same_multiset(spark_rows(compacted), before)
+    assert ok and before, why
+
+
+def test_running_totals_keep_no_streaming_state(spark, folder, scratch_dir):
+    for name, job in (
+        ("totals", usage.daily_usage_totals),
+        ("activity", usage.customer_activity_state),
+        ("days", usage.customer_days),
+    ):
+        job(spark, folder, f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-progress", "usage_activity.parquet")
+        assert os.listdir(f"{scratch_dir}/{name}-progress/commits")
+        assert not os.path.exists(f"{scratch_dir}/{name}-progress/state")
 
 
 def test_ingest_drops_copies_arriving_in_later_batches(spark, scratch_dir):
