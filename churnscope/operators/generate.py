@@ -1,41 +1,28 @@
 """Seeded mock customers and usage, identical at any partition count.
 
-Each customer gets its rank in id order (a distributed sort, frozen with a
-reliable checkpoint, then per-partition offsets), so row ``g = rank * k + j``
-is the same whatever the cluster. Draws come from a Kronecker (additive
-recurrence) sequence over ``g``: dimension ``d`` uses the fractional part of
-``offset_d + g * alpha_d``, with ``alpha_d`` the fractional part of the
-square root of a prime and ``offset_d`` derived from the seed. Such draws
-are uniform like random ones but far more even, so sample means and
-frequencies sit close to their expected values even for small tables.
+A usage row's values are hashes of the seed, the customer's id, the number of
+the row and the column, read as uniform draws: they are independent of each
+other, and of which other customers there are. Only the unique activity id
+follows from the customer's rank in id order.
+
+Mock customers have no given id to start from. Their draws come from a
+Kronecker (additive recurrence) sequence over the row number: dimension ``d``
+uses the fractional part of ``offset_d + k * alpha_d``, with ``alpha_d`` the
+fractional part of the square root of a prime and ``offset_d`` derived from
+the seed, so means and frequencies of small tables are close to the expected.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from decimal import Decimal, getcontext
+from decimal import Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope import schemas
 
-# Draw dimensions of one usage row, in order; each takes the next prime.
-DIMENSIONS = (
-    "activity_date",
-    "calls_made",
-    "data_used_gb",
-    "sms_sent",
-    "support_tickets_flag",
-    "support_tickets",
-    "payment_delay_flag",
-    "payment_delay_days",
-    "complaints_flag",
-    "complaints_filed",
-)
-
-
 def _primes(count: int) -> list[int]:
     """The first ``count`` primes; prime ``d`` drives draw dimension ``d``."""
     found: list[int] = []
@@ -59,9 +46,9 @@ COMPLAINTS = (0.05, 3)
 
 
 def _alpha(prime: int) -> Decimal:
-    getcontext().prec = 40
-    root = Decimal(prime).sqrt()
-    return (root - int(root)).quantize(Decimal("1e-18"))
+    with localcontext(prec=40):
+        root = Decimal(prime).sqrt()
+        return (root - int(root)).quantize(Decimal("1e-18"))
 
 
 def _offset(seed: int, name: str) -> Decimal:
@@ -69,7 +56,7 @@ def _offset(seed: int, name: str) -> Decimal:
     return (Decimal(int(digest[:15], 16)) / Decimal(16**15)).quantize(Decimal("1e-18"))
 
 
-def _draw(g: Column, seed: int, name: str, dimensions: tuple[str, ...] = DIMENSIONS) -> Column:
+def _draw(g: Column, seed: int, name: str, dimensions: tuple[str, ...]) -> Column:
     prime = _primes(len(dimensions))[dimensions.index(name)]
     x = F.lit(_offset(seed, name)).cast("decimal(20,18)") + g.cast("decimal(20,0)") * F.lit(_alpha(prime)).cast(
         "decimal(20,18)"
@@ -102,22 +89,23 @@ def customer_ranks(customers: DataFrame) -> DataFrame:
 
 def generate_usage(customers: DataFrame, as_of: dt.date, per_customer: int = 3, seed: int = 42) -> DataFrame:
     """``per_customer`` usage rows for every distinct non-NULL customer id, churned or not."""
-    ranks = customer_ranks(customers)
-    rows = ranks.select("customer_id", "rank", F.explode(F.sequence(F.lit(0), F.lit(per_customer - 1))).alias("j"))
-    g = F.col("rank") * per_customer + F.col("j")
+    rows = customer_ranks(customers).select(
+        "customer_id", "rank", F.explode(F.sequence(F.lit(1), F.lit(per_customer))).alias("row")
+    )
 
     def u(name: str) -> Column:
-        return _draw(g, seed, name)
+        digest = F.xxhash64(F.lit(seed), F.lit(name), F.col("row"), F.col("customer_id"))
+        return F.shiftrightunsigned(digest, 11).cast("double") / float(1 << 53)
 
     def scaled(name: str, top: int) -> Column:
         return F.round(u(name) * top, 0).cast("int")
 
     def occasional(flag: str, name: str, spec: tuple[float, int]) -> Column:
         p, top = spec
-        return F.when(u(flag) < F.lit(Decimal(str(p))), scaled(name, top)).otherwise(F.lit(0))
+        return F.when(u(flag) < p, scaled(name, top)).otherwise(F.lit(0))
 
     return rows.select(
-        (g + 1).cast("long").alias("activity_id"),
+        (F.col("rank") * per_customer + F.col("row")).cast("long").alias("activity_id"),
         "customer_id",
         F.date_sub(F.lit(as_of), F.floor(u("activity_date") * DAYS_BACK).cast("int")).alias("activity_date"),
         scaled("calls_made", CALLS_MAX).alias("calls_made"),

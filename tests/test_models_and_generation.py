@@ -77,29 +77,43 @@ def test_topics_cover_all_churned_reasons(spark, data_root):
 def test_generated_usage_distribution(spark, data_root):
     customers = sources.customers(spark, f"{data_root}/sf0.01")
     n = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().count()
-    g = generate.generate_usage(customers, AS_OF)
-    s = g.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("activity_id").alias("ids"),
-        F.avg(F.datediff(F.lit(AS_OF), "activity_date")).alias("days"),
-        F.avg("calls_made").alias("calls"),
-        F.avg("data_used_gb").alias("gb"),
-        F.avg("sms_sent").alias("sms"),
-        F.avg("support_tickets").alias("tickets"),
-        F.avg("payment_delay_days").alias("delay"),
-        F.avg("complaints_filed").alias("complaints"),
-        F.avg((F.col("support_tickets") > 0).cast("double")).alias("p_tickets"),
-        F.min("calls_made"), F.max("calls_made"), F.max("data_used_gb"), F.max("sms_sent"),
-        F.max("support_tickets"), F.max("payment_delay_days"), F.max("complaints_filed"),
-        F.max(F.datediff(F.lit(AS_OF), "activity_date")),
-    ).collect()[0]
-    assert s.rows == s.ids == 3 * n
-    expected = {"days": 44.5, "calls": 100, "gb": 25, "sms": 250, "tickets": 0.25, "delay": 2.25,
-                "complaints": 0.075, "p_tickets": 0.1 * 0.9}
-    for k, v in expected.items():
-        assert abs(float(s[k]) - v) <= 0.015 * v, k
-    assert s[10] >= 0 and s[11] <= 200 and float(s[12]) <= 50 and s[13] <= 500
-    assert s[14] <= 5 and s[15] <= 30 and s[16] <= 3 and s[17] <= 89
+    rows = generate.generate_usage(customers, AS_OF).withColumn("days", F.datediff(F.lit(AS_OF), "activity_date")).toPandas()
+    assert len(rows) == rows.activity_id.nunique() == 3 * n
+
+    def rounded(top, share=1.0):
+        # Values 0..top of a rounded uniform draw, both ends half as likely, drawn with a probability of ``share``.
+        chance = {k: share / top / (2 if k in (0, top) else 1) for k in range(top + 1)}
+        chance[0] += 1 - share
+        return chance
+
+    expected = {
+        "days": {k: 1 / 90 for k in range(90)},
+        "calls_made": rounded(200),
+        "data_used_gb": {k / 100: p for k, p in rounded(5000).items()},
+        "sms_sent": rounded(500),
+        "support_tickets": rounded(5, 0.10),
+        "payment_delay_days": rounded(30, 0.15),
+        "complaints_filed": rounded(3, 0.05),
+    }
+    for name, chance in expected.items():
+        values = rows[name].astype(float)
+        assert values.min() >= min(chance) and values.max() <= max(chance), name
+        mean = sum(k * p for k, p in chance.items())
+        error = (sum(k * k * p for k, p in chance.items()) - mean**2) ** 0.5 / (3 * n) ** 0.5
+        assert abs(values.mean() - mean) <= 5 * error, name
+        if chance[0] > 0.5:
+            share = 1 - chance[0]
+            assert abs((values > 0).mean() - share) <= 5 * (share * (1 - share) / (3 * n)) ** 0.5, name
+
+
+def test_generated_usage_of_a_customer_ignores_the_others(spark):
+    def values(ids):
+        made = generate.generate_usage(spark.createDataFrame([(i,) for i in ids], "customer_id string"), AS_OF)
+        return sorted(tuple(r)[1:] for r in made.collect())
+
+    everyone = values(["a", "CUST000000002", "c", None, "c"])
+    assert len(everyone) == len(set(everyone)) == 9
+    assert values(["CUST000000002", "c"]) == [r for r in everyone if r[0] != "a"]
 
 
 def test_generated_usage_ignores_partitioning(spark, data_root):
