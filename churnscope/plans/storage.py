@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORAGE_CONF = "churnscope.storage.dir"
 
@@ -77,9 +78,11 @@ def write_bucketed(df: DataFrame, path: str, name: str, key: str = "customer_id"
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Dealt out by the key first, each task writes the files of its own buckets only.
+    # Dealt out by the key first, each task writes the file of its own bucket only. Rows without a key
+    # share a bucket too, but many tasks write them.
+    spread = F.coalesce(F.col(key).cast("string"), F.xxhash64(*df.columns).cast("string"))
     (
-        df.repartition(n, key)
+        df.repartition(n, spread)
         .write.mode("overwrite")
         .bucketBy(n, key)
         .sortBy(key)

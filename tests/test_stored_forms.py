@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnscope import sources
 from churnscope.functions.text import title_case
@@ -119,3 +120,15 @@ def test_every_reason_has_one_topic(spark):
 def test_bills_are_clustered_by_customer(spark, data_root):
     raw = sources.billing(spark, f"{data_root}/sf0.01")
     assert rows(jobs.run_billing_by_customer_extract(spark, f"{data_root}/sf0.01")) == rows(raw.distinct())
+
+
+def test_rows_without_a_key_are_written_by_many_tasks(spark, scratch_dir):
+    rows = spark.range(4000).selectExpr("if(id % 2 = 0, NULL, concat('C', id)) AS customer_id", "id")
+    path = f"{scratch_dir}/bucketed"
+    stored = storage.write_bucketed(rows, path, "keyless_rows", buckets=4)
+    assert sorted(r.id for r in stored.collect()) == list(range(4000))
+    files = [r.n for r in stored.where("customer_id IS NULL").groupBy("_metadata.file_name").agg(F.count("*").alias("n")).collect()]
+    assert len(files) == 4 and max(files) < 700
+    with_key = stored.where("customer_id IS NOT NULL").select("_metadata.file_name").distinct().count()
+    assert with_key == 4
+    spark.sql("DROP TABLE keyless_rows")
