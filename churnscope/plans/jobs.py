@@ -393,7 +393,7 @@ def run_stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_daily_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.streaming import usage
 
-    table, ckpt = _stream(spark, data_dir, "daily_usage_totals")
+    table, ckpt = _stream(spark, data_dir, "daily_totals")
     landing, files = sources.stream_source(spark, data_dir, "usage_activity")
     return usage.daily_usage_totals(spark, landing, table, ckpt, file_glob=files)
 
@@ -401,7 +401,7 @@ def run_stream_daily_usage_totals(spark: SparkSession, data_dir: str) -> DataFra
 def run_stream_customer_activity_state(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.streaming import usage
 
-    table, ckpt = _stream(spark, data_dir, "customer_activity_state")
+    table, ckpt = _stream(spark, data_dir, "customer_activity")
     landing, files = sources.stream_source(spark, data_dir, "usage_activity")
     return usage.customer_activity_state(spark, landing, table, ckpt, file_glob=files)
 
@@ -409,7 +409,7 @@ def run_stream_customer_activity_state(spark: SparkSession, data_dir: str) -> Da
 def run_stream_inactivity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.streaming import usage
 
-    table, ckpt = _stream(spark, data_dir, "customer_days")
+    table, ckpt = _stream(spark, data_dir, "activity_days")
     landing, files = sources.stream_source(spark, data_dir, "usage_activity")
     days = usage.customer_days(spark, landing, table, ckpt, file_glob=files)
     return usage.inactivity_gaps(days)
