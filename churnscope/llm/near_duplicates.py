@@ -17,6 +17,7 @@ pair already connected is never compared again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log, log1p
 
 import numpy as np
 import pandas as pd
@@ -28,11 +29,12 @@ from churnscope.llm import corpus
 from churnscope.llm.components import connected_components
 
 SHINGLE_WORDS = 5
-#: Two documents are linked when 100 * |A and B| >= PERCENT * |A or B|.
+#: Two documents are linked when 100 * |A and B| >= PERCENT * |A or B|, unless a caller names another percentage.
 PERCENT = 85
-#: Bands times rows is the signature's length. A pair at the threshold shares
-#: no band with a probability of 1e-5.
-BANDS, BAND_ROWS = 24, 6
+#: Signature positions of one band.
+BAND_ROWS = 6
+#: How likely a pair at the threshold may share no band, about.
+MISSED = 1e-5
 #: Shingles of one block of a candidate cluster; a task holds two blocks.
 BLOCK_SHINGLES = 1_000_000
 #: Shingles whose permutations are drawn together, which bounds a task's memory.
@@ -41,6 +43,11 @@ _CHUNK = 16_384
 _ODD = np.random.default_rng(5).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def bands_for(percent: int) -> int:
+    """Bands that a signature needs to find pairs of ``percent`` similarity; it has ``BAND_ROWS`` positions for each."""
+    return max(1, round(log(MISSED) / log1p(-((min(percent, 99) / 100) ** BAND_ROWS))))
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit integers (the finaliser of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -66,7 +73,7 @@ def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(_mix(total))
 
 
-def superminhash(sets: list[np.ndarray], length: int = BANDS * BAND_ROWS) -> np.ndarray:
+def superminhash(sets: list[np.ndarray], length: int = bands_for(PERCENT) * BAND_ROWS) -> np.ndarray:
     """One row of ``length`` ranks for each non-empty set.
 
     A rank is the step at which a position was reached in the upper 32 bits
@@ -113,17 +120,18 @@ def _lower(ranks: np.ndarray, owner: np.ndarray, elements: np.ndarray) -> None:
             rows = np.arange(len(elements))
 
 
-def band_keys(ranks: np.ndarray, bands: int = BANDS) -> np.ndarray:
+def band_keys(ranks: np.ndarray) -> np.ndarray:
     """A 64-bit key for each band of each signature; equal keys mean equal bands."""
-    rows = ranks.shape[1] // bands
-    split = ranks.reshape(len(ranks), bands, rows)
+    bands = ranks.shape[1] // BAND_ROWS
+    split = ranks.reshape(len(ranks), bands, BAND_ROWS)
     total = np.broadcast_to(np.arange(bands, dtype=np.uint64), split.shape[:2]).copy()
-    for i in range(rows):
+    for i in range(BAND_ROWS):
         total = _mix(total * _ODD[i] + split[:, :, i])
     return total.view(np.int64)
 
 
-def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _features(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    length = bands_for(percent) * BAND_ROWS
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.iloc[at : at + 500]
@@ -131,7 +139,7 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             some = [i for i, s in enumerate(sets) if len(s)]
             keys: list = [None] * len(sets)
             if some:
-                found = band_keys(superminhash([sets[i] for i in some]))
+                found = band_keys(superminhash([sets[i] for i in some], length))
                 for i, row in zip(some, found, strict=True):
                     keys[i] = row
             yield pd.DataFrame(
@@ -199,15 +207,16 @@ def spanning_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple
     return links
 
 
-def _verify(rows: pd.DataFrame) -> pd.DataFrame:
+def _verify(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     ids = rows["doc_id"].to_numpy()
-    found = spanning_links([shingle_set(x) for x in rows["text"]])
+    found = spanning_links([shingle_set(x) for x in rows["text"]], percent)
     return pd.DataFrame({"a": [ids[x] for x, _ in found], "b": [ids[y] for _, y in found]}, dtype="int64")
 
 
-def near_duplicate_groups(documents: DataFrame, folder: str | None = None) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, folder: str | None = None, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``documents`` (doc_id, text).
 
+    Documents are linked when they share at least ``percent`` of their shingles.
     ``component_id`` is the smallest document id reachable over links, the
     document itself included, and ``kept`` marks that document. Rows that
     share an id are one document. A document without words is linked with
@@ -218,7 +227,7 @@ def near_duplicate_groups(documents: DataFrame, folder: str | None = None) -> Da
     folder = folder or corpus.run_folder(spark, "near-duplicates")
     features = corpus.store(
         documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-            _features, "doc_id long, n_shingles long, set_id string, bands array<long>"
+            lambda batches: _features(batches, percent), "doc_id long, n_shingles long, set_id string, bands array<long>"
         ),
         folder,
         "features",
@@ -235,7 +244,7 @@ def near_duplicate_groups(documents: DataFrame, folder: str | None = None) -> Da
     candidates = entries.join(shared.select("band", "lead"), "band").where("doc_id <> lead")
     clusters = connected_components(candidates.select(F.col("doc_id").alias("a"), F.col("lead").alias("b")), folder, "candidates")
 
-    verified = _verified_links(documents, usable.join(firsts, "set_id").where("doc_id = first_id"), clusters)
+    verified = _verified_links(documents, usable.join(firsts, "set_id").where("doc_id = first_id"), clusters, percent)
     links = verified.union(copies.select("doc_id", "first_id"))
     groups = connected_components(links, folder, "groups").withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
@@ -244,7 +253,7 @@ def near_duplicate_groups(documents: DataFrame, folder: str | None = None) -> Da
     )
 
 
-def _verified_links(documents: DataFrame, firsts: DataFrame, clusters: DataFrame) -> DataFrame:
+def _verified_links(documents: DataFrame, firsts: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Spanning links (a, b) of the similar documents within each candidate cluster."""
     members = clusters.withColumnRenamed("node", "doc_id").join(
         firsts.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles")), "doc_id"
@@ -261,12 +270,12 @@ def _verified_links(documents: DataFrame, firsts: DataFrame, clusters: DataFrame
         .select("doc_id", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
-    return texts.join(paired, "doc_id").groupBy("component", "i", "j").applyInPandas(_verify, "a long, b long")
+    return texts.join(paired, "doc_id").groupBy("component", "i", "j").applyInPandas(lambda rows: _verify(rows, percent), "a long, b long")
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row of each group of near duplicates, with all its columns; rows without an id stay."""
-    kept = near_duplicate_groups(documents).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    kept = near_duplicate_groups(documents, percent=percent).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     first = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return first.select(documents.columns).union(documents.where("doc_id IS NULL"))
 

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.llm import corpus, near_duplicates, packing, quality, secret_scan, toxicity
 
+#: Documents that share this percentage of their word shingles are taken for one.
+SAME_PERCENT = 80
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.drop_toxic(docs, toxicity.train(docs, corpus.table(spark, sf_dir, "labels")))
@@ -21,7 +24,7 @@ def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, SAME_PERCENT)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
