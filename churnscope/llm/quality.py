@@ -27,12 +27,20 @@ FOLDS, HELD_OUT = 5, 0
 #: Buckets of hashed words, steps of each statistic, length of the interaction vectors.
 WORD_BUCKETS, STEPS, FACTORS = 1 << 14, 12, 8
 EPOCHS, BATCH, RATE, RIDGE = 6, 64, 0.02, 1e-4
+#: Characters that are compressed together.
+PIECE_CHARS = 4000
 
 _UPPER = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 _SIGN = re.compile(r"[^\w\s.,;:'\"()-]")
 _DIGIT = re.compile(r"\d")
 
 
+def compressed_share(text: str) -> float:
+    """Compressed size of a text by its size, in pieces of equal length so that long and short texts compare."""
+    pieces = [text[at : at + PIECE_CHARS].encode("utf-8", "replace") for at in range(0, max(1, len(text)), PIECE_CHARS)]
+    return sum(len(zlib.compress(x, 1)) for x in pieces) / max(1, sum(map(len, pieces)))
+
+
 def statistics(text: str, words: list[str], distinct: int) -> list[float]:
     """Structure of a text as numbers between 0 and 1."""
     length, count = max(1, len(text)), max(1, len(words))
@@ -47,7 +55,7 @@ def statistics(text: str, words: list[str], distinct: int) -> list[float]:
         len(set(lines)) / len(lines),
         min(1.0, len(lines) / count),
         min(1.0, 4 * sum(map(str.__eq__, words, words[1:])) / count),
-        min(1.0, len(zlib.compress(text[:: max(1, length // 4000)].encode("utf-8", "replace"), 1)) / min(length, 4000)),
+        min(1.0, compressed_share(text)),
     ]
 
 
