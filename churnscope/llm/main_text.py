@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from churnscope.llm import corpus
 
-#: Elements whose content is never text of the page.
-RAW = {"script", "style", "title", "noscript", "template", "textarea", "iframe", "svg", "head"}
+#: Elements whose content is never text of the page: those that hold no tags, only characters, and those that do.
+RAW = {"script", "style", "title", "noscript", "textarea", "iframe"}
+HIDDEN = {"template", "svg", "head"}
 #: Elements that aren't part of an article.
 OTHER = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "canvas", "figcaption"}
 #: Words in an element's class, id or role that mark it as something else than the article.
@@ -45,6 +46,7 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>",
     re.DOTALL,
 )
+_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>", re.IGNORECASE) for tag in RAW}
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 
@@ -61,20 +63,23 @@ def parse(html: str) -> _Node:
     """The tree of a page's block elements; inline elements only count as tags."""
     root = node = _Node("body", None, False)
     at, in_link, skip_to = 0, False, ""
-    for m in _TAG.finditer(html):
-        if m.start() < at:
-            continue
+    while m := _TAG.search(html, at):
         if not skip_to and m.start() > at:
             _add(node, html[at : m.start()], in_link)
         at = m.end()
         closing, tag, names = m[1] or m[4], (m[2] or m[5] or "").lower(), m[3] or m[6] or ""
+        if tag in RAW:
+            if not closing and not names.endswith("/"):
+                end = _ENDS[tag].search(html, at)
+                at = end.end() if end else len(html)
+            continue
         if skip_to:
             if closing and tag == skip_to or skip_to == "head" and tag == "body":
                 skip_to = ""
             continue
         if not tag or tag in ("html", "body"):
             continue
-        if tag in RAW:
+        if tag in HIDDEN:
             if not closing and not names.endswith("/"):
                 skip_to = tag
         elif tag in INLINE:

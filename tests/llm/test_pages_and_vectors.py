@@ -73,6 +73,20 @@ def test_only_the_article_is_left(html):
     assert main_text.main_text(html) == "A & B First long paragraph of the article, with text. Second one goes on."
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<script>for(i=0;i<n;i++){f(i)}</script>",
+        "<script>if (a<b && c) { x = '<!--' }</script >",
+        "<head><script>while(i<n){i++}</script><style>/* <!-- */</style></head><body>",
+        "<SCRIPT>s = \"</scripts>\" + '<p title=\"'</SCRIPT><svg><style>a<b</style><text>no</text></svg>",
+    ],
+)
+def test_scripts_end_at_their_closing_tag(before):
+    found = main_text.main_text(f"{before}{ARTICLE}<script>g()</script>")
+    assert found == "A & B First long paragraph of the article, with text. Second one goes on."
+
+
 def test_odd_pages_have_a_text(spark):
     given = pages(spark, [(1, "u", None), (1, "u", ""), (None, None, "a < b"), (4, "u", "<p>" * 3000 + "deep"), (5, "u", "<p a='x>y")])
     rows = main_text.extract_main_text(given).collect()
