@@ -6,7 +6,9 @@ whose children have the largest sum of densities holds the article. The least
 density on the way from it up to the body is the threshold: blocks elsewhere
 that reach it belong to the article too. Elements that say by their tag, class
 or role that they aren't content (menus, forms, adverts, comments and so on)
-are left out before anything is counted.
+are left out before anything is counted. Class names also describe a page's
+layout ("has-sidebar"), so an element named like that stays if it holds a
+headline, an article or most of the page's text, and densities decide.
 """
 
 from __future__ import annotations
@@ -29,11 +31,13 @@ HIDDEN = {"template", "svg", "head"}
 OTHER = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "canvas", "figcaption"}
 #: Words in an element's class, id or role that mark it as something else than the article.
 MARKS = re.compile(
-    r"(?<![a-z])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|disqus|"
-    r"footer|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|"
-    r"replies|respond|search|share|sharing|sidebar|signup|social|sponsored|sponsor|subscribe|toolbar|widget)(?![a-z])",
+    r"(?<![a-z])((?P<own>ads?|adverts?|advertisement|comments?|consent|cookies?|copyright|disclaimer|disqus|newsletter|notices?|"
+    r"promo|related|replies|respond|sponsored|sponsor)|banner|breadcrumbs?|footer|header|login|masthead|menu|modal|nav|navbar|"
+    r"navigation|pagination|popup|search|share|sharing|sidebar|signup|social|subscribe|toolbar|widget)(?![a-z])",
     re.IGNORECASE,
 )
+#: Elements that show where the article is.
+LEADS = {"article", "main", "h1"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -51,18 +55,20 @@ _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.
 
 
 class _Node:
-    __slots__ = ("chars", "children", "left_out", "link_chars", "link_tags", "parent", "tag", "tags")
+    __slots__ = ("chars", "children", "lead", "left_out", "link_chars", "link_tags", "mark", "parent", "tag", "tags")
 
     def __init__(self, tag: str, parent: _Node | None, left_out: bool) -> None:
         self.tag, self.parent, self.left_out = tag, parent, left_out
         self.children: list[_Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
+        #: 1 for an element of LEADS, 2 for the page's first; 1 for a name in MARKS, 2 for one whose elements have long texts of their own.
+        self.lead = self.mark = 0
 
 
 def parse(html: str) -> _Node:
     """The tree of a page's block elements; inline elements only count as tags."""
     root = node = _Node("body", None, False)
-    at, in_link, skip_to = 0, False, ""
+    at, in_link, skip_to, first = 0, False, "", 2
     while m := _TAG.search(html, at):
         if not skip_to and m.start() > at:
             _add(node, html[at : m.start()], in_link)
@@ -99,8 +105,11 @@ def parse(html: str) -> _Node:
         else:
             while node.tag in CLOSED_BY_NEXT and node.parent and (node.tag in ("p", tag)):
                 node = node.parent
-            marked = any(MARKS.search(x[1]) for x in _NAMES.finditer(names)) if names else False
-            child = _Node(tag, node, node.left_out or tag in OTHER or marked)
+            child = _Node(tag, node, node.left_out or tag in OTHER)
+            if names:
+                child.mark = max((1 + bool(m["own"]) for x in _NAMES.finditer(names) for m in MARKS.finditer(x[1])), default=0)
+            if tag in LEADS and not child.left_out:
+                child.lead, first = first, 1
             node.children.append(child)
             node, in_link = child, False
     if not skip_to:
@@ -124,11 +133,43 @@ def _nodes(root: _Node) -> list[_Node]:
     return found
 
 
+def _leave_out_marked(root: _Node) -> None:
+    """Leaves out the elements that MARKS name, except those that hold the article as far as can be told.
+
+    Adverts, comments, related pages and notices can be longer than the
+    article and have headlines too: they stay only with the page's first
+    headline or article, or if there is no other text. Others stay with any
+    headline or article, or with most of the text unless the page begins with
+    an article elsewhere.
+    """
+    nodes = _nodes(root)
+    if not any(n.mark for n in nodes):
+        return
+    text, lead = {id(n): n.chars - n.link_chars for n in nodes}, {id(n): n.lead for n in nodes}
+    for node in reversed(nodes[1:]):
+        text[id(node.parent)] += text[id(node)]
+        lead[id(node.parent)] = max(lead[id(node.parent)], lead[id(node)])
+    whole, first = text[id(root)], next((n for n in nodes if n.lead == 2 and n.tag != "h1"), None)
+    for node in nodes:
+        held = text[id(node)]
+        if node.mark == 1:
+            node.left_out = not lead[id(node)] and (2 * held <= whole or first is not None and not _within(node, first))
+        elif node.mark == 2:
+            node.left_out = lead[id(node)] < 2 and held < whole
+
+
+def _within(node: _Node | None, outer: _Node) -> bool:
+    while node and node is not outer:
+        node = node.parent
+    return node is outer
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space; empty if there is none."""
     if not html:
         return ""
     root = parse(html)
+    _leave_out_marked(root)
     nodes = _nodes(root)
     for node in reversed(nodes):
         if node.parent:

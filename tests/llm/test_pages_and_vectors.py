@@ -73,6 +73,22 @@ def test_only_the_article_is_left(html):
     assert main_text.main_text(html) == "A & B First long paragraph of the article, with text. Second one goes on."
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-header", "elementor-widget-theme-post-content", "page comments-open"])
+@pytest.mark.parametrize("inner", [ARTICLE, ARTICLE.replace("article>", "div>").replace("h1>", "h2>")])
+def test_wrappers_named_after_the_layout_keep_the_article(name, inner):
+    rest = "<div class='sidebar'><p>Side text</p></div><div id='comments'><p>I agree</p></div>"
+    for page in (f"<div class='{name}'>{inner}{rest}</div>", f"<div class='{name}'>{inner}</div><footer>f</footer>"):
+        assert main_text.main_text(page) == "A & B First long paragraph of the article, with text. Second one goes on."
+
+
+def test_other_text_longer_than_the_article_stays_out():
+    # Made-up comments.
+    comments = "<section id=comments>" + "<article class=comment><p>I do not agree with any of this at all.</p></article>" * 9 + "</section>"
+    others = [comments, *(f"<div class={x}><p>{'Buy this now. ' * 20}</p></div>" for x in ("ad", "sidebar", "cookie-notice"))]
+    for page in [f"{ARTICLE}{x}" for x in others] + [f"<div class=has-sidebar>{x}{ARTICLE}</div>" for x in others[1:]]:
+        assert main_text.main_text(page) == "A & B First long paragraph of the article, with text. Second one goes on."
+
+
 @pytest.mark.parametrize(
     "before",
     [
