@@ -28,7 +28,7 @@ from churnscope.llm import corpus
 RAW = {"script", "style", "title", "noscript", "textarea", "iframe"}
 HIDDEN = {"template", "svg", "head"}
 #: Elements that aren't part of an article.
-OTHER = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "canvas", "figcaption"}
+OTHER = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "canvas"}
 #: Words in an element's class, id or role that mark it as something else than the article.
 MARKS = re.compile(
     r"(?<![a-z])((?P<own>ads?|adverts?|advertisement|comments?|consent|cookies?|copyright|disclaimer|disqus|newsletter|notices?|"

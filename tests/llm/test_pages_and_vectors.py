@@ -103,6 +103,12 @@ def test_scripts_end_at_their_closing_tag(before):
     assert found == "A & B First long paragraph of the article, with text. Second one goes on."
 
 
+def test_captions_go_with_what_is_around_them():
+    figure = "<figure><img src=x><figcaption>A caption</figcaption></figure>"
+    found = main_text.main_text(f"{ARTICLE.replace('</article>', figure + '</article>')}<aside>{figure.replace('A', 'No')}</aside>")
+    assert found == "A & B First long paragraph of the article, with text. Second one goes on. A caption"
+
+
 def test_odd_pages_have_a_text(spark):
     given = pages(spark, [(1, "u", None), (1, "u", ""), (None, None, "a < b"), (4, "u", "<p>" * 3000 + "deep"), (5, "u", "<p a='x>y")])
     rows = main_text.extract_main_text(given).collect()
