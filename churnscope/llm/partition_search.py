@@ -129,14 +129,16 @@ def nearest(query: tuple, block: tuple, k: int) -> Iterator[tuple[int, int, floa
     rough = (x**2).sum(axis=1) + (q**2).sum(axis=1)[:, None] - 2 * q @ x.T
     own = query_ids[:, None] == ids
     rough[own] = np.inf
+    # So many rows hold k different ids, however often rows are repeated.
+    enough = k * int(np.unique(ids, return_counts=True)[1].max())
     for i, row in enumerate(rough):
-        if len(ids) > k:
-            limit = np.partition(row, k - 1)[k - 1]
+        if len(ids) > enough:
+            limit = np.partition(row, enough - 1)[enough - 1]
             rows = np.flatnonzero((row <= limit + 1e-9 * (1 + abs(limit))) & ~own[i])
         else:
             rows = np.flatnonzero(~own[i])
         exact = np.sqrt(((x[rows] - q[i]) ** 2).sum(axis=1))
-        for j in np.lexsort((ids[rows], exact))[:k]:
+        for j in vectors.first_distinct(exact, ids[rows], k):
             yield int(query_ids[i]), int(ids[rows[j]]), float(exact[j])
 
 

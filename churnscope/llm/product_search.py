@@ -67,7 +67,7 @@ class Tree:
             scores, ids = self.x[start:stop] @ query, self.ids[start:stop]
             hopeful = (scores >= (best[0][0] if len(best) == k else floor)) & (ids != query_id)
             rows = np.flatnonzero(hopeful)
-            for i in rows[np.lexsort((ids[rows], -scores[rows]))[:k]]:
+            for i in rows[vectors.first_distinct(-scores[rows], ids[rows], k)]:
                 entry = (float(scores[i]), -int(ids[i]))
                 if entry in best:
                     continue

@@ -39,6 +39,14 @@ def unpack(ids: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
     return found, np.frombuffer(values, "<f8").reshape(len(found), -1)
 
 
+def first_distinct(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Indices of the ``k`` lowest different (score, id), in order."""
+    order = np.lexsort((ids, scores))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(scores[order]) != 0) | (np.diff(ids[order]) != 0)
+    return order[new][:k]
+
+
 def gather(batches: Iterator[pd.DataFrame], rows: int = BLOCK_ROWS) -> Iterator[pd.DataFrame]:
     """The rows of ``batches`` in frames of ``rows`` each; the last has what is left."""
     held, count = [], 0

@@ -168,6 +168,24 @@ def test_nearest_neighbours_reach_their_recall(spark, scratch_dir):
     assert all(s == pytest.approx(np.sqrt(((x[a] - x[b]) ** 2).sum()), rel=1e-14) for (a, b), s in found.items())
 
 
+def test_largest_products_stay_when_all_rows_occur_twice(spark, scratch_dir):
+    _, given = vector_rows(spark)
+    once = given.where("vec_id < 60").dropDuplicates(["vec_id"])
+    one, two = (
+        sorted(product_search.largest_products(x.coalesce(1), F.col("vec_id") % 50 == 0, 5, f"{scratch_dir}/{i}").collect())
+        for i, x in enumerate([once, once.union(once)])
+    )
+    assert len(one) == 10
+    assert one == two
+
+
+def test_a_block_of_repeated_rows_gives_as_many_neighbours():
+    x = np.random.default_rng(6).normal(size=(40, 4))
+    ids, query = np.arange(40), (np.array([3]), x[3:4])
+    twice = np.repeat(ids, 2), np.repeat(x, 2, axis=0)
+    assert list(partition_search.nearest(query, twice, 5)) == list(partition_search.nearest(query, (ids, x), 5))
+
+
 @pytest.mark.parametrize("search", [product_search.largest_products, partition_search.nearest_neighbours])
 def test_searches_take_empty_and_tiny_tables(spark, scratch_dir, search):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
