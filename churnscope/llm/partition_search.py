@@ -3,7 +3,8 @@
 The neighbour graph of a sample is cut into parts of equal size that keep
 neighbours together. A small classifier learns to name a vector's part. Every
 vector is stored in the part it is given; a query visits the parts that the
-classifier finds most probable and is compared with all of their vectors.
+classifier finds most probable and is compared with all of their vectors. One
+that finds too few neighbours there is compared with the whole table.
 (After Dong, Indyk, Razenshteyn and Wagner, 2020.)
 """
 
@@ -95,7 +96,8 @@ def learn(x: np.ndarray, seed: int = 3) -> dict:
         "c": draw.normal(0, np.sqrt(1 / HIDDEN), (HIDDEN, PARTS)), "d": np.zeros(PARTS),
     }
     if len(x) < 2 * PARTS:
-        return model
+        # All parts are equally likely, so that every query visits all of them.
+        return model | {"c": np.zeros((HIDDEN, PARTS))}
     graph = neighbour_graph(x)
     part = balanced_parts(x, graph)
     near = np.column_stack([part, graph if graph.size == 0 else part[graph]])
@@ -195,8 +197,19 @@ def nearest_neighbours(embeddings: DataFrame, queries, k: int, folder: str | Non
     )
     asking = blocks.where("kind = 'queries'").select("part", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
     pairs = asking.join(blocks.where("kind = 'rows'").select("part", "ids", "vectors"), "part")
-    found = pairs.mapInPandas(compare, "query_id long, vec_id long, score double")
-    return vectors.nearest_first(found, k, F.col("score"))
+    schema = "query_id long, vec_id long, score double"
+    found = corpus.store(vectors.nearest_first(pairs.mapInPandas(compare, schema), k, F.col("score")), folder, "found")
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in vectors.gather(batches):
+            block = vectors.pack(batch["vec_id"].to_numpy(), np.stack(batch["embedding"].to_numpy()))
+            yield pd.DataFrame([{"q_ids": block["ids"], "q_vectors": block["vectors"]}])
+
+    served = found.where(F.col("rank") == k).select("query_id")
+    short = rows.select("vec_id", "embedding", asked).where("asked").join(served, F.col("vec_id") == F.col("query_id"), "left_anti")
+    again = short.select("vec_id", "embedding").mapInPandas(ask, "q_ids binary, q_vectors binary")
+    whole = again.crossJoin(blocks.where("kind = 'rows'").select("ids", "vectors")).mapInPandas(compare, schema)
+    return found.join(served, "query_id", "left_semi").union(vectors.nearest_first(whole, k, F.col("score")))
 
 
 def nearest_neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,6 +179,17 @@ def test_largest_products_stay_when_all_rows_occur_twice(spark, scratch_dir):
     assert one == two
 
 
+@pytest.mark.parametrize(("rows", "k"), [(20, 5), (150, 200)])
+def test_small_tables_give_all_the_neighbours_they_have(spark, scratch_dir, rows, k):
+    x, given = vector_rows(spark, 200)
+    found = partition_search.nearest_neighbours(given.where(F.col("vec_id") < rows), F.col("vec_id") % 50 == 0, k, scratch_dir).collect()
+    wanted = []
+    for q in range(0, rows, 50):
+        distance = np.sqrt(((x[:rows] - x[q]) ** 2).sum(axis=1))
+        wanted += [(q, int(i)) for i in np.lexsort((np.arange(rows), distance)) if i != q][:k]
+    assert sorted((r.query_id, r.vec_id) for r in found) == sorted(wanted)
+
+
 def test_a_block_of_repeated_rows_gives_as_many_neighbours():
     x = np.random.default_rng(6).normal(size=(40, 4))
     ids, query = np.arange(40), (np.array([3]), x[3:4])
