@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions import exact_double_mean, normalize_status, pct
@@ -119,3 +119,62 @@ def payment_behavior(billing: DataFrame) -> DataFrame:
         "avg_days_to_pay",
         "max_days_to_pay",
     )
+
+
+def monthly_revenue_movement(billing: DataFrame) -> DataFrame:
+    """Why did billed revenue change? Each calendar month's opening and closing revenue and what lies between.
+
+    Customers are new (never billed before), returned (billed earlier, but not in the month before), billed more
+    or less than in the month before, or lost (billed in the month before only). Bills are first summed per
+    customer and month, so windows hold one row per month of a customer; each customer-month is then
+    booked in its own month and, if the customer isn't billed in the next one, as lost there.
+    Opening + new + returned + expansion - contraction - lost is exactly closing.
+    """
+    bills = one_per_delivery(billing.where(F.col("customer_id").isNotNull() & F.col("billing_month").isNotNull()))
+    monthly = bills.groupBy("customer_id", F.trunc("billing_month", "month").alias("month")).agg(_money_sum("amount_due").alias("revenue"))
+    own = Window.partitionBy("customer_id").orderBy("month")
+    around = monthly.select(
+        "month",
+        "revenue",
+        F.lag("month").over(own).alias("earlier"),
+        F.lag("revenue").over(own).alias("earlier_revenue"),
+        F.lead("month").over(own).alias("later"),
+    )
+    stayed = F.col("earlier") == F.add_months("month", -1)
+    change = F.col("revenue") - F.col("earlier_revenue")
+    following = F.add_months("month", 1)
+    entry = {
+        "new_revenue": F.when(F.col("earlier").isNull(), F.col("revenue")),
+        "returned_revenue": F.when(~stayed, F.col("revenue")),
+        "expansion": F.when(stayed & (change > 0), change),
+        "contraction": F.when(stayed & (change < 0), -change),
+        "closing_revenue": F.col("revenue"),
+        "customers": F.lit(1),
+    }
+    booked = around.select(F.col("month").alias("billing_month"), *[v.alias(k) for k, v in entry.items()])
+    lost = around.where(F.col("later").isNull() | (F.col("later") != following)).select(
+        following.alias("billing_month"), F.col("revenue").alias("lost_revenue"), F.lit(1).alias("lost_customers")
+    )
+    money = [*list(entry)[:-1], "lost_revenue"]
+    sums = (
+        booked.unionByName(lost, allowMissingColumns=True)
+        .groupBy("billing_month")
+        .agg(*[F.sum(c).alias(c) for c in (*money, "customers", "lost_customers")])
+    )
+    # One row per month from here on; the months without any bill are filled in.
+    span = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("billing_month"))
+    order = Window.orderBy("billing_month")
+    zero = F.lit(0)
+    filled = calendar.join(sums, "billing_month", "left").select(
+        "billing_month",
+        *[F.coalesce(c, zero).cast("decimal(20,2)").alias(c) for c in money],
+        *[F.coalesce(c, zero).cast("long").alias(c) for c in ("customers", "lost_customers")],
+    )
+    return filled.select(
+        "billing_month",
+        F.coalesce(F.lag("closing_revenue").over(order), zero).cast("decimal(20,2)").alias("opening_revenue"),
+        *["new_revenue", "returned_revenue", "expansion", "contraction", "lost_revenue", "closing_revenue"],
+        F.coalesce(F.lag("customers").over(order), zero).cast("long").alias("opening_customers"),
+        "lost_customers",
+    ).orderBy("billing_month")

@@ -10,9 +10,13 @@ many changes does not concentrate work in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.functions import pct
+from churnscope.functions.order import with_nearest
 from churnscope.functions.rows import one_per_delivery
 from churnscope.schemas import CUSTOMER_COLUMNS, UPDATE_COLUMNS
 
@@ -132,3 +136,94 @@ def risk_scores_with_history(scores: DataFrame, flags: DataFrame) -> DataFrame:
         for c in scores.columns
     ]
     return scores.join(f, "customer_id", "left").select(*cols)
+
+
+#: Contracts from the shortest to the longest.
+CONTRACT_LENGTHS = ("Monthly", "1 Year", "2 Year")
+OUTCOME_DAYS = 90
+
+
+def plan_change_outcomes(updates: DataFrame, until: dt.date, days: int = OUTCOME_DAYS) -> DataFrame:
+    """How often do customers leave after a change of contract, price or payment method?
+
+    Each upsert of a subscribed customer before ``until`` is compared with the customer's upsert before it and
+    counted under every kind of change it makes, or as ``No change``. It led to a departure if an upsert with
+    ``churned`` true follows within ``days``. NULL on either side is no change. The feed is searched in
+    order without gathering a customer's changes, see :func:`churnscope.functions.order.with_nearest`.
+    """
+    upserts = distinct_changes(updates.where("op = 'upsert'")).select(
+        "customer_id", "changed_at", "update_id", "contract_type", "monthly_charges", "payment_method", "churned"
+    )
+    known = F.struct("customer_id", "contract_type", "monthly_charges", "payment_method", "churned")
+    departure = F.when(F.col("churned") == F.lit(True), F.struct("customer_id", "changed_at"))
+    found = with_nearest(upserts, ["customer_id", "changed_at", "update_id"], {"was": known}, {"departure": departure})
+    compared = found.where(
+        (F.col("churned") == F.lit(False))
+        & (F.col("changed_at") < F.lit(until))
+        & (F.col("was.customer_id") == F.col("customer_id"))
+        & (F.col("was.churned") == F.lit(False))
+    )
+    length = lambda contract: F.when(contract.isin(*CONTRACT_LENGTHS), F.array_position(F.array(*map(F.lit, CONTRACT_LENGTHS)), contract))
+    now, then = length(F.col("contract_type")), length(F.col("was.contract_type"))
+    kinds = {
+        "Longer contract": now > then,
+        "Shorter contract": now < then,
+        "Lower price": F.col("monthly_charges") < F.col("was.monthly_charges"),
+        "Higher price": F.col("monthly_charges") > F.col("was.monthly_charges"),
+        "New payment method": F.col("payment_method") != F.col("was.payment_method"),
+    }
+    applying = F.array_compact(F.array(*[F.when(applies, F.lit(kind)) for kind, applies in kinds.items()]))
+    left = (F.col("departure.customer_id") == F.col("customer_id")) & (
+        F.col("departure.changed_at") <= F.col("changed_at") + F.expr(f"INTERVAL {days} DAYS")
+    )
+    return (
+        compared.select(
+            F.explode(F.when(F.size(applying) > 0, applying).otherwise(F.array(F.lit("No change")))).alias("change_kind"),
+            F.coalesce(left, F.lit(False)).alias("left"),
+        )
+        .groupBy("change_kind")
+        .agg(F.count(F.lit(1)).alias("changes"), F.count_if("left").alias("left_90d"))
+        .select("change_kind", "changes", "left_90d", pct(F.col("left_90d"), F.col("changes")).alias("churn_rate"))
+        .orderBy("change_kind")
+    )
+
+
+def usage_by_plan_in_force(usage: DataFrame, updates: DataFrame, base: DataFrame) -> DataFrame:
+    """Usage per month and contract type, under the contract each customer had on the day.
+
+    A change holds for the whole of its day, the day's last change counts, and a ``delete`` leaves no
+    contract. Customers without any change have the contract of ``base``; before a customer's first change, and
+    for unknown customers, the contract is NULL. Usage and changes are first reduced to one row per customer
+    and day, so that a heavy customer has at most as many rows as there are days.
+    """
+    rows = one_per_delivery(
+        usage.where(F.col("activity_date").isNotNull()), ["activity_id", "customer_id", "activity_date", "calls_made", "data_used_gb"]
+    )
+    days = rows.groupBy("customer_id", F.col("activity_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("calls_made").alias("calls"), F.sum("data_used_gb").alias("gb")
+    )
+    contracts = (
+        distinct_changes(updates)
+        .groupBy("customer_id", F.to_date("changed_at").alias("day"))
+        .agg(F.max_by(F.struct(F.when(F.col("op") == "upsert", F.col("contract_type")).alias("contract_type")), _order_key()).alias("plan"))
+    )
+    until_day = Window.partitionBy("customer_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = days.unionByName(contracts, allowMissingColumns=True).select(
+        "*",
+        F.last("plan", ignorenulls=True).over(until_day).alias("in_force"),
+        F.max(F.col("plan").isNotNull()).over(Window.partitionBy("customer_id")).alias("has_changes"),
+    )
+    current = base.where(F.col("customer_id").isNotNull()).select("customer_id", F.col("contract_type").alias("current"))
+    contract = F.when(F.col("has_changes"), F.col("in_force.contract_type")).otherwise(F.col("current"))
+    return (
+        everything.where(F.col("rows").isNotNull())
+        .join(current, "customer_id", "left")
+        .groupBy(F.trunc("day", "month").alias("usage_month"), contract.alias("contract_type"))
+        .agg(
+            F.sum("rows").alias("activity_rows"),
+            F.countDistinct("customer_id").alias("active_customers"),
+            F.coalesce(F.sum("calls"), F.lit(0)).cast("long").alias("total_calls"),
+            F.coalesce(F.sum("gb"), F.lit(0)).cast("decimal(25,2)").alias("total_data_gb"),
+        )
+        .orderBy("usage_month", F.col("contract_type").asc_nulls_last())
+    )

@@ -72,7 +72,7 @@ def churn_by_tenure(base: DataFrame) -> DataFrame:
 
 
 def churn_share_by_tenure(base: DataFrame) -> DataFrame:
-    """Per tenure band with churn: churned customers and their share of all churn, lowest band first."""
+    """Per tenure band with churn, lowest first: churned customers, their share of all churn, and that of all bands so far."""
     order = ladder(F.col("tenure_group"), [("==", g, i) for i, g in enumerate(TENURE_GROUP_ORDER)], len(TENURE_GROUP_ORDER))
     counts = (
         base.where(F.col("churned") == F.lit(True))
@@ -81,7 +81,13 @@ def churn_share_by_tenure(base: DataFrame) -> DataFrame:
     )
     # At most one row per band.
     everyone = F.sum("churned").over(Window.partitionBy())
-    return counts.select("tenure_group", "churned", pct(F.col("churned"), everyone).alias("share_of_churn")).orderBy(order)
+    so_far = F.sum("churned").over(Window.orderBy(order))
+    return counts.select(
+        "tenure_group",
+        "churned",
+        pct(F.col("churned"), everyone).alias("share_of_churn"),
+        pct(so_far, everyone).alias("cumulative_share"),
+    ).orderBy(order)
 
 
 def churn_by_contract_and_tenure(base: DataFrame) -> DataFrame:

@@ -146,8 +146,13 @@ def score_behavior(behavior: DataFrame, as_of: dt.date, weights: Mapping[str, in
     return add_risk_category(risk_score(risk_factors(behavior, as_of), w)).select(*SCORE_COLUMNS)
 
 
-def risk_factors(behavior: DataFrame, as_of: dt.date, rules: Mapping = FACTOR_RULES) -> DataFrame:
-    """Seven integer factors per customer from fixed ladders; ``previously_churned`` is false."""
+def risk_factors(
+    behavior: DataFrame, as_of: dt.date | Column, rules: Mapping = FACTOR_RULES, keep: Sequence[str | Column] = ()
+) -> DataFrame:
+    """Seven integer factors per customer from fixed ladders; ``previously_churned`` is false.
+
+    ``as_of`` may be a column of ``behavior``; the columns in ``keep`` are carried along.
+    """
     days_inactive = F.datediff(F.lit(as_of), F.col("last_activity_date"))
     inputs = {"days_inactive": days_inactive}
     factors = [
@@ -161,6 +166,7 @@ def risk_factors(behavior: DataFrame, as_of: dt.date, rules: Mapping = FACTOR_RU
         "monthly_charges",
         *factors,
         F.lit(False).alias("previously_churned"),
+        *keep,
     )
 
 

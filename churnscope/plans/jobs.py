@@ -242,6 +242,41 @@ def run_declining_high_risk_targets(spark: SparkSession, data_dir: str) -> DataF
     return risk.declining_high_risk_targets(declining, scores(spark, data_dir, b), b)
 
 
+def _judged_month_ends(day: dt.date, months: int) -> list[dt.date]:
+    """The last ``months`` month ends, in order, whose following 90 days are over on ``day``."""
+    from churnscope.operators.backtest import OUTCOME_DAYS
+
+    ends, following = [], day - dt.timedelta(OUTCOME_DAYS - 1)
+    for _ in range(months):
+        following = following.replace(day=1) - dt.timedelta(1)
+        ends.append(following)
+    return ends[::-1]
+
+
+def run_risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import backtest
+
+    days = _judged_month_ends(as_of(spark), months=7)
+    return backtest.risk_score_backtest(base(spark, data_dir), sources.usage(spark, data_dir), days)
+
+
+def run_churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for the reporting date, and for the last month end whose outcome is known by then."""
+    from churnscope.operators import forecast
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return write_table(df, stored(spark, data_dir, "forecast", name))
+
+    days = [*_judged_month_ends(as_of(spark), months=1), as_of(spark)]
+    return forecast.churn_forecast(base(spark, data_dir), sources.usage(spark, data_dir), days, store)
+
+
+def run_expected_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import value
+
+    return value.expected_customer_revenue(base(spark, data_dir))
+
+
 # Rankings, cohorts and trends ---------------------------------------------
 
 
@@ -281,6 +316,12 @@ def run_retention_survival_curve(spark: SparkSession, data_dir: str) -> DataFram
     return trends.retention_survival_curve(base(spark, data_dir))
 
 
+def run_usage_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import shifts
+
+    return shifts.usage_change_points(sources.usage(spark, data_dir))
+
+
 # Billing ------------------------------------------------------------------
 
 
@@ -292,6 +333,10 @@ def run_billing_outstanding_balance(spark: SparkSession, data_dir: str) -> DataF
     return bill.billing_outstanding_balance(sources.billing(spark, data_dir))
 
 
+def run_monthly_revenue_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bill.monthly_revenue_movement(sources.billing(spark, data_dir))
+
+
 def run_payment_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     return bill.payment_behavior(sources.billing(spark, data_dir))
 
@@ -323,6 +368,19 @@ def run_risk_scores_with_history(spark: SparkSession, data_dir: str) -> DataFram
     return changes.risk_scores_with_history(scores(spark, data_dir), flags)
 
 
+def run_plan_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes up to the last day whose following 90 days are over on the reporting date."""
+    ensure_checkpoint_dir(spark)
+    until = as_of(spark) - dt.timedelta(changes.OUTCOME_DAYS - 1)
+    return changes.plan_change_outcomes(sources.customer_updates(spark, data_dir), until)
+
+
+def run_usage_by_plan_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.usage_by_plan_in_force(
+        sources.usage(spark, data_dir), sources.customer_updates(spark, data_dir), base(spark, data_dir)
+    )
+
+
 # Published tables ---------------------------------------------------------
 
 
@@ -339,6 +397,12 @@ def run_usage_by_customer_extract(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def run_repair_usage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.repair_usage_customers(
+        sources.usage(spark, data_dir), sources.customers(spark, data_dir), stored(spark, data_dir, "repaired", "usage_activity")
+    )
+
+
 def run_billing_by_customer_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.billing_by_customer_extract(
         sources.billing(spark, data_dir), stored(spark, data_dir, "extract", "billing_by_customer")

@@ -19,6 +19,7 @@ from churnscope import schemas
 from churnscope.functions.rows import one_per_delivery
 from churnscope.operators.cleaning import early_churners
 from churnscope.operators.metrics import daily_snapshot
+from churnscope.operators.usage_ids import USABLE, judged_usage
 from churnscope.plans.storage import write_table
 
 USAGE_BY_MONTH = T.StructType([*schemas.USAGE.fields, T.StructField("usage_month", T.DateType())])
@@ -90,6 +91,18 @@ def billing_by_customer_extract(billing: DataFrame, path: str) -> DataFrame:
     )
 
 
+def repair_usage_customers(usage: DataFrame, customers: DataFrame, path: str) -> DataFrame:
+    """Stores usage of known customers and the quarantine of other usage as two tables, and returns both read back.
+
+    They lie side by side in ``path``, as ``stored_as=usage`` and ``stored_as=quarantine``, and can each be read alone.
+    Misspelt ids are repaired, see :func:`churnscope.operators.usage_ids.judged_usage`. One write makes both tables,
+    so every ``activity_id`` is in exactly one.
+    """
+    judged = judged_usage(usage, customers)
+    place = F.when(F.col("id_status").isin(*USABLE), "usage").otherwise("quarantine")
+    return write_table(judged.withColumn("stored_as", place), path, partition_by=["stored_as"]).select(*judged.columns)
+
+
 def usage_by_customer_extract(usage: DataFrame, path: str) -> DataFrame:
     """Usage once per ``activity_id``, clustered by customer and newest activity first."""
     return clustered_extract(

@@ -24,6 +24,7 @@ ALIASES = {
     "behavior": "customer_behavior",
     "flags": "previously_churned_flags",
     "declining": "_declining_customers",
+    "curve": "retention_survival_curve",
 }
 
 

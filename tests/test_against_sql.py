@@ -29,6 +29,11 @@ ORDERED = {
     "declining_usage",
     "churn_by_state",
     "churn_by_contract_and_tenure",
+    "churn_share_by_tenure",
+    "risk_score_backtest",
+    "monthly_revenue_movement",
+    "plan_change_outcomes",
+    "usage_by_plan_in_force",
 }
 
 

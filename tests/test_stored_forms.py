@@ -70,7 +70,7 @@ def test_summary_without_churn_and_without_rows(spark):
 def test_share_of_churn_by_tenure(spark):
     base = spark.createDataFrame([(1, True), (2, True), (30, True), (2, False), (5, None)], "tenure_months int, churned boolean")
     found = [tuple(r) for r in metrics.churn_share_by_tenure(base).collect()]
-    assert [(g, n, float(s)) for g, n, s in found] == [("0-3 months", 2, 66.67), ("25+ months", 1, 33.33)]
+    assert [(g, n, float(s), float(c)) for g, n, s, c in found] == [("0-3 months", 2, 66.67, 66.67), ("25+ months", 1, 33.33, 100.0)]
 
 
 def test_title_case_changes_nothing_twice(spark):
