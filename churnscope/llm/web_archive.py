@@ -25,6 +25,7 @@ from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +46,25 @@ _CAPTURES = "key string, page_id long, path string, at long, size long"
 _RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
+_ARROW = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+
+
+def _batch(rows: list[tuple], columns: str) -> pa.RecordBatch:
+    """Rows of the named and typed columns, with exact integers also beside NULLs."""
+    names, types = zip(*(column.split() for column in columns.split(", ")), strict=True)
+    values = zip(*rows, strict=True) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(v, _ARROW[t]) for v, t in zip(values, types, strict=True)], names)
+
+
 def sort_key(url: str | None) -> str:
-    """An address with its host reversed: ``http://a.b.org/x`` becomes ``org,b,a)/x``."""
+    """An address with its host reversed: ``http://a.b.org:8080/x`` becomes ``org,b,a:8080)/x``; usual ports are left out."""
     if not url:
         return ""
     try:
         parts = urlsplit(url)
         host = ",".join(reversed((parts.hostname or "").split(".")))
+        if parts.port not in (None, {"http": 80, "https": 443}.get(parts.scheme)):
+            host += f":{parts.port}"
     except ValueError:
         return url
     return f"{host}){parts.path}{'?' + parts.query if parts.query else ''}"
@@ -92,16 +105,27 @@ def parse_record(data: bytes) -> tuple:
     return page, url, len(payload), digest, "response", None, payload
 
 
+def arrow_address(path: str) -> str:
+    """An address as ``pyarrow.fs`` knows it; Spark names S3 after its connectors."""
+    scheme, separator, rest = path.partition("://")
+    return f"s3://{rest}" if separator and scheme in ("s3a", "s3n") else path
+
+
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address, and the path within it."""
+    return fs.FileSystem.from_uri(arrow_address(path))
+
+
 def _new_file(folder: str, suffix: str):
     """An output stream to a new file in ``folder``, and the file's address."""
     path = f"{folder}/{uuid.uuid4().hex}{suffix}"
-    system, inner = fs.FileSystem.from_uri(path)
+    system, inner = _located(path)
     system.create_dir(inner.rpartition("/")[0], recursive=True)
     return system.open_output_stream(inner, compression=None), path
 
 
 def _read_range(path: str, at: int, size: int) -> bytes:
-    system, inner = fs.FileSystem.from_uri(path)
+    system, inner = _located(path)
     with system.open_input_file(inner) as file:
         return file.read_at(size, at)
 
@@ -127,27 +151,27 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     placed = rows.join(firsts, "sha", "left").select("page_id", "url", "payload", refers.alias("refers_to"))
     archive = f"{folder}/archive"
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, path, at = None, "", 0
         for batch in batches:
             if out is None:
                 out, path = _new_file(archive, ".warc.gz")
             found = []
-            for page, url, payload, first in zip(*(batch[c] for c in batch.columns), strict=True):
-                page, first = (None if pd.isna(x) else int(x) for x in (page, first))
-                member = gzip.compress(record(page, url, bytes(payload), first), 6, mtime=0)
+            for row in zip(*batch.columns, strict=True):
+                page, url, payload, first = (value.as_py() for value in row)
+                member = gzip.compress(record(page, url, payload, first), 6, mtime=0)
                 out.write(member)
                 found.append((sort_key(url), page, path, at, len(member)))
                 at += len(member)
-            yield pd.DataFrame(found, columns=["key", "page_id", "path", "at", "size"]).astype({"page_id": "Int64"})
+            yield _batch(found, _CAPTURES)
         if out is not None:
             out.close()
 
-    return corpus.store(placed.mapInPandas(write, _CAPTURES), folder, "captures")
+    return corpus.store(placed.mapInArrow(write, _CAPTURES), folder, "captures")
 
 
 def build_index(captures: DataFrame, folder: str) -> list[dict]:
-    """Writes sorted index files and returns one entry per file: its last key and where its directory is.
+    """Writes sorted index files and returns one entry per file: its first and last key and where its directory is.
 
     There are as many files as shuffle partitions, whatever the number of
     captures; each file's block directory is stored beside it.
@@ -155,7 +179,7 @@ def build_index(captures: DataFrame, folder: str) -> list[dict]:
     index = f"{folder}/index"
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out, path, at, directory, lines, last = None, "", 0, [], [], ""
+        out, path, at, directory, lines, first, last = None, "", 0, [], [], None, ""
 
         def flush() -> None:
             nonlocal at, lines
@@ -169,6 +193,7 @@ def build_index(captures: DataFrame, folder: str) -> list[dict]:
                 out, path = _new_file(index, ".idx.gz")
             for row in zip(*(batch[c] for c in ("key", "path", "at", "size")), strict=True):
                 last = row[0]
+                first = last if first is None else first
                 lines.append(json.dumps([row[0], row[1], int(row[2]), int(row[3])]))
                 if len(lines) == BLOCK_CAPTURES:
                     flush()
@@ -176,15 +201,24 @@ def build_index(captures: DataFrame, folder: str) -> list[dict]:
             if lines:
                 flush()
             out.close()
-            system, inner = fs.FileSystem.from_uri(path + ".directory")
+            system, inner = _located(path + ".directory")
             with system.open_output_stream(inner, compression=None) as stream:
                 stream.write(json.dumps(directory).encode())
-            yield pd.DataFrame({"last": [last], "path": [path]})
+            yield pd.DataFrame({"first": [first], "last": [last], "path": [path]})
 
     parts = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_captures = captures.repartitionByRange(parts, "key", "path", "at").sortWithinPartitions("key", "path", "at")
-    files = corpus.store(sorted_captures.mapInPandas(write, "last string, path string"), folder, "index-files")
-    return [row.asDict() for row in files.orderBy("last", "path").collect()]
+    files = corpus.store(sorted_captures.mapInPandas(write, "first string, last string, path string"), folder, "index-files")
+    return in_order([row.asDict() for row in files.collect()])
+
+
+def in_order(files: list[dict]) -> list[dict]:
+    """Index files in the order of their captures.
+
+    A frequent address can end one file and fill the next: of files with the same last key, that with smaller keys
+    comes first.
+    """
+    return sorted(files, key=lambda file: (file["last"], file["first"]))
 
 
 def find_blocks(keys: Iterator[str], files: list[dict]) -> Iterator[tuple[str, str, int, int]]:
@@ -194,7 +228,7 @@ def find_blocks(keys: Iterator[str], files: list[dict]) -> Iterator[tuple[str, s
     for key in keys:
         for file in files[bisect_left(lasts, key) :]:
             if opened[0] != file["path"]:
-                system, inner = fs.FileSystem.from_uri(file["path"] + ".directory")
+                system, inner = _located(file["path"] + ".directory")
                 with system.open_input_stream(inner, compression=None) as stream:
                     opened = file["path"], json.loads(stream.read())
             directory = opened[1]
@@ -233,9 +267,9 @@ def look_up(urls: DataFrame, files: list[dict]) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame(find_blocks(batch["key"], files), columns=["key", "path", "at", "size"])
 
-    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, lines = None, []
-        for batch in batches:
+        for batch in (b.to_pandas() for b in batches):
             for (path, at, size), wanted in batch.groupby(["path", "at", "size"], sort=False)["key"]:
                 if block != (path, at):
                     text = gzip.decompress(_read_range(path, int(at), int(size))).decode("utf-8", "surrogatepass")
@@ -243,8 +277,7 @@ def look_up(urls: DataFrame, files: list[dict]) -> DataFrame:
                 wanted = set(wanted)
                 found = read_records([tuple(x[1:]) for x in lines if x[0] in wanted])
                 for part in _chunks(found):
-                    frame = pd.DataFrame(part, columns=[x.split()[0] for x in _RECORDS.split(", ")])
-                    yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+                    yield _batch(part, _RECORDS)
 
     # A reference to a block is small but stands for megabytes of records, so the number of tasks is given.
     tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -255,7 +288,7 @@ def look_up(urls: DataFrame, files: list[dict]) -> DataFrame:
         .mapInPandas(blocks, "key string, path string, at long, size long")
         .repartition(tasks, "path", "at")
         .sortWithinPartitions("path", "at", "key")
-        .mapInPandas(records, _RECORDS)
+        .mapInArrow(records, _RECORDS)
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import os
 import random
 
@@ -31,13 +32,14 @@ def test_archive_returns_every_page(spark, scratch_dir, monkeypatch):
     rng = random.Random(1)
     rows = [(i, f"http://{rng.choice('abc')}.example.org/{rng.randrange(40)}?q=é", f"<p>{rng.randrange(60)} é\r\n\r\nWARC/1.1</p>") for i in range(200)]
     rows += [(200, "http://hot.example.org/", f"<p>{i}</p>") for i in range(50)]
+    rows += [(2**60 + i, f"http://b.example.org/{i % 2}", "<p>Large ids</p>") for i in (3, 1, 2)]
     rows += [(300, None, None), (301, "", ""), (302, "http://[broken", "x" * 300_000), (None, "http://a.example.org/1", "own")]
     _, found = archived(spark, pages(spark, rows), scratch_dir)
     found = found.collect()
     assert sorted((r.page_id or -1) for r in found) == sorted((r[0] or -1) for r in rows)
     first = {}
     for i, _, html in rows:
-        first[html or ""] = min(i if i is not None else 10**9, first.get(html or "", 10**9))
+        first[html or ""] = min(i if i is not None else 2**63, first.get(html or "", 2**63))
     payloads = {i: (html or "") for i, _, html in rows if i != 200}
     for r in found:
         if r.page_id not in payloads:
@@ -49,6 +51,30 @@ def test_archive_returns_every_page(spark, scratch_dir, monkeypatch):
         assert (r.record_type, r.refers_to) == (("revisit", first[payload]) if revisit else ("response", None))
 
 
+@pytest.mark.parametrize("names", ["abc", "cab", "bca", "cba"])
+def test_files_that_end_with_the_same_address_are_all_found(tmp_path, names):
+    keys = [["a", "b", "h"], ["h", "h"], ["h", "z"]]
+    files = []
+    for name, inside in zip(names, keys, strict=True):
+        path = tmp_path / name
+        path.with_suffix(".directory").write_text(json.dumps([(key, at, 1) for at, key in enumerate(inside)]))
+        files.append({"first": inside[0], "last": inside[-1], "path": str(path)})
+    in_order = web_archive.in_order(sorted(files, key=lambda file: file["path"]))
+    found = [(key, names.index(path[-1]), at) for key, path, at, _ in web_archive.find_blocks(iter("bhz"), in_order)]
+    # A block that ends with the key may be followed by more of it.
+    assert found == [("b", 0, 1), ("b", 0, 2), ("h", 0, 2), ("h", 1, 0), ("h", 1, 1), ("h", 2, 0), ("h", 2, 1), ("z", 2, 1)]
+
+
+def test_keys_keep_unusual_ports():
+    urls = ["http://a.b.org/x", "http://a.b.org:80/x", "https://a.b.org:443/x", "http://a.b.org:8080/x?q", "http://a.b.org:port/x"]
+    assert [web_archive.sort_key(u) for u in urls] == ["org,b,a)/x"] * 3 + ["org,b,a:8080)/x?q", "http://a.b.org:port/x"]
+
+
+def test_addresses_of_spark_connectors():
+    given = ["s3a://bucket/a://b", "s3://bucket/x", "hdfs://host/x", "/tmp/s3a", "file:/tmp/x"]
+    assert [web_archive.arrow_address(x) for x in given] == ["s3://bucket/a://b", *given[1:]]
+
+
 def test_look_up_reads_only_what_is_asked(spark, scratch_dir):
     rows = [(i, f"http://site{i % 50}.example.org/{i}", f"page {i}") for i in range(500)]
     files, _ = archived(spark, pages(spark, rows), scratch_dir)
