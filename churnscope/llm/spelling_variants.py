@@ -20,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from math import ceil, log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,23 +34,26 @@ FORM_TIMES = 2
 
 #: Letters counted together, frequent ones first, as those divide words best. Other letters are spread over the groups.
 LETTER_GROUPS = ("e", "t", "a", "o", "i", "n", "s", "r", "h", "l", "d", "cu", "mf", "gpw", "bvy", "jkqxz")
-_GROUP = {letter: i for i, letters in enumerate(LETTER_GROUPS) for letter in letters}
+_GROUP_OF = np.arange(0x110000, dtype=np.uint32) % len(LETTER_GROUPS)
+for _group, _letters in enumerate(LETTER_GROUPS):
+    _GROUP_OF[[ord(letter) for letter in _letters]] = _group
 
 #: Words of the trie that one task holds at once.
 BLOCK_WORDS = 50_000
 #: Distinct words a task counts before it passes them on.
-_COUNTED_AT_ONCE = 500_000
+_COUNTED_AT_ONCE = 200_000
 _WORD = re.compile("[a-zÀ-ÿ]{%d,}" % MIN_LETTERS)
 
 Counts = tuple[int, ...]
 
 
-def letter_counts(word: str) -> Counts:
-    """How many letters of each group a word has."""
-    counts = [0] * len(LETTER_GROUPS)
-    for letter in word:
-        counts[_GROUP[letter] if letter in _GROUP else ord(letter) % len(LETTER_GROUPS)] += 1
-    return tuple(counts)
+def letter_counts(words: list[str]) -> np.ndarray:
+    """How many letters of each group every word has, one row per word."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    size = len(LETTER_GROUPS)
+    counts = np.bincount(word * size + _GROUP_OF[letters], minlength=len(words) * size)
+    return counts.reshape(len(words), size).astype(np.int32)
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -59,49 +63,108 @@ def one_edit_apart(a: str, b: str) -> bool:
     if extra > 1 or a == b:
         return False
     # What lies before the edit is the same in both, and so is what lies behind it: one half must agree.
-    if short[:half] != long[:half] and short[half:] != long[half + extra :]:
+    same_start = short[:half] == long[:half]
+    if not same_start and short[half:] != long[half + extra :]:
         return False
-    at = 0
+    at = half if same_start else 0
     while at < len(short) and short[at] == long[at]:
         at += 1
     return short[at + 1 - extra :] == long[at + 1 :]
 
 
-class CountTrie:
-    """Words by successive letter-group counts, from group ``start`` on."""
+class Leaf:
+    """Words with equal letter-group counts, hence of one length.
 
-    def __init__(self, start: int = 0):
-        self.start = start
-        self.root: dict = {}
+    One edit leaves a word's start or its end alone, if neither reaches the middle, so both are kept as hashes.
+    """
+
+    def __init__(self, counts: Counts, length: int) -> None:
+        self.counts = counts
+        self.reach = (length - 1) // 2
+        self.words: list[tuple[str, int, int, int]] = []
 
     def add(self, word: str, n: int) -> None:
-        *inner, last = letter_counts(word)[self.start :]
-        node = self.root
-        for count in inner:
-            node = node.setdefault(count, {})
-        node.setdefault(last, []).append((word, n))
-
-    def within_budget(self, counts: Counts, surplus: int = 1, deficit: int = 1) -> list[list[tuple[str, int]]]:
-        """Leaves whose counts exceed ``counts`` by at most ``surplus`` in all and fall short by at most ``deficit``."""
-        leaves, last = [], len(counts) - 1
-        stack = [(self.root, self.start, surplus, deficit)]
+        self.words.append((word, n, hash(word[: self.reach]), hash(word[-self.reach :])))
+
+
+class LookUps:
+    """Words whose near words are sought together, each with a budget of letters too many and too few."""
+
+    def __init__(self, words: list[str], surplus: list[int] | None = None, deficit: list[int] | None = None):
+        self.words = words
+        self.counts = letter_counts(words)
+        self.surplus = np.array([1] * len(words) if surplus is None else surplus, np.int32)
+        self.deficit = np.array([1] * len(words) if deficit is None else deficit, np.int32)
+        self._edges: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def edges(self, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first and of the last ``reach`` letters of all words that may be near a leaf of this reach."""
+        if reach not in self._edges:
+            able = [i for i, w in enumerate(self.words) if 2 * reach <= len(w) <= 2 * reach + 3]
+            starts, ends = np.zeros((2, len(self.words)), np.int64)
+            starts[able] = [hash(self.words[i][:reach]) for i in able]
+            ends[able] = [hash(self.words[i][-reach:]) for i in able]
+            self._edges[reach] = starts, ends
+        return self._edges[reach]
+
+
+class CountTrie:
+    """Words by successive letter-group counts, from group ``start`` on. A branch with one leaf ends early."""
+
+    def __init__(self, words: list[tuple[str, int]], start: int = 0):
+        self.start = start
+        self.root: dict[int, dict | Leaf] = {}
+        for (word, n), counts in zip(words, letter_counts([w for w, _ in words]).tolist(), strict=True):
+            self._add(word, n, tuple(counts))
+
+    def _add(self, word: str, n: int, counts: Counts) -> None:
+        node, level = self.root, self.start
+        while True:
+            child = node.get(counts[level])
+            if child is None:
+                child = node[counts[level]] = Leaf(counts, len(word))
+            if isinstance(child, Leaf):
+                if child.counts == counts:
+                    child.add(word, n)
+                    return
+                child = node[counts[level]] = {child.counts[level + 1]: child}
+            node, level = child, level + 1
+
+    def _within_budget(self, sought: LookUps) -> Iterator[tuple[Leaf, np.ndarray]]:
+        """Each leaf with the look-ups that can afford its counts.
+
+        The search goes depth first through the trie once, and takes along all look-ups that still
+        have budget for the branch.
+        """
+        stack = [(self.root, self.start, np.arange(len(sought.words)), sought.surplus, sought.deficit)]
         while stack:
-            node, level, more, less = stack.pop()
-            count = counts[level]
-            steps = [(count, more, less)]
-            if more:
-                steps.append((count + 1, more - 1, less))
-            if less:
-                steps.append((count - 1, more, less - 1))
-            for step, still_more, still_less in steps:
-                child = node.get(step)
-                if child is None:
+            node, level, who, surplus, deficit = stack.pop()
+            counts = sought.counts[who, level]
+            for count, child in node.items():
+                extra = count - counts
+                go = np.flatnonzero((extra <= surplus) & (-extra <= deficit))
+                if not len(go):
                     continue
-                if level == last:
-                    leaves.append(child)
-                else:
-                    stack.append((child, level + 1, still_more, still_less))
-        return leaves
+                extra, still = extra[go], who[go]
+                more, less = surplus[go] - np.maximum(extra, 0), deficit[go] + np.minimum(extra, 0)
+                if isinstance(child, dict):
+                    stack.append((child, level + 1, still, more, less))
+                    continue
+                rest = np.array(child.counts[level + 1 :], np.int32) - sought.counts[still, level + 1 :]
+                above = np.maximum(rest, 0).sum(axis=1)
+                still = still[(above <= more) & (above - rest.sum(axis=1) <= less)]
+                if len(still):
+                    yield child, still
+
+    def near(self, sought: LookUps) -> Iterator[tuple[int, str, int]]:
+        """(position of the word sought, near word, its count) for all words one edit apart."""
+        for leaf, who in self._within_budget(sought):
+            starts, ends = sought.edges(leaf.reach)
+            starts, ends = starts[who], ends[who]
+            for word, n, start, end in leaf.words:
+                for i in who[(starts == start) | (ends == end)].tolist():
+                    if one_edit_apart(sought.words[i], word):
+                        yield i, word, n
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +211,7 @@ def _dealt(words: DataFrame, levels: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            upper = [letter_counts(word.as_py())[:levels] for word in batch.column(0)]
+            upper = [tuple(counts) for counts in letter_counts(batch.column(0).to_pylist())[:, :levels].tolist()]
             routes = [[{"part": name(p), "surplus": s, "deficit": d} for p, s, d in _routes(counts)] for counts in upper]
             columns = [batch.column(0), batch.column(1), pa.array(map(name, upper), pa.string()), pa.array(routes, pa.list_(struct))]
             yield pa.RecordBatch.from_arrays(columns, ["word", "n", "part", "routes"])
@@ -158,44 +221,48 @@ def _dealt(words: DataFrame, levels: int) -> DataFrame:
     )
 
 
+_FOUND = pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("form_n", pa.int64()), ("form", pa.string())])
+
+
+def _looked_up(trie: CountTrie, rows: list[tuple[str, int, int]]) -> pa.RecordBatch:
+    """How many near words of (word, surplus, deficit) the trie has, and the most frequent one."""
+    words, surplus, deficit = map(list, zip(*rows, strict=True))
+    near: Counter[int] = Counter()
+    best: dict[int, tuple[int, str]] = {}
+    for i, other, n in trie.near(LookUps(words, surplus, deficit)):
+        near[i] += 1
+        best[i] = min((-n, other), best.get(i, (0, "")))
+    columns = [words[i] for i in near], list(near.values()), [-best[i][0] for i in near], [best[i][1] for i in near]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _FOUND.types, strict=True)], schema=_FOUND)
+
+
 def _look_up(batches: Iterator[pa.RecordBatch], levels: int) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by part and block, words of the trie before those to look up."""
-    here, trie, reached = None, CountTrie(levels), {}
+    here, held, trie, waiting = None, [], None, []
     for batch in batches:
-        words, near, form_n, forms = [], [], [], []
-        columns = [batch.column(i).to_pylist() for i in range(7)]
-        for part, block, looked_up, word, n, surplus, deficit in zip(*columns, strict=True):
+        for part, block, looked_up, word, n, surplus, deficit in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            if waiting and ((part, block) != here or len(waiting) == BLOCK_WORDS):
+                trie = trie or CountTrie(held, levels)
+                yield _looked_up(trie, waiting)
+                waiting = []
             if (part, block) != here:
-                here, trie, reached = (part, block), CountTrie(levels), {}
-            if not looked_up:
-                trie.add(word, n)
-                continue
-            key = (letter_counts(word), surplus, deficit)
-            if key not in reached:
-                if len(reached) > BLOCK_WORDS:
-                    reached.clear()
-                reached[key] = trie.within_budget(*key)
-            found = [(-m, other) for leaf in reached[key] for other, m in leaf if one_edit_apart(word, other)]
-            if found:
-                words.append(word)
-                near.append(len(found))
-                best = min(found)
-                form_n.append(-best[0])
-                forms.append(best[1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.string()), pa.array(near, pa.int64()), pa.array(form_n, pa.int64()), pa.array(forms, pa.string())],
-            ["word", "n_near", "form_n", "form"],
-        )
+                here, held, trie = (part, block), [], None
+            if looked_up:
+                waiting.append((word, surplus, deficit))
+            else:
+                held.append((word, n))
+    if waiting:
+        yield _looked_up(trie or CountTrie(held, levels), waiting)
 
 
-def near_words(words: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def near_words(words: DataFrame, folder: str, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(word, n_near, form_n, form) for the words (word, n) that have near words: how many, and the most frequent one.
 
     Of equally frequent near words the first in code-point order is taken.
     """
-    # A level divides the words about threefold; one more than needed keeps most parts in one block.
-    levels = min(len(LETTER_GROUPS) - 1, 1 + ceil(max(0.0, log(max(1, words.count()) / block_words, 3))))
-    dealt = _dealt(words, levels)
+    # A level divides the words about threefold.
+    levels = min(len(LETTER_GROUPS) - 1, max(2, ceil(log(max(1, words.count()) / block_words, 3))))
+    dealt = corpus.store(_dealt(words, levels), folder, "dealt")
     sizes = dealt.groupBy("part").agg(F.ceil(F.count("*") / block_words).cast("int").alias("blocks"))
     held = dealt.join(sizes, "part").select(
         "part", F.pmod(F.xxhash64("word"), "blocks").cast("int").alias("block"), F.lit(False).alias("looked_up"), "word", "n",
@@ -254,7 +321,7 @@ def spelling_variants(documents: DataFrame, folder: str | None = None, block_wor
     """
     folder = folder or corpus.run_folder(documents.sparkSession, "spelling-variants")
     words = corpus.store(frequent_words(documents), folder, "words")
-    near = near_words(words, block_words)
+    near = near_words(words, folder, block_words)
     is_form = F.col("form_n") >= FORM_TIMES * F.col("n")
     grouped = corpus.store(
         words.join(near, "word", "left").select(
