@@ -14,11 +14,12 @@ headline, an article or most of the page's text, and densities decide.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from math import e, log
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,8 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>",
     re.DOTALL,
 )
+#: The same for a page on which some quote is never closed: then quotes mean nothing, and a tag ends at the next bracket.
+_TAG_WITHOUT_QUOTES = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>", re.DOTALL)
 _ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>", re.IGNORECASE) for tag in RAW}
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
@@ -69,11 +72,16 @@ def parse(html: str) -> _Node:
     """The tree of a page's block elements; inline elements only count as tags."""
     root = node = _Node("body", None, False)
     at, in_link, skip_to, first = 0, False, "", 2
-    while m := _TAG.search(html, at):
+    pattern, open_tags = _TAG, Counter[str]()
+    while html.find(">", at) >= 0 and (m := pattern.search(html, at)):
         if not skip_to and m.start() > at:
             _add(node, html[at : m.start()], in_link)
         at = m.end()
-        closing, tag, names = m[1] or m[4], (m[2] or m[5] or "").lower(), m[3] or m[6] or ""
+        groups = m.groups()
+        if len(groups) > 3 and groups[4]:
+            pattern = _TAG_WITHOUT_QUOTES
+        closing, tag, names = groups[:3] if groups[1] else groups[-3:]
+        tag, names = (tag or "").lower(), names or ""
         if tag in RAW:
             if not closing and not names.endswith("/"):
                 end = _ENDS[tag].search(html, at)
@@ -97,14 +105,17 @@ def parse(html: str) -> _Node:
             node.children.append(" ")
             node.tags += 1
         elif closing:
-            above = node
-            while above.parent and above.tag != tag:
-                above = above.parent
-            if above.parent:
-                node, in_link = above.parent, False
+            if open_tags[tag]:
+                while node.tag != tag:
+                    open_tags[node.tag] -= 1
+                    node = node.parent
+                open_tags[tag] -= 1
+                node, in_link = node.parent, False
         else:
             while node.tag in CLOSED_BY_NEXT and node.parent and (node.tag in ("p", tag)):
+                open_tags[node.tag] -= 1
                 node = node.parent
+            open_tags[tag] += 1
             child = _Node(tag, node, node.left_out or tag in OTHER)
             if names:
                 child.mark = max((1 + bool(m["own"]) for x in _NAMES.finditer(names) for m in MARKS.finditer(x[1])), default=0)
@@ -113,7 +124,8 @@ def parse(html: str) -> _Node:
             node.children.append(child)
             node, in_link = child, False
     if not skip_to:
-        _add(node, html[at:], in_link)
+        # No tag ends any more; at most an open comment follows.
+        _add(node, html[at:].partition("<!--")[0], in_link)
     return root
 
 
@@ -150,20 +162,18 @@ def _leave_out_marked(root: _Node) -> None:
         text[id(node.parent)] += text[id(node)]
         lead[id(node.parent)] = max(lead[id(node.parent)], lead[id(node)])
     whole, first = text[id(root)], next((n for n in nodes if n.lead == 2 and n.tag != "h1"), None)
+    inside = {id(first)}
+    for node in nodes:
+        if id(node.parent) in inside and node.parent:
+            inside.add(id(node))
     for node in nodes:
         held = text[id(node)]
         if node.mark == 1:
-            node.left_out = not lead[id(node)] and (2 * held <= whole or first is not None and not _within(node, first))
+            node.left_out = not lead[id(node)] and (2 * held <= whole or first is not None and id(node) not in inside)
         elif node.mark == 2:
             node.left_out = lead[id(node)] < 2 and held < whole
 
 
-def _within(node: _Node | None, outer: _Node) -> bool:
-    while node and node is not outer:
-        node = node.parent
-    return node is outer
-
-
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space; empty if there is none."""
     if not html:
@@ -214,13 +224,17 @@ def main_text(html: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html)."""
+    """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html), repeated rows too.
+
+    A NULL or empty page has an empty text. Other columns are ignored.
+    """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": [main_text(x) for x in batch["html"]]})
+            texts = pa.array([main_text(x.as_py()) for x in batch.column(2)], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], ["page_id", "url", "text"])
 
-    found = pages.select(F.col("page_id").cast("long"), "url", "html").mapInPandas(run, "page_id long, url string, text string")
+    found = pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(run, "page_id long, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 

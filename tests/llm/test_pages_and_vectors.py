@@ -7,6 +7,7 @@ import hashlib
 import json
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -107,6 +108,29 @@ def test_wrappers_named_after_the_layout_keep_the_article(name, inner):
         assert main_text.main_text(page) == "A & B First long paragraph of the article, with text. Second one goes on."
 
 
+@pytest.mark.parametrize(
+    "broken", ["<a ", "<a \"", "<a '\"> ", "</b></div>", "<div>", "<div class=sidebar>", "<!-- ", "<p><script", "<", "<i class=\"x>"]
+)
+def test_long_broken_pages_take_little_time(broken):
+    started = time.process_time()
+    main_text.main_text(ARTICLE + broken * (1_000_000 // len(broken)))
+    main_text.main_text(broken * (1_000_000 // len(broken)) + ARTICLE)
+    assert time.process_time() - started < 60
+
+
+def test_stray_tags_and_quotes_change_nothing():
+    wanted = "A & B First long paragraph of the article, with text. Second one goes on."
+    for before in ("</div></section>", "<img alt='it's>", "<div></p></div>", "<a <a <a href=x></a>", "1 < 2 <", "<!-- > -->"):
+        assert main_text.main_text(f"<nav>{before}</nav>{ARTICLE}</footer>") == wanted
+    assert main_text.main_text(f"{ARTICLE}<!-- never closed") == wanted
+
+
+def test_no_pages_and_large_ids(spark):
+    given = pages(spark, [(2**60 + 1, None, "<p>é</p>"), (None, "u", None)])
+    assert sorted(map(repr, map(tuple, main_text.extract_main_text(given).collect()))) == ["(1152921504606846977, None, 'é', 1)", "(None, 'u', '', 0)"]
+    assert main_text.extract_main_text(given.limit(0)).collect() == []
+
+
 def test_other_text_longer_than_the_article_stays_out():
     # Made-up comments.
     comments = "<section id=comments>" + "<article class=comment><p>I do not agree with any of this at all.</p></article>" * 9 + "</section>"
