@@ -15,12 +15,16 @@ that is run again packs the same sequences.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import os
 from bisect import bisect_right, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from zlib import crc32
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +38,13 @@ CONTEXTS = (512, 1024, 2048)
 END_ID = 1
 #: Tokens that a task gathers before it packs them, and tokens of one step group.
 POOL_TOKENS, STEP_TOKENS = 2_000_000, 32 * 2048
+#: What tokens at the end of a word end with, and words that are encoded together.
+WORD_END, JOINED_WORDS = "</w>", 500
 #: Words whose ids a worker remembers, twice: the latest ones and those before.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
-PIECE_SCHEMA = (
-    "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_group long"
-)
+_PLACE = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, context int, step_group long"
+_TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
 
 
 class WordEncoder:
@@ -51,27 +56,43 @@ class WordEncoder:
     """
 
     def __init__(self, path: str) -> None:
+        # A task has one core; the tokenizer's own threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.marks = {x: self._ids([x])[0] for x in ".,"}
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in x.ids]) for x in found]
+        """The ids of each word.
+
+        Words of letters only are encoded many at a time, which is quicker. Each must then have exactly one token that ends
+        a word; where the numbers differ, the words are encoded one by one like all others.
+        """
+        found: dict[str, bytes] = {}
+        plain = [word for word in words if word.isalpha()]
+        groups = [plain[at : at + JOINED_WORDS] for at in range(0, len(plain), JOINED_WORDS)]
+        for group, ids in zip(groups, self._encoded([" ".join(group) for group in groups]), strict=True):
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize
+            if len(ends) == len(group):
+                whole = ids.tobytes()
+                found.update((word, whole[start:end]) for word, (start, end) in zip(group, pairwise([0, *ends.tolist()]), strict=True))
+        others = [word for word in words if word not in found]
+        found.update((word, ids.tobytes()) for word, ids in zip(others, self._encoded(others), strict=True))
+        return [found[word] for word in words]
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        """Adds words to ``known``, from the older half of what was known where possible."""
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.older = {}, self.known
+        """Adds new words to ``known``, from the older half of what was known where possible."""
         known, older = self.known, self.older
-        stems = {w: w[:-1] if w[-1:] in self.marks and w[-2:-1].isalpha() else w for w in words if w not in known}
-        new = []
-        for stem in set(stems.values()):
-            if stem in older:
-                known[stem] = older[stem]
-            elif stem not in known:
-                new.append(stem)
+        stems = {w: w[:-1] if w[-1:] in self.marks and w[-2:-1].isalpha() else w for w in words}
+        known.update((stem, older[stem]) for stem in older.keys() & stems.values())
+        new = list(set(stems.values()).difference(known))
         known.update(zip(new, self._ids(new), strict=True))
         for word, stem in stems.items():
             if stem is not word:
@@ -79,9 +100,25 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
+        # Nothing here refers to itself, and looking for such garbage would go through all known words time and again.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
         split = [_lower(x).replace("\n", " ").split(" ") for x in texts]
-        self._learn(set().union(*split))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        found = [list(map(self.known.get, words)) for words in split]
+        unknown = [(i, at) for i, ids in enumerate(found) if None in ids for at, x in enumerate(ids) if x is None]
+        self._learn({split[i][at] for i, at in unknown})
+        for i, at in unknown:
+            found[i][at] = self.known[split[i][at]]
+        return [b"".join(ids) for ids in found]
 
 
 def _lower(text: str) -> str:
@@ -140,22 +177,19 @@ def step_groups(sizes: list[int], step_tokens: int = STEP_TOKENS) -> list[int]:
     return found
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """One row per piece of a document: its ids and its place in a sequence.
-
-    ``ids`` are little-endian unsigned 32-bit integers. A NULL or empty text
-    is only its end id; repeated rows and rows without an id are packed like
-    any other. ``sequence_id`` and ``step_group`` are unique over the table.
-    """
+def _pack(documents: DataFrame, tokenizer_path: str, described: str, describe: Callable[[bytes], tuple]) -> DataFrame:
+    """The places of all pieces, with the columns ``described`` that ``describe`` makes of their ids."""
+    schema = f"{_PLACE}, {described}"
+    names, types = zip(*(column.split() for column in schema.split(", ")), strict=True)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         encode, end = encoder(tokenizer_path).encode, END_ID.to_bytes(4, "little")
         ids: list[int | None] = []
         tokens: list[bytes] = []
         gathered = sequence = group = 0
 
-        def packed() -> pd.DataFrame:
+        def packed() -> pa.RecordBatch:
             nonlocal sequence, group
             sequences = pack([len(t) // 4 for t in tokens])
             groups = step_groups([sum(p[2] for p in parts) for _, parts in sequences])
@@ -164,46 +198,43 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
                 offset = 0
                 for document, start, size in parts:
                     whole = tokens[document]
-                    piece = whole[4 * start : 4 * (start + size)]
-                    rows.append(
-                        (ids[document], start, piece, len(whole) // 4, first + sequence, offset, context, first + group + step)
-                    )
+                    place = (ids[document], start, len(whole) // 4, first + sequence, offset, context, first + group + step)
+                    rows.append(place + describe(whole[4 * start : 4 * (start + size)]))
                     offset += size
                 sequence += 1
             group += max(groups, default=-1) + 1
-            found = pd.DataFrame(rows, columns=[x.split()[0] for x in PIECE_SCHEMA.split(", ")])
-            return found.astype({"doc_id": "Int64"})
+            values = zip(*rows, strict=True)
+            return pa.RecordBatch.from_arrays([pa.array(v, _TYPES[t]) for v, t in zip(values, types, strict=True)], names)
 
         for batch in batches:
-            texts = [x or "" for x in batch["text"]]
-            names = [None if pd.isna(x) else int(x) for x in batch["doc_id"]]
-            for at in range(0, len(texts), 256):
-                found = encode(texts[at : at + 256])
-                tokens += [x + end for x in found]
-                ids += names[at : at + 256]
-                gathered += sum(map(len, found)) // 4
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                tokens += [x + end for x in encode([x or "" for x in part.column(1).to_pylist()])]
+                ids += part.column(0).to_pylist()
+                gathered += sum(map(len, tokens[-part.num_rows :])) // 4
                 if gathered >= POOL_TOKENS:
                     yield packed()
                     ids, tokens, gathered = [], [], 0
         if tokens:
             yield packed()
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PIECE_SCHEMA)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+
+
+def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """One row per piece of a document: its ids and its place in a sequence.
+
+    ``ids`` are little-endian unsigned 32-bit integers. A NULL or empty text
+    is only its end id; repeated rows and rows without an id are packed like
+    any other. ``sequence_id`` and ``step_group`` are unique over the table.
+    """
+    return _pack(documents, tokenizer_path, "ids binary", lambda ids: (ids,))
 
 
-def with_digests(pieces: DataFrame) -> DataFrame:
-    """Pieces with their length and a checksum in place of the ids themselves."""
-    return pieces.select(
-        "doc_id",
-        "start",
-        (F.octet_length("ids") / 4).cast("long").alias("length"),
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-        "context",
-        "step_group",
-    )
+def piece_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The pieces of :func:`pack_documents` with their length and a checksum in place of the ids themselves."""
+    digests = "length long, ids_crc32 long"
+    return _pack(documents, tokenizer_path, digests, lambda ids: (len(ids) // 4, crc32(ids)))
 
 
 def default_tokenizer() -> str:
@@ -213,4 +244,4 @@ def default_tokenizer() -> str:
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of ``documents`` packed into sequences, with a checksum per piece."""
-    return with_digests(pack_documents(corpus.table(spark, data_dir, "documents"), default_tokenizer()))
+    return piece_digests(corpus.table(spark, data_dir, "documents"), default_tokenizer())

@@ -11,6 +11,8 @@ expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,37 +36,54 @@ KINDS = ("assign", "access", "hex", "random")
 MASK = "[secret]"
 
 
+#: Matches handled together. A text may hold thousands, and an array grows by being copied.
+GROUP = 100
+#: Characters masked together, at least; texts are cut into at most MASKED_PARTS parts.
+MASKED_CHARS, MASKED_PARTS = 10_000, 100
+
+_SPANS = "array<struct<start:int,stop:int,order:int,found:string>>"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _grouped(items: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of every ``GROUP`` neighbouring items."""
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(GROUP))).otherwise(F.expr("array()").cast("array<int>"))
+    return F.transform(starts, lambda at: _let(F.slice(items, at, GROUP), use))
+
+
 def _spans(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches as (start, stop, order, found), in code points.
 
     Matches and the stretches between them alternate, so their lengths add up
-    to the positions.
+    to the positions: first within groups of matches, then over the groups.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    order = KINDS.index(kind)
-    return F.when(
-        F.regexp_like(text, F.lit(pattern)),
-        F.aggregate(
-            F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("gap")),
-            F.expr("named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,stop:int,order:int,found:string>>))"),
-            lambda done, x: F.struct(
-                (done["at"] + F.length(x["gap"]) + F.length(x["found"])).alias("at"),
-                F.concat(
-                    done["spans"],
-                    F.array(
-                        F.struct(
-                            (done["at"] + F.length(x["gap"])).alias("start"),
-                            (done["at"] + F.length(x["gap"]) + F.length(x["found"])).alias("stop"),
-                            F.lit(order).alias("order"),
-                            x["found"].alias("found"),
-                        )
-                    ),
-                ).alias("spans"),
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")
+    matches = F.filter(F.arrays_zip(found, F.split(text, pattern, -1).alias("gap")), lambda x: x["found"].isNotNull())
+    order = F.lit(KINDS.index(kind))
+    empty = lambda kind: F.struct(F.lit(0).alias("at"), F.expr("array()").cast(kind).alias("spans"))
+
+    def after(done: Column, x: Column) -> Column:
+        start = done["at"] + F.length(x["gap"])
+        stop = start + F.length(x["found"])
+        span = F.struct(start.alias("start"), stop.alias("stop"), order.alias("order"), x["found"].alias("found"))
+        return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+
+    def behind(done: Column, group: Column) -> Column:
+        moved = F.transform(
+            group["spans"],
+            lambda x: F.struct(
+                (x["start"] + done["at"]).alias("start"), (x["stop"] + done["at"]).alias("stop"), x["order"].alias("order"), x["found"].alias("found")
             ),
-            lambda done: done["spans"],
-        ),
-    ).otherwise(F.expr("cast(array() as array<struct<start:int,stop:int,order:int,found:string>>)"))
+        )
+        return F.struct((done["at"] + group["at"]).alias("at"), F.concat(done["spans"], F.array(moved)).alias("spans"))
+
+    placed = _let(matches, lambda all_: _grouped(all_, lambda group: F.aggregate(group, empty(_SPANS), after)))
+    joined = F.aggregate(placed, empty(f"array<{_SPANS}>"), behind, lambda done: F.flatten(done["spans"]))
+    return F.when(F.regexp_like(text, F.lit(pattern)), joined).otherwise(F.expr("array()").cast(_SPANS))
 
 
 def scan(documents: DataFrame) -> DataFrame:
@@ -81,8 +100,18 @@ def scan(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"base_spans": base, "strings": _spans(text, CANDIDATE, "random")})
 
 
-def _overlaps(spans: Column, x: Column) -> Column:
-    return F.exists(spans, lambda b: (b["start"] < x["stop"]) & (x["start"] < b["stop"]))
+def _with_cover(spans: Column, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``use`` of a test whether a span overlaps one of the sorted ``spans``, which looks into few groups of them."""
+    groups = _grouped(
+        spans,
+        lambda group: F.struct(
+            F.array_min(F.transform(group, lambda b: b["start"])).alias("start"),
+            F.array_max(F.transform(group, lambda b: b["stop"])).alias("stop"),
+            group.alias("spans"),
+        ),
+    )
+    meets = lambda a, b: (a["start"] < b["stop"]) & (b["start"] < a["stop"])
+    return _let(groups, lambda all_: use(lambda x: F.exists(all_, lambda g: meets(g, x) & F.exists(g["spans"], lambda b: meets(b, x)))))
 
 
 def _code(text: Column, at: Column) -> Column:
@@ -105,9 +134,11 @@ def train(scanned: DataFrame) -> list[float]:
     at all.
     """
     size = len(ALPHABET)
-    samples = scanned.select("base_spans", F.explode("strings").alias("s")).select(
-        _overlaps(F.col("base_spans"), F.col("s")).alias("random"), F.explode(_pairs(F.col("s.found"))).alias("pair")
+    labelled = _with_cover(
+        F.col("base_spans"),
+        lambda covered: F.transform("strings", lambda x: F.struct(covered(x).alias("random"), x["found"].alias("found"))),
     )
+    samples = scanned.select(F.inline(labelled)).select("random", F.explode(_pairs(F.col("found"))).alias("pair"))
     seen = samples.groupBy("pair").agg(F.count_if("random").alias("random"), F.count_if(~F.col("random")).alias("plain"))
     same_first, same_second = f"(PARTITION BY id DIV {size})", f"(PARTITION BY id % {size})"
 
@@ -127,7 +158,7 @@ def find_secrets(scanned: DataFrame, ratios: list[float]) -> DataFrame:
     table = F.split(F.lit(" ".join(f"{x:.5f}" for x in ratios)), " ").cast("array<double>")
     score = lambda text: F.aggregate(_pairs(text), F.lit(0.0), lambda total, p: total + F.get(table, p))
     base = F.col("base_spans")
-    random = F.filter("strings", lambda x: ~_overlaps(base, x) & (score(x["found"]) >= LEAST_RATIO))
+    random = _with_cover(base, lambda covered: F.filter("strings", lambda x: ~covered(x) & (score(x["found"]) >= LEAST_RATIO)))
     return scanned.withColumn("spans", F.array_sort(F.concat(base, random))).drop("strings")
 
 
@@ -136,27 +167,46 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(kinds, x["order"]), x["start"], x["stop"])), ",")
 
 
-def mask_secrets(documents: DataFrame) -> DataFrame:
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with a mark in place of each stretch that the sorted ``spans`` cover, put together from its parts."""
+
+    def part(start: Column, size: Column, spans: Column) -> Column:
+        here = F.filter(spans, lambda x: (x["start"] < start + size) & (x["stop"] > start))
+        inside = lambda whole, since, count: F.substring(whole, since - start + 1, count)
+        return _let(
+            F.substring(text, start + 1, size),
+            lambda whole: F.aggregate(
+                here,
+                F.struct(start.alias("at"), F.lit("").alias("out")),
+                lambda done, x: F.struct(
+                    F.greatest(done["at"], x["stop"]).alias("at"),
+                    F.when(x["start"] < done["at"], done["out"])
+                    .otherwise(F.concat(done["out"], inside(whole, done["at"], x["start"] - done["at"]), F.lit(MASK)))
+                    .alias("out"),
+                ),
+                lambda done: F.concat(done["out"], inside(whole, done["at"], size)),
+            ),
+        )
+
+    size = F.greatest(F.lit(MASKED_CHARS), F.ceil(F.length(text) / MASKED_PARTS).cast("int"))
+    return _let(
+        F.struct(size.alias("size"), spans.alias("spans")),
+        lambda by: F.array_join(
+            F.transform(F.sequence(F.lit(0), F.length(text), by["size"]), lambda start: part(start, by["size"], by["spans"])), ""
+        ),
+    )
+
+
+def mask_secrets(documents: DataFrame, folder: str | None = None) -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by a mark and ``n_chars`` counted anew.
 
-    Texts without secrets, NULL ones included, stay as they are.
+    Texts without secrets, NULL ones included, stay as they are, and so do repeated rows. What the scan finds is
+    stored, as both the models and the masking need it.
     """
     whole = documents.select(F.struct(*documents.columns).alias("document"), "text")
     text = F.col("text")
-    masked = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda done, x: F.struct(
-            F.greatest(done["at"], x["stop"]).alias("at"),
-            F.when(x["start"] < done["at"], done["out"])
-            .otherwise(F.concat(done["out"], F.substring(text, done["at"] + 1, x["start"] - done["at"]), F.lit(MASK)))
-            .alias("out"),
-        ),
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    changed = find_secrets(scan(whole), train(scan(whole))).withColumn(
-        "text", F.when(F.size("spans") > 0, masked).otherwise(text)
-    )
+    scanned = corpus.store(scan(whole), folder or corpus.run_folder(documents.sparkSession, "masked"), "scanned")
+    changed = find_secrets(scanned, train(scanned)).withColumn("text", F.when(F.size("spans") > 0, _masked(text, F.col("spans"))).otherwise(text))
     new = {"text": text}
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
@@ -165,7 +215,7 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and positions of secrets for every row of ``documents``."""
+    """Counts and positions of secrets for every row of ``documents``, repeated ones too; a NULL text has none."""
     documents = corpus.table(spark, data_dir, "documents").select(F.col("doc_id").cast("long"), "text")
     scanned = corpus.store(scan(documents).drop("text"), corpus.run_folder(spark, "secrets"), "scanned")
     count = lambda kind: F.size(F.filter("base_spans", lambda x: x["order"] == KINDS.index(kind))).cast("long")
