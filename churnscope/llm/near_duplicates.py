@@ -225,10 +225,12 @@ def near_duplicate_groups(documents: DataFrame, folder: str | None = None, perce
     """
     spark = documents.sparkSession
     folder = folder or corpus.run_folder(spark, "near-duplicates")
+    # Ids travel as text: beside NULLs, pandas would hold them as floating-point numbers.
+    found = documents.select(F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(
+        lambda batches: _features(batches, percent), "doc_id string, n_shingles long, set_id string, bands array<long>"
+    )
     features = corpus.store(
-        documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-            lambda batches: _features(batches, percent), "doc_id long, n_shingles long, set_id string, bands array<long>"
-        ),
+        found.withColumn("doc_id", F.col("doc_id").cast("long")),
         folder,
         "features",
     )

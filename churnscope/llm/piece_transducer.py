@@ -116,10 +116,10 @@ class Transducer:
     def encode_word(self, word: str) -> bytes:
         """Little-endian 32-bit ids of a normalised word.
 
-        A word with a full stop or comma shares the path of the word without
-        it, where the boundary between them stands.
+        A word with one full stop or comma behind it shares the path of the
+        word without it, where the boundary between them stands.
         """
-        if self.merges and word[-1] in ".," and len(word) > 2:
+        if self.merges and word[-1] in ".," and len(word) > 2 and word[-2] not in ".,":
             before = self.words.get(word[:-1])
             if before is None:
                 before = self.words[word[:-1]] = self.encode_word(word[:-1])
@@ -175,9 +175,11 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
                 same = [found.decode(i) == (x or "") for i, x in zip(ids, part["text"], strict=True)]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "n_pieces": [len(i) // 4 for i in ids], "ids": ids, "round_trip": same})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        run, "doc_id long, n_pieces long, ids binary, round_trip boolean"
+    # Ids travel as text: beside NULLs, pandas would hold them as floating-point numbers.
+    found = documents.select(F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(
+        run, "doc_id string, n_pieces long, ids binary, round_trip boolean"
     )
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ from churnscope.llm import corpus, vectors
 LEAF_ROWS = 128
 #: Components are multiplied by this and rounded down, which makes scores exact integers.
 SCALE = 256
+#: Scaled components are limited to this, so that no product or sum overflows.
+LARGEST_COMPONENT = 1e150
 
 
 class Tree:
@@ -85,13 +87,16 @@ def largest_products(embeddings: DataFrame, queries, k: int, folder: str | None
     Scores are over the scaled and rounded components. Vectors that are NULL,
     not finite or of another length than most take no part, and neither do
     rows without an id. Rows that repeat an id count once when they score
-    alike, and are never found by that id's query.
+    alike, and are never found by that id's query. Scores are exact up to
+    2^53; larger ones are rounded like doubles and end at the limits of a long.
     """
     folder = folder or corpus.run_folder(embeddings.sparkSession, "product-search")
 
     def block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in vectors.gather(batches):
-            x, ids, asked = np.floor(SCALE * np.stack(batch["embedding"].to_numpy())), batch["vec_id"].to_numpy(), batch["asked"].to_numpy(bool)
+            with np.errstate(over="ignore"):
+                x = np.clip(np.floor(SCALE * np.stack(batch["embedding"].to_numpy())), -LARGEST_COMPONENT, LARGEST_COMPONENT)
+            ids, asked = batch["vec_id"].to_numpy(), batch["asked"].to_numpy(bool)
             found = [{"kind": "rows"} | vectors.pack(ids, x)]
             if asked.any():
                 found.append({"kind": "queries"} | vectors.pack(ids[asked], x[asked]))
@@ -110,7 +115,7 @@ def largest_products(embeddings: DataFrame, queries, k: int, folder: str | None
                     best = built[1].search(int(asking[i]), q[i], bound, k, floor[i])
                     if len(best) == k:
                         limits[i] = best[0][0]
-                    found += [(int(asking[i]), -v, int(s)) for s, v in best]
+                    found += [(int(asking[i]), -v, max(-(2**63), min(int(s), 2**63 - 1))) for s, v in best]
                 yield pd.DataFrame(
                     {
                         "found": [[{"query_id": a, "vec_id": b, "score": c} for a, b, c in found]],
@@ -126,10 +131,12 @@ def largest_products(embeddings: DataFrame, queries, k: int, folder: str | None
     asking = blocks.where("kind = 'queries'").select(
         F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), F.lit(None).cast("binary").alias("q_floor")
     )
-    # The query set meets all rows block by block: a pair below is one block of queries and one shard.
+    # The query set meets all rows block by block: a pair below is one block of queries and one shard. Tasks read
+    # both from storage, so pairs are never moved, and take a shard's queries one after the other, as building its
+    # tree takes longest.
     first = asking.join(shards.limit(1)).select(pair_columns).mapInPandas(search, pair_schema)
     informed = corpus.store(first.drop("found"), folder, "queries")
-    found = informed.join(shards).select(pair_columns).repartition("ids").mapInPandas(search, pair_schema)
+    found = shards.hint("shuffle_replicate_nl").join(informed).select(pair_columns).mapInPandas(search, pair_schema)
     return vectors.nearest_first(found.select(F.inline("found")), k, F.desc("score"))
 
 

@@ -172,10 +172,12 @@ def model_path():
 
 def test_pieces_equal_the_library_encoder(spark, data_root, model_path):
     texts = [r.text for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text").collect()]
-    texts += ["", None, "  two  spaces ", "日本 😀 naïve\n\n\tx", "Inc., etc... 3.14", "a,b.c", "word " * 3000]
-    given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    texts += ["", None, "  two  spaces ", "日本 😀 naïve\n\n\tx", "Inc., etc... 3.14", "a,b.c", "word " * 3000, "Contents " + "." * 100_000 + " 5", ",." * 500 + "x"]
+    texts += texts[-1:]
+    given = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, n_pieces int")
     rows = {r.doc_id: r for r in piece_transducer.encode_documents(given, model_path).collect()}
     library = SentencePieceProcessor(model_file=model_path)
+    assert piece_transducer.encode_documents(given.limit(0), model_path).collect() == []
     for i, text in enumerate(texts):
         assert np.frombuffer(rows[i].ids, "<i4").tolist() == library.encode(text or "")
         assert rows[i].round_trip
@@ -204,6 +206,13 @@ def test_largest_products_are_exact(spark, scratch_dir, monkeypatch):
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in rows) == wanted
 
 
+def test_products_of_huge_components(spark, scratch_dir):
+    rows = [(0, [1e308, -1e200]), (1, [1e308, 1.0]), (2, [-1e308, 0.0]), (3, [1.0, 0.0])]
+    given = spark.createDataFrame([(*r, 9) for r in rows], "vec_id long, embedding array<double>, score int")
+    found = product_search.largest_products(given, F.col("vec_id") == 0, 3, scratch_dir).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(1, 2**63 - 1), (3, 2**63 - 1), (2, -(2**63))]
+
+
 def test_nearest_neighbours_reach_their_recall(spark, scratch_dir):
     x, given = vector_rows(spark)
     rows = partition_search.nearest_neighbours(given, F.col("vec_id") % 100 == 0, 10, scratch_dir).collect()
