@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions import exact_double_mean, normalize_status, pct
 from churnscope.functions.rows import one_per_delivery
+from churnscope.operators import risk
 
 PAYMENT_STATUSES = ("Paid", "Late", "Partial", "Default")
 
@@ -178,3 +179,36 @@ def monthly_revenue_movement(billing: DataFrame) -> DataFrame:
         F.coalesce(F.lag("customers").over(order), zero).cast("long").alias("opening_customers"),
         "lost_customers",
     ).orderBy("billing_month")
+
+
+#: Weight of the payment history in the risk score, in hundredths.
+PAYMENT_HISTORY_WEIGHT = 10
+
+
+def payment_risk_factor(scores: DataFrame, billing: DataFrame) -> DataFrame:
+    """The risk scores with payment history as an eighth factor, from the shares of defaulted and late bills.
+
+    A customer without bills has shares of 0. The factor is 10 if more than a quarter of the bills defaulted, 6 if any did or
+    more than half were late, 3 if any was late, else 0. It only adds to the weighted sum, so no score falls.
+    """
+    of_status = lambda status: F.count_if(F.col("status") == status)
+    bills = (
+        _bills(billing.where(F.col("customer_id").isNotNull()).select("billing_id", "customer_id", "payment_status"))
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("bills"), of_status("Default").alias("defaulted"), of_status("Late").alias("late"))
+    )
+    joined = scores.join(bills, "customer_id", "left").fillna(0, ["bills", "defaulted", "late"])
+    bills, defaulted, late = F.col("bills"), F.col("defaulted"), F.col("late")
+    factor = (
+        F.when(4 * defaulted > bills, 10).when((defaulted > 0) | (2 * late > bills), 6).when(late > 0, 3).otherwise(0).cast("int")
+    )
+    share = lambda part: F.coalesce(exact_double_mean(part, bills), F.lit(0.0))
+    with_factor = joined.withColumns(
+        {"default_share": share(defaulted), "late_share": share(late), "risk_payment_history_factor": factor}
+    )
+    weights = {**risk.WEIGHTS, "risk_payment_history_factor": PAYMENT_HISTORY_WEIGHT}
+    added = ("default_share", "late_share", "risk_payment_history_factor")
+    at = risk.SCORE_COLUMNS.index("previously_churned")
+    return risk.add_risk_category(risk.risk_score(with_factor, weights)).select(
+        *risk.SCORE_COLUMNS[:at], *added, *risk.SCORE_COLUMNS[at:]
+    )

@@ -9,12 +9,14 @@ rows whose ``churned`` is NULL count in totals only.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions import ladder, mean_money, pct, tenure_group
 from churnscope.functions.bands import TENURE_GROUP_ORDER
+from churnscope.functions.exact import ratio_2dp
 
 
 def churned_count() -> Column:
@@ -90,6 +92,27 @@ def churn_share_by_tenure(base: DataFrame) -> DataFrame:
     ).orderBy(order)
 
 
+def contract_churn_ratios(base: DataFrame, contracts: Sequence[str] = ("Monthly", "1 Year", "2 Year")) -> DataFrame:
+    """How many times more customers churn on one contract type than on another, for every ordered pair.
+
+    One aggregate row holds all counts. The ratio comes from the unrounded rates; it is NULL if a type has no
+    customers or nobody churned on ``compared_with``.
+    """
+    on = lambda contract: F.col("contract_type") == contract
+    counts = base.agg(
+        *[F.count_if(on(c)).alias(f"n{i}") for i, c in enumerate(contracts)],
+        *[F.count_if(on(c) & (F.col("churned") == F.lit(True))).alias(f"c{i}") for i, c in enumerate(contracts)],
+    )
+    whole = lambda name: F.col(name).cast("decimal(18,0)")
+
+    def ratio(i: int, j: int) -> Column:
+        return ratio_2dp(whole(f"c{i}") * whole(f"n{j}") * 100, whole(f"n{i}") * whole(f"c{j}"), 20)
+
+    pairs = [(i, j) for i in range(len(contracts)) for j in range(len(contracts)) if i != j]
+    names = lambda i, j: (F.lit(contracts[i]).alias("contract_type"), F.lit(contracts[j]).alias("compared_with"))
+    return counts.select(F.inline(F.array(*[F.struct(*names(i, j), ratio(i, j).alias("churn_ratio")) for i, j in pairs])))
+
+
 def churn_by_contract_and_tenure(base: DataFrame) -> DataFrame:
     """Churn rate per contract type and tenure band, to see where short tenure and contract interact.
 

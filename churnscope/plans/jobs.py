@@ -157,6 +157,10 @@ def run_churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.churn_by_contract(base(spark, data_dir))
 
 
+def run_contract_churn_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.contract_churn_ratios(base(spark, data_dir))
+
+
 def run_churn_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.churn_by_tenure(base(spark, data_dir))
 
@@ -341,6 +345,10 @@ def run_payment_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     return bill.payment_behavior(sources.billing(spark, data_dir))
 
 
+def run_payment_risk_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bill.payment_risk_factor(scores(spark, data_dir), sources.billing(spark, data_dir))
+
+
 def run_outstanding_by_risk_category(spark: SparkSession, data_dir: str) -> DataFrame:
     balances = bill.billing_outstanding_balance(sources.billing(spark, data_dir))
     return bill.outstanding_by_risk_category(balances, scores(spark, data_dir))
@@ -425,6 +433,10 @@ def run_active_customer_extract(spark: SparkSession, data_dir: str) -> DataFrame
     return tables.active_customer_extract(base(spark, data_dir), stored(spark, data_dir, "extract", "active_customers"))
 
 
+def run_active_tenure_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.active_tenure_extract(base(spark, data_dir), stored(spark, data_dir, "extract", "active_tenure"))
+
+
 def run_daily_retention_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.plans.daily import daily_retention_run
 
@@ -568,6 +580,12 @@ def run_churn_reason_topic_summary(spark: SparkSession, data_dir: str) -> DataFr
     return topics.topic_summary(topics.churn_reason_topics(base(spark, data_dir)))
 
 
+def run_assign_churn_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.operators import generate
+
+    return generate.assign_churn_details(sources.customers(spark, data_dir))
+
+
 def run_generate_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.operators import generate
 

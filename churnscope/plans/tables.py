@@ -143,6 +143,18 @@ def active_customer_extract(base: DataFrame, path: str) -> DataFrame:
     )
 
 
+def active_tenure_extract(base: DataFrame, path: str) -> DataFrame:
+    """Active customers' tenure, clustered by id: looking up one subscriber reads one file."""
+    return clustered_extract(
+        base,
+        path,
+        [F.col("customer_id").asc_nulls_last(), F.col("tenure_months").asc_nulls_last()],
+        columns=["customer_id", "tenure_months"],
+        where=F.col("churned") == F.lit(False),
+        tie_breaker=None,
+    )
+
+
 def early_churners_extract(base: DataFrame, path: str, months: int = 6) -> DataFrame:
     """Stores the early churners (churned with tenure below ``months``)."""
     return write_table(early_churners(base, months), path)

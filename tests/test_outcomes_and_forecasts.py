@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnscope import schemas, sources
 from churnscope.functions.order import with_nearest
-from churnscope.operators import backtest, billing, changes, forecast, shifts, usage_ids, value
+from churnscope.operators import backtest, billing, changes, forecast, generate, metrics, risk, shifts, usage_ids, value
 from churnscope.plans import jobs, tables
 from churnscope.plans.storage import write_table
 
@@ -264,3 +264,49 @@ def test_change_points(spark):
     # Daily sums 1, 1, 1, 3, 3, 3, 3.5: the means 1 and 3.125 leave 0.1875 of 7.9286.
     found = rows(shifts.usage_change_points(spark.createDataFrame(usage, schemas.USAGE)))
     assert found == [("A", dt.date(2026, 1, 5), 3, 4, 1.0, 3.125, D("0.9764"))]
+
+
+def test_churn_ratios_of_contracts(spark):
+    people = [("Monthly", True), ("Monthly", True), ("Monthly", False), ("1 Year", True), ("1 Year", False), ("1 Year", None), ("2 Year", False), (None, True), ("monthly", True)]
+    base = spark.createDataFrame(people, "contract_type string, churned boolean")
+    assert by_key(metrics.contract_churn_ratios(base)) == [
+        ("1 Year", "2 Year", None), ("1 Year", "Monthly", D("0.50")), ("2 Year", "1 Year", D("0.00")), ("2 Year", "Monthly", D("0.00")),
+        ("Monthly", "1 Year", D("2.00")), ("Monthly", "2 Year", None),
+    ]
+    assert {r.churn_ratio for r in metrics.contract_churn_ratios(base.limit(0)).collect()} == {None}
+
+
+def test_payment_history_raises_the_score(spark, people):
+    usage = spark.createDataFrame([], schemas.USAGE)
+    scores = risk.customer_risk_scores(people, usage, JUNE).where("customer_id IN ('stays', 'leaves', 'new', 'not yet')")
+    statuses = {"stays": ["DEFAULT", "Paid", None, "x"], "leaves": [" late", "Late", "Paid"], "new": ["Default", "Default", "Late"]}
+    given = [(c, s) for c, found in statuses.items() for s in found]
+    bills = [(i, c, None, None, None, s, None) for i, (c, s) in enumerate(given)]
+    found = billing.payment_risk_factor(scores, spark.createDataFrame(bills * 2, schemas.BILLING))
+    assert by_key(found.select("customer_id", "default_share", "late_share", "risk_payment_history_factor")) == [
+        ("leaves", 0.0, pytest.approx(2 / 3), 6), ("new", pytest.approx(2 / 3), pytest.approx(1 / 3), 10), ("not yet", 0.0, 0.0, 0), ("stays", 0.25, 0.0, 6)
+    ]
+    before = {r.customer_id: r.final_risk_score for r in scores.collect()}
+    after = {r.customer_id: r.final_risk_score for r in found.collect()}
+    assert {c: after[c] - before[c] for c in after} == {"leaves": 1, "new": 1, "not yet": 0, "stays": 1}
+
+
+def test_churn_details_fit_signup_and_tenure(spark):
+    people = spark.createDataFrame(
+        [
+            customer("A", None, 1, None, None, "2024-01-31", True, "2020-01-01", "x"), customer("B", None, -1, None, None, "2024-03-31", True),
+            customer("C", None, None, None, None, "2024-03-31", True, "2020-01-01"), customer("D", None, 1, None, None, "2024-01-31", None, "2020-01-01", "x"),
+            customer("A", None, 2, None, None, "2024-01-31", True),
+        ],
+        schemas.CUSTOMERS,
+    )
+    found = generate.assign_churn_details(people)
+    assert found.columns == people.columns
+    assert sorted((r.customer_id, str(r.churn_date)) for r in found.collect()) == [
+        ("A", "2024-02-29"), ("A", "2024-03-31"), ("B", "2024-02-29"), ("C", "None"), ("D", "2020-01-01")
+    ]
+    assert len({r.churn_reason for r in found.where("customer_id = 'A'").collect()}) == 1
+    assert found.where("customer_id = 'D'").first().churn_reason == "x"
+    many = spark.range(20_000).selectExpr("concat('CUST', id) AS customer_id", "true AS churned", "date'2024-01-01' AS signup_date", "3 AS tenure_months", "date'2024-01-01' AS churn_date", "'' AS churn_reason")
+    shares = [r["count"] / 20_000 for r in generate.assign_churn_details(many).groupBy("churn_reason").count().collect()]
+    assert len(shares) == 7 and all(abs(x - 1 / 7) < 5 * (6 / 49 / 20_000) ** 0.5 for x in shares)
