@@ -41,7 +41,8 @@ def title_case(col: Column) -> Column:
             F.concat(_recased(F.upper, F.substring(r, 1, 1)), _recased(F.lower, F.substring(r, 2, 1 << 30))),
         ).otherwise(r),
     )
-    return F.when(col.isNotNull(), F.array_join(cased, ""))
+    # Nearly all texts are English words with spaces between them, for which the built-in does the same.
+    return F.when(col.rlike("^[A-Za-z ]*$"), F.initcap(col)).when(col.isNotNull(), F.array_join(cased, ""))
 
 
 def normalize_status(col: Column, statuses: tuple[str, ...]) -> Column:

@@ -310,3 +310,41 @@ def test_churn_details_fit_signup_and_tenure(spark):
     many = spark.range(20_000).selectExpr("concat('CUST', id) AS customer_id", "true AS churned", "date'2024-01-01' AS signup_date", "3 AS tenure_months", "date'2024-01-01' AS churn_date", "'' AS churn_reason")
     shares = [r["count"] / 20_000 for r in generate.assign_churn_details(many).groupBy("churn_reason").count().collect()]
     assert len(shares) == 7 and all(abs(x - 1 / 7) < 5 * (6 / 49 / 20_000) ** 0.5 for x in shares)
+
+
+def test_bills_are_loaded_once_and_typed(spark, scratch_dir):
+    raw = [(1, "A", "2026-01-01", 10.5, None, " Paid ", None), (1, "A", "2026-01-01", 10.5, None, " Paid ", None), (2, None, None, None, 3.0, None, "2026-02-03")]
+    spark.createDataFrame(raw, "billing_id long, customer_id string, billing_month string, amount_due double, amount_paid double, payment_status string, payment_date string").select(
+        "billing_id", "customer_id", F.to_date("billing_month").alias("billing_month"), F.col("amount_due").cast("decimal(10,2)"),
+        F.col("amount_paid").cast("decimal(10,2)"), "payment_status", F.to_date("payment_date").alias("payment_date"), F.lit("extra").alias("note"),
+    ).write.parquet(f"{scratch_dir}/raw")
+    for _ in range(2):
+        loaded = sources.load_billing(spark, f"{scratch_dir}/raw", f"{scratch_dir}/bills")
+        assert [f.dataType for f in loaded.schema] == [f.dataType for f in schemas.BILLING] and loaded.columns == schemas.BILLING.names
+        assert by_key(loaded) == [(1, "A", day("2026-01-01"), D("10.50"), None, " Paid ", None), (2, None, None, None, D("3.00"), None, day("2026-02-03"))]
+    too_long = spark.createDataFrame([(3, "A", None, None, None, "x" * 500, None)], schemas.BILLING)
+    too_long.write.parquet(f"{scratch_dir}/long")
+    with pytest.raises(Exception, match="payment_status longer than"):
+        sources.load_billing(spark, f"{scratch_dir}/long", f"{scratch_dir}/none")
+
+
+def test_profiles_and_declining_targets(spark):
+    base = spark.createDataFrame(
+        [
+            customer("A", "Monthly", 5, "60.00", "Cash", "2026-01-01", False, age=24), customer("B", "2 Year", 24, "70.00", "Cash", "2024-06-01", True, age=50),
+            customer(None, "Monthly", 5, "60.00", "Cash", "2026-01-01", False), customer("C", "Monthly", 1, "20.00", None, "2026-05-01", False),
+        ],
+        schemas.CUSTOMERS,
+    )
+    usage = spark.createDataFrame([used(1, "A", "2026-06-01", 4, "3.00"), used(2, "A", "2026-06-03", 5, None)], schemas.USAGE)
+    behavior = risk.customer_behavior(base, usage, JUNE)
+    scores = risk.score_behavior(behavior, JUNE)
+    # A: 2.25 + 1.60 + 1.20 + 0.25; B: 0.25 + 0.20 + 1.20 + 0.50; C: 2.25 + 2.00 + 1.20 + 0.50.
+    assert by_key(risk.customer_profile(base, behavior, scores)) == [
+        ("A", "18-24", "New (<6 months)", "Monthly", "Cash", D("60.00"), False, 2, 4.5, 3.0, day("2026-06-03"), 5, "Medium"),
+        ("B", "50+", "Loyal (2+ years)", "2 Year", "Cash", D("70.00"), True, 0, 0.0, 0.0, None, 2, "Low"),
+        ("C", "50+", "New (<6 months)", "Monthly", None, D("20.00"), False, 0, 0.0, 0.0, None, 6, "High"),
+    ]
+    declining = spark.createDataFrame([("A", D("-20.00")), ("B", D("-30.00")), ("C", D("-11.00")), ("X", D("-99.00"))], "customer_id string, avg_monthly_decline decimal(12,2)")
+    assert rows(risk.declining_high_risk_targets(declining, scores, base)) == [("C", D("-11.00"), 6, "High", D("20.00"))]
+    assert rows(risk.declining_high_risk_targets(declining, scores, base, 5)) == [("A", D("-20.00"), 5, "Medium", D("60.00")), ("C", D("-11.00"), 6, "High", D("20.00"))]

@@ -74,10 +74,10 @@ def test_share_of_churn_by_tenure(spark):
 
 
 def test_title_case_changes_nothing_twice(spark):
-    texts = ["ßa", "xİb", "o'brien slow-network", "ǆ é", ""]
+    texts = ["ßa", "xİb", "o'brien slow-network", "ǆ é", "", "  slow  NETWORK bad", "3g NETWORK"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     once = df.select(title_case(df.t).alias("t"))
-    assert [r.t for r in once.collect()] == ["ßa", "Xİb", "O'Brien Slow-Network", "Ǆ É", ""]
+    assert [r.t for r in once.collect()] == ["ßa", "Xİb", "O'Brien Slow-Network", "Ǆ É", "", "  Slow  Network Bad", "3g Network"]
     assert once.select(title_case(once.t).alias("t")).collect() == once.collect()
 
 
