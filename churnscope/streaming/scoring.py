@@ -1,11 +1,12 @@
 """Risk scores kept current from the usage stream, and first-time Critical alerts.
 
-The stream keeps each customer's 90-day usage aggregates as streaming
-state (update mode). Every micro-batch re-scores only the customers it
-touched, joining them to the cleaned customer table, and writes their rows as
-that batch's version of the score table. The initial version scores every
-customer with no usage, so customers that never appear in the stream keep a
-score.
+Each micro-batch stores what its new rows add to the usage of the customers it
+touched, sums that up for these customers, re-scores them against the cleaned
+customer table, and writes their rows as that batch's version of the score
+table. Rows delivered before are recognised by what is stored (see
+:func:`churnscope.streaming.common.append_new`), so no streaming state is kept.
+The initial version scores every customer with no usage, so customers that
+never appear in the stream keep a score.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope import schemas
+from churnscope.functions import exact_double_mean
 from churnscope.operators import risk
-from churnscope.streaming.common import BATCH_COLUMN, read_latest, read_stream, run, write_version
+from churnscope.streaming.common import BATCH_COLUMN, append_new, create_appended, read_latest, read_stream, run, write_version
+from churnscope.streaming.usage import id_range
 
 SCORES = T.StructType(
     [
@@ -42,6 +45,30 @@ ALERTS = T.StructType(
 )
 INITIAL_VERSION = -1
 
+#: Measures whose means are features, kept as sums and counts so that they can be added up.
+MEANS = {"calls_made": "avg_calls", "data_used_gb": "avg_data_usage", "sms_sent": "avg_sms", "payment_delay_days": "avg_payment_delay"}
+
+
+def _additions(rows: DataFrame) -> DataFrame:
+    """What usage rows add to each customer's features."""
+    return rows.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("total_activities"),
+        *[F.sum(m).alias(f"{m}_sum") for m in MEANS],
+        *[F.count(m).alias(f"{m}_count") for m in MEANS],
+        F.sum("support_tickets").alias("total_support_tickets"),
+        F.sum("complaints_filed").alias("total_complaints"),
+        F.max("activity_date").alias("last_activity_date"),
+    )
+
+
+def _features(additions: DataFrame) -> DataFrame:
+    """The usage features of :func:`churnscope.operators.risk.usage_features` from all that was added."""
+    return additions.groupBy("customer_id").agg(
+        *[F.sum(c).alias(c) for c in ("total_activities", "total_support_tickets", "total_complaints")],
+        *[exact_double_mean(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(mean) for m, mean in MEANS.items()],
+        F.max("last_activity_date").alias("last_activity_date"),
+    )
+
 
 def _empty_features(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
@@ -90,23 +117,26 @@ def refresh_scores(
     if alerts:
         write_version(_new_alerts(initial, alerts, INITIAL_VERSION, True), alerts, INITIAL_VERSION)
 
-    feats = (
-        read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger)
-        .where(F.col("customer_id").isNotNull() & (F.col("activity_date") >= risk.lookback_start(as_of)))
-        .dropDuplicates(["activity_id"])
-        .groupBy("customer_id")
-        .agg(*risk.feature_aggregates())
+    stream = read_stream(spark, landing_dir, schemas.USAGE, file_glob, max_files_per_trigger).where(
+        F.col("customer_id").isNotNull() & (F.col("activity_date") >= risk.lookback_start(as_of))
     )
+    rows, additions = f"{table}-rows", f"{table}-additions"
+    create_appended(spark, rows, stream.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = risk.score_behavior(risk.behavior_from_features(base, batch, "inner"), as_of)
+        new = append_new(batch, batch_id, rows, ["activity_id"], id_range())
+        write_version(_additions(new), additions, batch_id)
+        stored = spark.read.parquet(additions).where(F.col(BATCH_COLUMN) <= batch_id)
+        touched = stored.where(F.col(BATCH_COLUMN) == batch_id).select("customer_id")
+        features = _features(stored.join(touched, "customer_id", "left_semi"))
+        scored = risk.score_behavior(risk.behavior_from_features(base, features, "inner"), as_of)
         write_version(scored, table, batch_id)
         if alerts:
             # Alerts read the version just written, so the scores are computed once.
             written = spark.read.schema(SCORES).parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
             write_version(_new_alerts(written, alerts, batch_id, False), alerts, batch_id)
 
-    run(feats.writeStream.outputMode("update").foreachBatch(handle), checkpoint, continuous)
+    run(stream.writeStream.foreachBatch(handle), checkpoint, continuous)
     return read_latest(spark, table, SCORES, ["customer_id"]).select(*risk.SCORE_COLUMNS)
 
 

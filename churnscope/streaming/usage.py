@@ -35,7 +35,8 @@ def _present(spark: SparkSession, landing_dir: str, file_glob: str) -> set[str]:
 ID_BUCKET_WIDTH = 10_000_000
 
 
-def _id_range(width: int = ID_BUCKET_WIDTH) -> Column:
+def id_range(width: int = ID_BUCKET_WIDTH) -> Column:
+    """The stored range of an activity id."""
     return F.floor(F.col("activity_id") / width)
 
 
@@ -65,7 +66,7 @@ def ingest_usage(
     create_appended(spark, table, schemas.USAGE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch.select(*schemas.USAGE_COLUMNS), batch_id, table, ["activity_id"], _id_range(id_bucket_width))
+        append_new(batch.select(*schemas.USAGE_COLUMNS), batch_id, table, ["activity_id"], id_range(id_bucket_width))
 
     run(stream.writeStream.foreachBatch(handle), checkpoint, continuous)
     return read_ingested(spark, table)
@@ -97,7 +98,7 @@ def daily_usage_totals(
     create_appended(spark, f"{table}/days", CUSTOMER_DAY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = append_new(batch.select(*measures), batch_id, f"{table}/rows", ["activity_id"], _id_range())
+        rows = append_new(batch.select(*measures), batch_id, f"{table}/rows", ["activity_id"], id_range())
         sums = rows.groupBy("activity_date").agg(
             F.count(F.lit(1)).alias("activity_rows"),
             F.sum("calls_made").alias("total_calls"),
@@ -147,7 +148,7 @@ def customer_activity_state(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = batch.where("customer_id IS NOT NULL").select(*measures)
-        added = append_new(known, batch_id, f"{table}/rows", ["activity_id"], _id_range())
+        added = append_new(known, batch_id, f"{table}/rows", ["activity_id"], id_range())
         changes = added.groupBy("customer_id").agg(
             F.min("activity_date").alias("first_activity_date"),
             F.max("activity_date").alias("last_activity_date"),
