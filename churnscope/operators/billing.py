@@ -212,3 +212,57 @@ def payment_risk_factor(scores: DataFrame, billing: DataFrame) -> DataFrame:
     return risk.add_risk_category(risk.risk_score(with_factor, weights)).select(
         *risk.SCORE_COLUMNS[:at], *added, *risk.SCORE_COLUMNS[at:]
     )
+
+
+def billing_reconciliation(customers: DataFrame, base: DataFrame, billing: DataFrame) -> DataFrame:
+    """Bills that don't fit the subscriptions: customer-months with a finding, and the money involved.
+
+    Subscribers of ``base`` with a price are expected to be billed it in every calendar month from signup to departure,
+    within the months that were billed at all. Findings are ``Not billed``, ``Not subscribed``, ``Below price`` and
+    ``Above price``, and ``Unknown customer`` for bills of ids that ``customers`` lacks (all without an id as one row a
+    month). Bills of known customers whose subscription isn't clear are left out.
+    """
+    month = lambda c: F.trunc(c, "month")
+    billed = (
+        one_per_delivery(billing.where(F.col("billing_month").isNotNull()), ["billing_id", "customer_id", "billing_month", "amount_due"])
+        .groupBy("customer_id", month("billing_month").alias("billing_month"))
+        .agg(_money_sum("amount_due").alias("billed"))
+    )
+    first, last = billed.agg(F.min("billing_month")).scalar(), billed.agg(F.max("billing_month")).scalar()
+    left = F.col("churned") == F.lit(True)
+    judged = base.where(
+        F.col("customer_id").isNotNull()
+        & F.col("signup_date").isNotNull()
+        & (F.col("monthly_charges") > 0)
+        & ((F.col("churned") == F.lit(False)) | (left & F.col("churn_date").isNotNull()))
+    )
+    subscribed = judged.select(
+        "customer_id",
+        F.col("monthly_charges").alias("expected"),
+        F.greatest(first, month("signup_date")).alias("since"),
+        F.least(last, F.when(left, month("churn_date"))).alias("until"),
+    ).where("since <= until")
+    expected = subscribed.select(
+        "customer_id", "expected", F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))).alias("billing_month")
+    )
+    # Whether an id is known, and whether its subscription is clear.
+    ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id", F.lit(False).alias("clear"))
+    known = ids.union(judged.select("customer_id", F.lit(True))).groupBy("customer_id").agg(F.max("clear").alias("clear"))
+    both = billed.join(expected, ["customer_id", "billing_month"], "full").join(known, "customer_id", "left")
+    price, bill = F.col("expected"), F.col("billed")
+    finding = (
+        F.when(F.col("clear").isNull(), "Unknown customer")
+        .when(price.isNull(), F.when(F.col("clear"), "Not subscribed"))
+        .when(bill.isNull(), "Not billed")
+        .when(bill < price, "Below price")
+        .when(bill > price, "Above price")
+    )
+    amounts = F.coalesce(price, F.lit(0)).cast("decimal(10,2)"), F.coalesce(bill, F.lit(0)).cast("decimal(20,2)")
+    return both.where(finding.isNotNull()).select(
+        "customer_id",
+        "billing_month",
+        finding.alias("finding"),
+        amounts[0].alias("expected"),
+        amounts[1].alias("billed"),
+        (amounts[1] - amounts[0]).cast("decimal(21,2)").alias("difference"),
+    )

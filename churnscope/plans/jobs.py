@@ -275,6 +275,14 @@ def run_churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.churn_forecast(base(spark, data_dir), sources.usage(spark, data_dir), days, store)
 
 
+def run_paths_to_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures of the last nine months, as usage goes back a year."""
+    from churnscope.operators import paths
+
+    since = (as_of(spark).replace(day=1) - dt.timedelta(8 * 30)).replace(day=1)
+    return paths.paths_to_churn(base(spark, data_dir), sources.usage(spark, data_dir), since, as_of(spark))
+
+
 def run_expected_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.operators import value
 
@@ -337,6 +345,10 @@ def run_billing_outstanding_balance(spark: SparkSession, data_dir: str) -> DataF
     return bill.billing_outstanding_balance(sources.billing(spark, data_dir))
 
 
+def run_billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bill.billing_reconciliation(sources.customers(spark, data_dir), base(spark, data_dir), sources.billing(spark, data_dir))
+
+
 def run_monthly_revenue_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return bill.monthly_revenue_movement(sources.billing(spark, data_dir))
 
@@ -405,6 +417,18 @@ def run_usage_by_customer_extract(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def run_erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnscope.plans.erasure import erase_deleted_customers
+
+    raw = {
+        "customers": sources.customers(spark, data_dir),
+        "usage_activity": sources.usage(spark, data_dir),
+        "billing_history": sources.billing(spark, data_dir),
+        "customer_updates": sources.customer_updates(spark, data_dir),
+    }
+    return erase_deleted_customers(raw, stored(spark, data_dir, "erased", "tables"))
+
+
 def run_repair_usage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.repair_usage_customers(
         sources.usage(spark, data_dir), sources.customers(spark, data_dir), stored(spark, data_dir, "repaired", "usage_activity")

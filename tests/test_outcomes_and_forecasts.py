@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from churnscope import schemas, sources
 from churnscope.functions.order import with_nearest
-from churnscope.operators import backtest, billing, changes, forecast, generate, metrics, risk, shifts, usage_ids, value
-from churnscope.plans import jobs, tables
+from churnscope.operators import backtest, billing, changes, forecast, generate, metrics, paths, risk, shifts, usage_ids, value
+from churnscope.plans import erasure, jobs, tables
 from churnscope.plans.storage import write_table
 
 from .test_golden import customer
@@ -348,3 +348,69 @@ def test_profiles_and_declining_targets(spark):
     declining = spark.createDataFrame([("A", D("-20.00")), ("B", D("-30.00")), ("C", D("-11.00")), ("X", D("-99.00"))], "customer_id string, avg_monthly_decline decimal(12,2)")
     assert rows(risk.declining_high_risk_targets(declining, scores, base)) == [("C", D("-11.00"), 6, "High", D("20.00"))]
     assert rows(risk.declining_high_risk_targets(declining, scores, base, 5)) == [("A", D("-20.00"), 5, "Medium", D("60.00")), ("C", D("-11.00"), 6, "High", D("20.00"))]
+
+
+def test_paths_of_troubles(spark):
+    base = spark.createDataFrame(
+        [
+            customer("A", None, 1, None, None, None, True, "2026-03-31"), customer("B", None, 1, None, None, None, False), customer("C", None, 1, None, None, None, True, "2026-05-01"),
+            customer("early", None, 1, None, None, None, True, "2025-09-30"), customer("unclear", None, 1, None, None, None, None), customer(None, None, 1, None, None, None, False),
+        ],
+        schemas.CUSTOMERS,
+    )
+    usage = spark.createDataFrame(
+        [
+            used(1, "A", "2025-12-30", complaints=1), used(2, "A", "2025-12-31", complaints=1), used(3, "A", "2026-03-21", tickets=1, delay=4), used(4, "A", "2026-03-21", tickets=2),
+            used(5, "A", "2026-04-01", complaints=1), used(6, "B", "2026-04-01", complaints=1), used(7, "B", "2026-04-02", tickets=1), used(8, "B", "2026-04-03", complaints=1),
+            used(9, "B", "2026-04-04", delay=1), used(10, None, "2026-04-01", complaints=1), used(11, "C", "2026-04-21"),
+        ],
+        schemas.USAGE,
+    )
+    assert rows(paths.paths_to_churn(base, usage, day("2025-10-01"), JUNE)) == [
+        ("Complaint > Late payment > Support ticket", 1, 1, D("100.00"), 10.0),
+        ("None", 1, 1, D("100.00"), None),
+        ("Support ticket > Complaint > Late payment", 1, 0, D("0.00"), None),
+    ]
+
+
+def test_bills_are_reconciled_with_subscriptions(spark):
+    base = spark.createDataFrame(
+        [
+            customer("A", None, 1, "10.00", None, "2026-02-15", False), customer("B", None, 1, "10.00", None, "2025-01-01", True, "2026-01-02"),
+            customer("C", None, 1, "0.00", None, "2025-01-01", False),
+        ],
+        schemas.CUSTOMERS,
+    )
+    everyone = base.union(spark.createDataFrame([customer("dropped", None, 1, "10.00", None, "2025-01-01", False)], schemas.CUSTOMERS))
+    given = [("A", 1, "10.00"), ("A", 3, "4.00"), ("A", 3, "6.01"), ("B", 1, "9.99"), ("B", 2, None), ("C", 1, "5.00"), ("dropped", 1, "5.00"), ("X", 1, "5.00"), (None, 3, "1.00"), (None, 3, "2.00")]
+    bills = [(i, c, dt.date(2026, m, 9), due and D(due), None, None, None) for i, (c, m, due) in enumerate(given)]
+    money = lambda *values: tuple(D(v) for v in values)
+    assert by_key(billing.billing_reconciliation(everyone, base, spark.createDataFrame(bills * 2, schemas.BILLING))) == [
+        ("A", day("2026-01-01"), "Not subscribed", *money("0.00", "10.00", "10.00")),
+        ("A", day("2026-02-01"), "Not billed", *money("10.00", "0.00", "-10.00")),
+        ("A", day("2026-03-01"), "Above price", *money("10.00", "10.01", "0.01")),
+        ("B", day("2026-01-01"), "Below price", *money("10.00", "9.99", "-0.01")),
+        ("B", day("2026-02-01"), "Not subscribed", *money("0.00", "0.00", "0.00")),
+        ("X", day("2026-01-01"), "Unknown customer", *money("0.00", "5.00", "5.00")),
+        (None, day("2026-03-01"), "Unknown customer", *money("0.00", "3.00", "3.00")),
+    ]
+
+
+def test_deleted_customers_leave_no_trace(spark, scratch_dir):
+    feed = [
+        change(1, "A", "2026-01-01", "upsert", False), change(2, "A", "2026-01-02", "delete"), change(3, " a", "2025-01-02", "upsert", False),
+        change(4, "B", "2026-01-01", "delete"), change(5, "B", "2026-01-01", "upsert", False), change(2, "A", "2026-01-02", "delete"),
+    ]
+    given = {
+        "customers": spark.createDataFrame([customer(c, None, 1, None, None, None, False) for c in ("A", "A", "a ", "B", None, "Ä")], schemas.CUSTOMERS),
+        "usage_activity": spark.createDataFrame([used(i, c, None) for i, c in enumerate(("A", "B", "B", None))], schemas.USAGE),
+        "billing_history": spark.createDataFrame([], schemas.BILLING),
+        "customer_updates": spark.createDataFrame(feed, schemas.CUSTOMER_UPDATES),
+    }
+    wanted = [("billing_history", 0, 0, 0), ("customer_updates", 6, 2, 4), ("customers", 6, 3, 3), ("usage_activity", 4, 1, 3)]
+    for _ in range(2):
+        assert by_key(erasure.erase_deleted_customers(given, f"{scratch_dir}/first")) == wanted
+    kept = {name: spark.read.parquet(f"{scratch_dir}/first/{name}") for name in given}
+    assert sorted(str(r.customer_id) for r in kept["customers"].collect()) == ["B", "None", "Ä"]
+    assert sorted((r.customer_id, r.op) for r in kept["customer_updates"].collect()) == [("A", "delete"), ("A", "delete"), ("B", "delete"), ("B", "upsert")]
+    assert by_key(erasure.erase_deleted_customers(kept, f"{scratch_dir}/second")) == [(name, after, 0, after) for name, _, _, after in wanted]
