@@ -41,7 +41,7 @@ POOL_TOKENS, STEP_TOKENS = 2_000_000, 32 * 2048
 #: What tokens at the end of a word end with, and words that are encoded together.
 WORD_END, JOINED_WORDS = "</w>", 500
 #: Words whose ids a worker remembers, twice: the latest ones and those before.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 
 _PLACE = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, context int, step_group long"
 _TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
