@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnscope import schemas
 from churnscope.functions import pct
-from churnscope.functions.rows import one_per_delivery
+from churnscope.functions.rows import dealt_out, one_per_delivery
 from churnscope.operators import risk
 
 OUTCOME_DAYS = 90
@@ -55,17 +55,17 @@ def usage_before(
 ) -> DataFrame:
     """Usage features per customer and ``as_of``, from ``window`` days before it up to the day itself.
 
-    ``more`` are further aggregates over these rows; they may use ``as_of``.
+    Rows are first summed up by customer and day, so that an account with very many rows spreads over the tasks.
+    ``more`` are further aggregates over these daily sums (see :func:`churnscope.operators.risk.daily_sums`); they may
+    use ``as_of``.
     """
     first, last = min(days) - dt.timedelta(window), max(days)
     in_reach = usage.where(F.col("customer_id").isNotNull() & F.col("activity_date").between(F.lit(first), F.lit(last)))
     counted_for = F.filter(_dates(days), lambda d: F.col("activity_date").between(F.date_sub(d, window), d))
-    return (
-        one_per_delivery(in_reach, schemas.USAGE_COLUMNS)
-        .withColumn("as_of", F.explode(counted_for))
-        .groupBy("customer_id", "as_of")
-        .agg(*risk.feature_aggregates(), *more)
-    )
+    rows, counted = in_reach.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size(counted_for)), F.lit(0))).first()
+    once = one_per_delivery(dealt_out(in_reach.select(*schemas.USAGE_COLUMNS), rows, "customer_id", "activity_date"))
+    daily = once.groupBy("customer_id", "activity_date").agg(*risk.daily_sums()).withColumn("as_of", F.explode(counted_for))
+    return dealt_out(daily, counted, "customer_id", "as_of").groupBy("customer_id", "as_of").agg(*risk.features_of_sums(), *more)
 
 
 _ZEROS = {

@@ -50,7 +50,7 @@ def features(base: DataFrame, usage: DataFrame, days: Sequence[dt.date]) -> Data
     """Model inputs of the customers subscribed on each of ``days``, and whether they left within ``OUTCOME_DAYS``."""
     recent = F.col("activity_date") > F.date_sub("as_of", RECENT_DAYS)
     more = [
-        F.count_if(recent).alias("recent_activities"),
+        F.sum(F.when(recent, F.col("activities"))).alias("recent_activities"),
         F.sum(F.when(recent, F.col("complaints_filed"))).alias("recent_complaints"),
     ]
     behavior = past_behavior(base, usage, days, more)

@@ -91,6 +91,32 @@ def feature_aggregates() -> list[Column]:
     ]
 
 
+#: Measures whose means are features, kept as sums and counts so that they can be added up.
+MEANS = {"calls_made": "avg_calls", "data_used_gb": "avg_data_usage", "sms_sent": "avg_sms", "payment_delay_days": "avg_payment_delay"}
+
+
+def daily_sums() -> list[Column]:
+    """What usage rows of one day, or of any other part, add to the features of :func:`feature_aggregates`."""
+    return [
+        F.count(F.lit(1)).alias("activities"),
+        *[F.sum(m).alias(f"{m}_sum") for m in MEANS],
+        *[F.count(m).alias(f"{m}_count") for m in MEANS],
+        F.sum("support_tickets").alias("support_tickets"),
+        F.sum("complaints_filed").alias("complaints_filed"),
+    ]
+
+
+def features_of_sums() -> list[Column]:
+    """The features of :func:`feature_aggregates`, exactly, from the :func:`daily_sums` of several days."""
+    return [
+        F.sum("activities").alias("total_activities"),
+        *[exact_double_mean(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(mean) for m, mean in MEANS.items()],
+        F.sum("support_tickets").alias("total_support_tickets"),
+        F.sum("complaints_filed").alias("total_complaints"),
+        F.max("activity_date").alias("last_activity_date"),
+    ]
+
+
 def lookback_start(as_of: dt.date, days: int = LOOKBACK_DAYS) -> Column:
     return F.date_sub(F.lit(as_of), days)
 

@@ -414,3 +414,27 @@ def test_deleted_customers_leave_no_trace(spark, scratch_dir):
     assert sorted(str(r.customer_id) for r in kept["customers"].collect()) == ["B", "None", "Ä"]
     assert sorted((r.customer_id, r.op) for r in kept["customer_updates"].collect()) == [("A", "delete"), ("A", "delete"), ("B", "delete"), ("B", "upsert")]
     assert by_key(erasure.erase_deleted_customers(kept, f"{scratch_dir}/second")) == [(name, after, 0, after) for name, _, _, after in wanted]
+
+
+def _week_of_usage(spark, people: int):
+    """Made-up usage: every customer has a row on each of seven days, two gigabytes from the fourth day on, one before."""
+    return spark.range(people * 7).selectExpr(
+        "id AS activity_id",
+        "concat('c', id div 7) AS customer_id",
+        "date_add(DATE'2026-03-01', CAST(id % 7 AS INT)) AS activity_date",
+        "1 AS calls_made",
+        "CAST(IF(id % 7 < 3, 1, 2) AS DECIMAL(5,2)) AS data_used_gb",
+        "1 AS sms_sent",
+        "0 AS support_tickets",
+        "0 AS payment_delay_days",
+        "0 AS complaints_filed",
+    )
+
+
+def test_past_usage_takes_more_tasks_as_it_grows(spark, monkeypatch):
+    monkeypatch.setattr("churnscope.functions.rows.ROWS_PER_TASK", 20)
+    usage = _week_of_usage(spark, 40)
+    found = backtest.usage_before(usage.union(usage), [MARCH])
+    assert found.rdd.getNumPartitions() == 1 + 2 * 280 // 20
+    assert {(r.total_activities, r.avg_calls, str(r.last_activity_date)) for r in found.collect()} == {(7, 1.0, "2026-03-07")}
+    assert found.count() == 40
