@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.rows import one_per_delivery
+from churnscope.functions.rows import dealt_out, one_per_delivery
 
 #: Days that each level lasts at least.
 MIN_DAYS = 3
@@ -68,16 +68,19 @@ def usage_change_points(usage: DataFrame) -> DataFrame:
     """Per customer: the first day of the new level of daily data use, both means, and how clear the shift is.
 
     The series of a customer is its summed gigabytes per day with data, so it has at most one value per calendar day
-    however many rows a customer has; sums are partial before the shuffle. Customers with fewer than six days or the
-    same use every day have no shift.
+    however many rows a customer has: rows are summed up by customer and day before a customer's days meet. Customers
+    with fewer than six days or the same use every day have no shift.
     """
     rows = usage.where(F.col("customer_id").isNotNull() & F.col("activity_date").isNotNull() & F.col("data_used_gb").isNotNull())
+    rows = rows.select("activity_id", "customer_id", "activity_date", "data_used_gb")
+    n = rows.count()
     daily = (
-        one_per_delivery(rows, ["activity_id", "customer_id", "activity_date", "data_used_gb"])
-        .groupBy("customer_id", F.col("activity_date").alias("day"))
+        one_per_delivery(dealt_out(rows, n, "customer_id", "activity_date"))
+        .groupBy("customer_id", "activity_date")
         .agg((F.sum("data_used_gb") * 100).cast("decimal(38,0)").alias("cents"))
+        .withColumnRenamed("activity_date", "day")
     )
-    series = daily.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("day", "cents"))).alias("days"))
+    series = dealt_out(daily, n, "customer_id").groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("day", "cents"))).alias("days"))
     found = series.where(F.size("days") >= 2 * MIN_DAYS).mapInArrow(
         _shifts,
         "customer_id string, change_date date, days_before long, days_after long, mean_before_gb double, mean_after_gb double, explained long",

@@ -438,3 +438,10 @@ def test_past_usage_takes_more_tasks_as_it_grows(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 1 + 2 * 280 // 20
     assert {(r.total_activities, r.avg_calls, str(r.last_activity_date)) for r in found.collect()} == {(7, 1.0, "2026-03-07")}
     assert found.count() == 40
+
+
+def test_change_points_take_more_tasks_as_usage_grows(spark, monkeypatch):
+    monkeypatch.setattr("churnscope.functions.rows.ROWS_PER_TASK", 20)
+    found = shifts.usage_change_points(_week_of_usage(spark, 40))
+    assert found.rdd.getNumPartitions() == 1 + 280 // 20
+    assert {r[1:] for r in found.collect()} == {(dt.date(2026, 3, 4), 3, 4, 1.0, 2.0, D("1.0000"))}
