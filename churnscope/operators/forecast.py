@@ -73,13 +73,14 @@ def features(base: DataFrame, usage: DataFrame, days: Sequence[dt.date]) -> Data
 
 def fit(known: DataFrame) -> PipelineModel:
     """A logistic regression over the features and the rule score's factors, fitted to known outcomes."""
-    indexed = [StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep", stringOrderType="alphabetAsc") for c in CATEGORIES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in CATEGORIES], outputCols=[f"{c}_vector" for c in CATEGORIES])
+    indices = [f"{c}_index" for c in CATEGORIES]
+    indexer = StringIndexer(inputCols=list(CATEGORIES), outputCols=indices, handleInvalid="keep", stringOrderType="alphabetAsc")
+    encoder = OneHotEncoder(inputCols=indices, outputCols=[f"{c}_vector" for c in CATEGORIES])
     inputs = [*[f"log_{c}" for c in LOGARITHMS], *risk.FACTORS, *[f"{c}_vector" for c in CATEGORIES]]
     # Regularised and fitted closely, so that the order in which rows are added up doesn't show.
     model = LogisticRegression(featuresCol="scaled", maxIter=300, regParam=0.001, tol=1e-10)
     scaler = StandardScaler(inputCol="inputs", outputCol="scaled", withMean=True)
-    return Pipeline(stages=[*indexed, encoder, VectorAssembler(inputCols=inputs, outputCol="inputs"), scaler, model]).fit(known)
+    return Pipeline(stages=[indexer, encoder, VectorAssembler(inputCols=inputs, outputCol="inputs"), scaler, model]).fit(known)
 
 
 def churn_forecast(
@@ -87,13 +88,16 @@ def churn_forecast(
 ) -> DataFrame:
     """(as_of, customer_id, churn_probability) of every customer subscribed on each of ``days``.
 
-    Each day has a model of its own, see :func:`training_days`. ``store`` writes a
-    table under a name and reads it back. Before anyone has left, everyone's probability is 0.
+    Each day has a model of its own, see :func:`training_days`. The features of all days come from one pass over
+    customers and usage; ``store`` writes them as a table under a name and reads it back. Before anyone has left,
+    everyone's probability is 0.
     """
+    looked_at = sorted({d for day in days for d in (day, *training_days(day))})
+    stored = store(features(base, usage, looked_at), "features")
     found = []
     for day in days:
-        known = store(features(base, usage, training_days(day)), f"known-{day}")
-        now = features(base, usage, [day])
+        known = stored.where(F.col("as_of").isin(training_days(day)))
+        now = stored.where(F.col("as_of") == F.lit(day))
         if known.where("label = 1").isEmpty():
             probability = now.withColumn("churn_probability", F.lit(0.0))
         else:
