@@ -26,10 +26,15 @@ def one_per_delivery(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 ROWS_PER_TASK = 250_000
 
 
+def tasks_for(rows: int) -> int:
+    """How many tasks a table of ``rows`` rows is dealt out to."""
+    return 1 + rows // ROWS_PER_TASK
+
+
 def dealt_out(df: DataFrame, rows: int, *key: str) -> DataFrame:
     """Brings rows with equal ``key`` together, in as many partitions as ``rows``, their number, calls for.
 
     Grouping or removing repeats by these columns (or more) then needs no further shuffle, and the memory that a
     task takes for it stays the same however large the table grows. No ``key`` may hold a large share of the rows.
     """
-    return df.repartition(1 + rows // ROWS_PER_TASK, *key)
+    return df.repartition(tasks_for(rows), *key)

@@ -61,6 +61,8 @@ BEHAVIOR_COLUMNS = (
     "total_complaints",
     "last_activity_date",
 )
+#: Those of them that come from the cleaned customers.
+CUSTOMER_INPUTS = BEHAVIOR_COLUMNS[:6]
 SCORE_COLUMNS = (
     "customer_id",
     "tenure_months",
@@ -137,11 +139,11 @@ def usage_features(usage: DataFrame, since: Column | dt.date, deduplicated: bool
 
 def behavior_from_features(base: DataFrame, feats: DataFrame, how: str = "left") -> DataFrame:
     """Base customers with a non-NULL id next to their usage features (zeros without usage)."""
-    customers = base.where(F.col("customer_id").isNotNull()).select(*BEHAVIOR_COLUMNS[:6])
+    customers = base.where(F.col("customer_id").isNotNull()).select(*CUSTOMER_INPUTS)
     zero_long = F.lit(0).cast("long")
     zero = F.lit(0.0)
     return customers.join(feats, "customer_id", how).select(
-        *BEHAVIOR_COLUMNS[:6],
+        *CUSTOMER_INPUTS,
         F.coalesce("total_activities", zero_long).alias("total_activities"),
         F.coalesce("avg_calls", zero).alias("avg_calls"),
         F.coalesce("avg_data_usage", zero).alias("avg_data_usage"),

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope import sources
+from churnscope import schemas, sources
+from churnscope.functions.rows import tasks_for
 from churnscope.operators import billing as bill
 from churnscope.operators import changes, cleaning, metrics, quality, risk, trends
 from churnscope.plans import tables
@@ -475,11 +477,15 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     return f"{root}/table", f"{root}/checkpoint"
 
 
-def _stored_base(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The cleaned customers stored bucketed by id, so each micro-batch's join shuffles only the batch."""
+def _stored_base(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = schemas.CUSTOMER_COLUMNS) -> DataFrame:
+    """The cleaned customers stored bucketed by id, so each micro-batch's join shuffles only the batch.
+
+    There are as many buckets as the customers call for, and at least as many as the session's shuffles have partitions.
+    """
     path = stored(spark, data_dir, "stream", name) + "/base"
     table = "churnscope_" + hashlib.sha1(path.encode()).hexdigest()[:12] + "_base"
-    return write_bucketed(base(spark, data_dir), path, table)
+    buckets = max(tasks_for(sources.customers(spark, data_dir).count()), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return write_bucketed(base(spark, data_dir).select(*columns), path, table, buckets=buckets)
 
 
 def run_stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,7 +534,7 @@ def run_stream_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     table, ckpt = _stream(spark, data_dir, "risk_refresh")
     landing, files = sources.stream_source(spark, data_dir, "usage_activity")
-    b = _stored_base(spark, data_dir, "risk_refresh")
+    b = _stored_base(spark, data_dir, "risk_refresh", risk.CUSTOMER_INPUTS)
     return scoring.refresh_scores(spark, b, landing, table, ckpt, as_of(spark), file_glob=files)
 
 
@@ -537,7 +543,7 @@ def run_stream_critical_risk_alerts(spark: SparkSession, data_dir: str) -> DataF
 
     table, ckpt = _stream(spark, data_dir, "critical_alerts")
     landing, files = sources.stream_source(spark, data_dir, "usage_activity")
-    b = _stored_base(spark, data_dir, "critical_alerts")
+    b = _stored_base(spark, data_dir, "critical_alerts", risk.CUSTOMER_INPUTS)
     alerts = f"{table}-alerts"
     scoring.refresh_scores(
         spark, b, landing, table, ckpt, as_of(spark), file_glob=files, alerts=alerts

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from churnscope.functions.rows import dealt_out, tasks_for
+
 BATCH_COLUMN = "batch_id"
 DELETED_COLUMN = "_deleted"
 RANGE_COLUMN = "id_bucket"
@@ -76,19 +78,23 @@ def append_new(rows: DataFrame, batch_id: int, table: str, key: Sequence[str], k
     The table is partitioned by it and by micro-batch: a batch looks for its
     keys only in the ranges it touches, however large the table grows, and a
     replayed batch leaves out its own earlier output and overwrites exactly
-    that. Only the numbers of the touched ranges reach the driver.
+    that. Only the numbers of the touched ranges and of their rows reach the
+    driver; a batch is dealt out by its size, so no single key may hold a
+    large share of its rows.
     """
     spark = rows.sparkSession
     stored = spark.read.schema(_appended(rows.schema)).parquet(table)
-    ranged = rows.distinct().withColumn(RANGE_COLUMN, key_range.cast("long"))
+    ranged = rows.withColumn(RANGE_COLUMN, key_range.cast("long"))
     # As literals the touched ranges prune partitions statically.
-    touched = [r[0] for r in ranged.select(RANGE_COLUMN).distinct().collect()]
+    sizes = ranged.groupBy(RANGE_COLUMN).agg(F.count(F.lit(1))).collect()
+    touched, size = [r[0] for r in sizes], sum(r[1] for r in sizes)
+    once = dealt_out(ranged, size, RANGE_COLUMN, *key).distinct()
     earlier = stored.where(F.col(RANGE_COLUMN).isin(touched) & (F.col(BATCH_COLUMN) < batch_id)).select(RANGE_COLUMN, *key)
     (
-        ranged.join(earlier, [RANGE_COLUMN, *key], "left_anti")
+        once.join(earlier, [RANGE_COLUMN, *key], "left_anti")
         .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .select(*stored.columns)
-        .repartitionByRange(RANGE_COLUMN, *key)
+        .repartitionByRange(tasks_for(size), RANGE_COLUMN, *key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(RANGE_COLUMN, BATCH_COLUMN)
@@ -106,12 +112,12 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
     """Each key's row from its highest version; rows marked deleted are dropped.
 
-    ``max_by`` combines map-side, so the read is one partial aggregate.
+    The versions are dealt out by their size: a key has one row in each at most.
     """
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
     stored = spark.read.schema(full).parquet(path)
     cols = [c for c in stored.columns if c not in key and c != BATCH_COLUMN]
-    latest = stored.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col(BATCH_COLUMN)).alias("_row"))
+    latest = dealt_out(stored, stored.count(), *key).groupBy(*key).agg(F.max_by(F.struct(*cols), F.col(BATCH_COLUMN)).alias("_row"))
     out = latest.select(*key, "_row.*")
     if DELETED_COLUMN in cols:
         out = out.where(~F.col(DELETED_COLUMN)).drop(DELETED_COLUMN)

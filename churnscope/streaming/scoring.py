@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from churnscope import schemas
 from churnscope.functions import exact_double_mean
+from churnscope.functions.rows import dealt_out
 from churnscope.operators import risk
 from churnscope.streaming.common import BATCH_COLUMN, append_new, create_appended, read_latest, read_stream, run, write_version
 from churnscope.streaming.usage import id_range
@@ -50,13 +51,20 @@ MEANS = {"calls_made": "avg_calls", "data_used_gb": "avg_data_usage", "sms_sent"
 
 
 def _additions(rows: DataFrame) -> DataFrame:
-    """What usage rows add to each customer's features."""
-    return rows.groupBy("customer_id").agg(
+    """What stored usage rows add to each customer's features.
+
+    Rows are first summed up by customer and day, so that an account with very many rows spreads over the tasks.
+    """
+    size, day = rows.count(), ["customer_id", "activity_date"]
+    daily = dealt_out(rows, size, *day).groupBy(*day).agg(
         F.count(F.lit(1)).alias("total_activities"),
         *[F.sum(m).alias(f"{m}_sum") for m in MEANS],
         *[F.count(m).alias(f"{m}_count") for m in MEANS],
         F.sum("support_tickets").alias("total_support_tickets"),
         F.sum("complaints_filed").alias("total_complaints"),
+    )
+    return dealt_out(daily, size, "customer_id").groupBy("customer_id").agg(
+        *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in daily.schema if f.name not in day],
         F.max("activity_date").alias("last_activity_date"),
     )
 
@@ -128,6 +136,7 @@ def refresh_scores(
         write_version(_additions(new), additions, batch_id)
         stored = spark.read.parquet(additions).where(F.col(BATCH_COLUMN) <= batch_id)
         touched = stored.where(F.col(BATCH_COLUMN) == batch_id).select("customer_id")
+        touched = dealt_out(touched, touched.count(), "customer_id")
         features = _features(stored.join(touched, "customer_id", "left_semi"))
         scored = risk.score_behavior(risk.behavior_from_features(base, features, "inner"), as_of)
         write_version(scored, table, batch_id)

@@ -124,7 +124,8 @@ def daily_usage_totals(
 def _new_days(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """The (customer, activity day) pairs of a micro-batch that no earlier one had, added to ``table``."""
     days = batch.where("customer_id IS NOT NULL AND activity_date IS NOT NULL").select(*CUSTOMER_DAY.fieldNames())
-    return append_new(days, batch_id, table, CUSTOMER_DAY.fieldNames(), _month("activity_date"))
+    # An account may have very many rows on a day; distinct() collapses them before they are shuffled.
+    return append_new(days.distinct(), batch_id, table, CUSTOMER_DAY.fieldNames(), _month("activity_date"))
 
 
 def customer_activity_state(

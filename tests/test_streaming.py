@@ -377,3 +377,28 @@ def test_continuous_ingest_starts_on_an_empty_landing_folder(spark, folder, scra
     _, expected = duck_rows(duck(folder), "SELECT DISTINCT * FROM usage_activity")
     ok, why = same_multiset(spark_rows(usage.read_ingested(spark, table)), expected)
     assert ok, why
+
+
+def test_scores_take_more_tasks_as_tables_grow(spark, scratch_dir, monkeypatch):
+    from churnscope.plans import jobs
+
+    monkeypatch.setattr("churnscope.functions.rows.ROWS_PER_TASK", 20)
+    # Made-up customers with usage on each of seven days, every row delivered twice.
+    people = spark.range(400).selectExpr("concat('c', id) AS customer_id", "'Monthly' AS contract_type", "7 AS tenure_months")
+    people.write.parquet(f"{scratch_dir}/customers.parquet")
+    rows = spark.range(2800).selectExpr(
+        "id AS activity_id",
+        "concat('c', id div 7) AS customer_id",
+        "date_add(DATE'2026-06-01', CAST(id % 7 AS INT)) AS activity_date",
+        "CAST(id % 60 AS INT) AS calls_made",
+        "1 AS complaints_filed",
+    )
+    rows.union(rows).write.parquet(f"{scratch_dir}/usage_activity.parquet")
+    found = jobs.run_stream_risk_refresh(spark, scratch_dir)
+    ok, why = same_multiset(spark_rows(found), spark_rows(jobs.run_customer_risk_scores(spark, scratch_dir)))
+    assert ok, why
+    assert found.rdd.getNumPartitions() == 1 + 2 * 400 // 20
+    # A task writes a file of its own: far more of them than the session's shuffles have partitions.
+    stored = jobs.stored(spark, scratch_dir, "stream", "risk_refresh")
+    for name, tasks in (("base", 21), ("table-rows", 281), ("table-additions", 141)):
+        assert tasks * 0.8 < len(spark.read.parquet(f"{stored}/{name}").inputFiles()) <= tasks, name
